@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INF = float("inf")
@@ -92,16 +92,27 @@ def squared_distance(zs: Sequence[Column], centroid: Sequence[float]) -> Column:
     return reduce(lambda a, b: a + b, terms)
 
 
-def nearest_centroid(distances: Sequence[Column]) -> tuple[Column, Column]:
-    """(cluster, score): the index of the smallest distance and that distance.
+def with_nearest(
+    df: DataFrame,
+    zcols: Sequence[str],
+    centroids: Sequence[Sequence[float]],
+    keep: Sequence[str],
+    cluster: str = "cluster",
+    score: str = "score",
+) -> DataFrame:
+    """Add the nearest centroid and its squared distance to standardized columns ``zcols``.
 
-    On an exact tie the lowest index wins. ``least`` returns one of its inputs
-    unchanged, so the equality test below is exact.
+    Built as successive projections (distances, then their minimum, then the
+    index), so each distance is computed once per row; Catalyst does not inline a
+    non-trivial column that is used several times. The lowest index wins ties.
     """
-    if len(distances) == 1:
-        return F.lit(0), distances[0]
-    score = F.least(*distances)
-    cluster = F.when(distances[0] == score, F.lit(0))
-    for i, d in enumerate(distances[1:], start=1):
-        cluster = cluster.when(d == score, F.lit(i))
-    return cluster, score
+    zs = [F.col(c) for c in zcols]
+    if len(centroids) == 1:
+        return df.select(*keep, F.lit(0).alias(cluster), squared_distance(zs, centroids[0]).alias(score))
+    dcols = [f"_d{i}" for i in range(len(centroids))]
+    dist = df.select(*keep, *[squared_distance(zs, c).alias(d) for c, d in zip(centroids, dcols)])
+    best = dist.select(*keep, *dcols, F.least(*[F.col(d) for d in dcols]).alias(score))
+    index = F.when(F.col(dcols[0]) == F.col(score), F.lit(0))
+    for i, d in enumerate(dcols[1:], start=1):
+        index = index.when(F.col(d) == F.col(score), F.lit(i))
+    return best.select(*keep, index.alias(cluster), score)

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from normfence.functions.vectors import nearest_centroid, squared_distance
+from normfence.functions.vectors import with_nearest
 
 Centroids = tuple[tuple[float, ...], ...]
 
@@ -32,11 +32,6 @@ class ClusterSummary:
     cost: float
 
 
-def assign(zs: Sequence, centroids: Centroids):
-    """(cluster, squared distance) expressions for the nearest of ``centroids``."""
-    return nearest_centroid([squared_distance(zs, c) for c in centroids])
-
-
 def mean_centroid(z_df: DataFrame, zcols: Sequence[str]) -> Centroids:
     """The single k-means centroid: the mean of the rows."""
     row = z_df.agg(*[F.avg(c).alias(c) for c in zcols]).first()
@@ -44,10 +39,8 @@ def mean_centroid(z_df: DataFrame, zcols: Sequence[str]) -> Centroids:
 
 
 def _lloyd_step(z_df: DataFrame, zcols: Sequence[str], centroids: Centroids) -> tuple[Centroids, list[int]]:
-    zs = [F.col(c) for c in zcols]
-    cluster, _ = assign(zs, centroids)
     rows = (
-        z_df.select(cluster.alias("cluster"), *zs)
+        with_nearest(z_df, zcols, centroids, keep=list(zcols))
         .groupBy("cluster")
         .agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in zcols])
         .collect()
@@ -113,11 +106,10 @@ def fit_centroids(
 
 def summarize(z_df: DataFrame, zcols: Sequence[str], centroids: Centroids) -> list[ClusterSummary]:
     """Per centroid: how many rows are nearest to it, and the sum of their squared distances."""
-    cluster, dist = assign([F.col(c) for c in zcols], centroids)
     rows = (
-        z_df.select(cluster.alias("cluster"), dist.alias("d"))
+        with_nearest(z_df, zcols, centroids, keep=[])
         .groupBy("cluster")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("d").alias("cost"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("cost"))
         .collect()
     )
     by_cluster = {r["cluster"]: r for r in rows}

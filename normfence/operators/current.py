@@ -20,39 +20,55 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TIE = "_tie"
 _ORDER = "_order"
-_TIE = "_tie"
 _PICK = "_pick"
-_COPIES = "_copies"
+COPIES = "_copies"
 
 
-def _pick_one(
-    df: DataFrame,
+def row_hash(df: DataFrame) -> Column:
+    """A hash of every column of ``df``: the tie-break between distinct rows with equal order keys."""
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
+def pick_rows(
+    prepared: DataFrame,
     key: str,
     order: Sequence[str],
-    payload: Mapping[str, Column] | Sequence[str],
+    payload: Sequence[str],
     latest: bool,
     count_copies: bool = False,
 ) -> DataFrame:
-    if not isinstance(payload, Mapping):
-        payload = {name: F.col(name) for name in payload}
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    """One row per ``key`` of a frame that already holds ``order``, ``_tie`` and ``payload`` columns.
+
+    ``latest`` picks the greatest ``(order, _tie)``, otherwise the smallest. With
+    ``count_copies`` a ``_copies`` column counts the rows seen for the key.
+    """
     rec = F.struct(
         *[F.col(c).alias(f"{_ORDER}{i}") for i, c in enumerate(order)],
-        tie.alias(_TIE),
-        *[expr.alias(name) for name, expr in payload.items()],
+        F.col(TIE),
+        *[F.col(name) for name in payload],
     )
     chooser = F.max if latest else F.min
     aggs = [chooser(F.col(_PICK)).alias(_PICK)]
     if count_copies:
-        aggs.append(F.count(F.lit(1)).alias(_COPIES))
-    picked = df.select(F.col(key), rec.alias(_PICK)).groupBy(key).agg(*aggs)
+        aggs.append(F.count(F.lit(1)).alias(COPIES))
+    picked = prepared.select(F.col(key), rec.alias(_PICK)).groupBy(key).agg(*aggs)
     out = [F.col(key)] + [F.col(f"{_PICK}.{name}").alias(name) for name in payload if name != key]
     if count_copies:
-        out.append(F.col(_COPIES))
+        out.append(F.col(COPIES))
     return picked.select(*out)
 
 
+def _prepare(df: DataFrame, key: str, order: Sequence[str], payload: Mapping[str, Column] | Sequence[str]):
+    if not isinstance(payload, Mapping):
+        payload = {name: F.col(name) for name in payload}
+    cols = [F.col(key), *[F.col(c) for c in order if c != key], row_hash(df).alias(TIE)]
+    cols += [expr.alias(name) for name, expr in payload.items() if name != key and name not in order]
+    names = [n for n in payload if n != key]
+    return df.select(*cols), names
+
+
 def latest_per_key(
     df: DataFrame,
     key: str,
@@ -61,7 +77,8 @@ def latest_per_key(
     count_copies: bool = False,
 ) -> DataFrame:
     """One row per ``key``: the one with the greatest ``version``; exact copies collapse."""
-    return _pick_one(df, key, [version], payload, latest=True, count_copies=count_copies)
+    prepared, names = _prepare(df, key, [version], payload)
+    return pick_rows(prepared, key, [version], names, latest=True, count_copies=count_copies)
 
 
 def first_per_key(
@@ -71,7 +88,8 @@ def first_per_key(
     payload: Mapping[str, Column] | Sequence[str],
 ) -> DataFrame:
     """One row per ``key``: the earliest by ``order`` (for example first delivery)."""
-    return _pick_one(df, key, order, payload, latest=False)
+    prepared, names = _prepare(df, key, order, payload)
+    return pick_rows(prepared, key, order, names, latest=False)
 
 
 def current_connections(connections: DataFrame, payload: Mapping[str, Column] | Sequence[str] | None = None,
@@ -86,6 +104,9 @@ def current_connections(connections: DataFrame, payload: Mapping[str, Column] |
     return latest_per_key(connections, "conn_id", "ingested_at", payload, count_copies=count_copies)
 
 
+DELIVERY_ORDER = ("batch_seq", "arrived_at")
+
+
 def first_deliveries(df: DataFrame, key: str, payload: Mapping[str, Column] | Sequence[str]) -> DataFrame:
     """One row per ``key`` from its first delivery: smallest ``batch_seq``, then ``arrived_at``."""
-    return first_per_key(df, key, ["batch_seq", "arrived_at"], payload)
+    return first_per_key(df, key, list(DELIVERY_ORDER), payload)

@@ -17,14 +17,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from normfence.functions.vectors import column_features, columns_valid, pack
+from normfence.functions.vectors import column_features, columns_valid, pack, standardized, with_nearest
 from normfence.layout import CATEGORICAL_NAMES, DEFAULT_TOP_N, FEATURE_NAMES, NORMAL_LABEL
 from normfence.operators import clustering, profile, threshold
-from normfence.operators.current import current_connections
+from normfence.operators.current import TIE, current_connections, pick_rows, row_hash
 from normfence.plans.model import OutlierModel, fit
 from normfence.session import materialize
 
 
+def standardized_columns(names: Sequence[str], means: Sequence[float], stddevs: Sequence[float]) -> list[Column]:
+    return standardized([F.col(n) for n in names], means, stddevs)
+
+
 def is_normal(label: Column, normal_label: str = NORMAL_LABEL) -> Column:
     """True only for the exact normal label; null labels are not normal."""
     return F.coalesce(label == F.lit(normal_label), F.lit(False))
@@ -65,22 +69,19 @@ def scored_current(
 ) -> DataFrame:
     """Current rows scored by ``model``: ``conn_id``, ``valid``, ``cluster``, ``score``, extras.
 
-    Scores are computed map-side, before the shuffle that picks the current row.
-    Invalid rows carry null ``cluster`` and ``score``.
+    Scores are computed map-side, before the shuffle that picks the current row,
+    so only these narrow columns are shuffled. Invalid rows carry null ``cluster``
+    and ``score``.
     """
+    keep = ["conn_id", "ingested_at", TIE, *[c for c in extra if c not in ("conn_id", "ingested_at")]]
+    prepared = connections.select(
+        "conn_id", "ingested_at", row_hash(connections).alias(TIE), *names,
+        *[c for c in extra if c not in ("conn_id", "ingested_at") and c not in names],
+    )
     xs = column_features(names)
-    valid = columns_valid(xs)
-    if fixed_cluster is None:
-        cluster, score = model.nearest(xs)
-    else:
-        cluster, score = F.lit(fixed_cluster), model.distance_to(xs, fixed_cluster)
-    payload = {
-        "valid": valid,
-        "cluster": F.when(valid, cluster).cast("int"),
-        "score": F.when(valid, score),
-    }
-    payload.update({c: F.col(c) for c in extra})
-    return current_connections(connections, payload)
+    scored = model.score_frame(prepared, xs, columns_valid(xs), keep, fixed_cluster)
+    payload = ["valid", "cluster", "score", *[c for c in extra if c not in ("conn_id", "ingested_at")]]
+    return pick_rows(scored, "conn_id", ["ingested_at"], payload, latest=True)
 
 
 # ----- projections ---------------------------------------------------------
@@ -356,3 +357,34 @@ def batch_evaluation(connections: DataFrame, names: Sequence[str] = FEATURE_NAME
     return counts.select(
         "n_scored", "n_flagged", F.col("n_true").alias("n_true_outliers"), F.lit(model.threshold).alias("threshold")
     )
+
+
+def inspect_clusters(connections: DataFrame, out_folder: str, names: Sequence[str] = FEATURE_NAMES,
+                     normal_label: str = NORMAL_LABEL) -> DataFrame:
+    """Fit one centroid on the self-standardized baseline and count baseline rows per cluster and label.
+
+    Side outputs under ``out_folder``: ``centroids`` (one row per cluster and
+    feature position) and ``report`` (the formatted cluster report lines).
+    """
+    base = materialize(baseline_rows(connections, names, normal_label, extra=("label",)))
+    stats = profile.moments(base, [F.col(n) for n in names])
+    if stats.n_rows == 0:
+        from normfence.plans.model import EmptyBaselineError
+
+        raise EmptyBaselineError("the baseline is empty: no rows to fit on")
+    zcols = [f"z{j}" for j in range(len(names))]
+    zs = standardized_columns(names, stats.means, stats.stddevs)
+    z_df = base.select("label", *[z.alias(c) for z, c in zip(zs, zcols)])
+    centroids = clustering.mean_centroid(z_df, zcols)
+    assigned = with_nearest(z_df, zcols, centroids, keep=["label"])
+    counts = assigned.groupBy(F.col("cluster").cast("int").alias("cluster"), "label").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n")
+    )
+    spark = connections.sparkSession
+    spark.createDataFrame(
+        [(i, j, names[j], float(v)) for i, c in enumerate(centroids) for j, v in enumerate(c)],
+        "cluster INT, feature_pos INT, feature_name STRING, value DOUBLE",
+    ).write.mode("errorifexists").parquet(f"{out_folder}/centroids")
+    counts = materialize(counts)
+    cluster_report(counts).write.mode("errorifexists").parquet(f"{out_folder}/report")
+    return counts

@@ -26,9 +26,9 @@ from normfence.functions.vectors import (
     array_valid,
     column_features,
     columns_valid,
-    nearest_centroid,
     squared_distance,
     standardized,
+    with_nearest,
 )
 from normfence.layout import DEFAULT_RESTARTS, DEFAULT_TOP_N, NORMAL_LABEL
 from normfence.operators import clustering, profile, threshold
@@ -95,15 +95,6 @@ class OutlierModel:
             )
         return standardized(xs, self.means, self.stddevs)
 
-    def nearest(self, xs: Sequence[Column]) -> tuple[Column, Column]:
-        """(cluster, score) for raw features ``xs``: nearest centroid and squared distance."""
-        zs = self.standardize(xs)
-        return nearest_centroid([squared_distance(zs, c) for c in self.centroids])
-
-    def distance_to(self, xs: Sequence[Column], cluster: int) -> Column:
-        """Squared distance from standardized ``xs`` to one fixed centroid."""
-        return squared_distance(self.standardize(xs), self.centroids[cluster])
-
     def flag(self, score: Column) -> Column:
         """Outlier when the score is strictly above the threshold."""
         return score > F.lit(float(self.threshold))
@@ -117,6 +108,35 @@ class OutlierModel:
         xs = column_features(features)
         return xs, columns_valid(xs)
 
+    def score_frame(
+        self,
+        df: DataFrame,
+        xs: Sequence[Column],
+        valid: Column,
+        keep: Sequence[str],
+        fixed_cluster: int | None = None,
+    ) -> DataFrame:
+        """``keep`` columns plus ``valid``, ``cluster`` and ``score`` for raw features ``xs``.
+
+        Standardized values, distances and the nearest centroid are computed in
+        successive projections, so each is evaluated once per row. ``cluster`` and
+        ``score`` are null when ``valid`` is false. With ``fixed_cluster`` the score
+        is the distance to that one centroid.
+        """
+        zcols = [f"_z{j}" for j in range(len(xs))]
+        staged = df.select(*keep, valid.alias("valid"), *[z.alias(c) for z, c in zip(self.standardize(xs), zcols)])
+        carry = [*keep, "valid"]
+        if fixed_cluster is None:
+            near = with_nearest(staged, zcols, self.centroids, carry)
+        else:
+            dist = squared_distance([F.col(c) for c in zcols], self.centroids[fixed_cluster])
+            near = staged.select(*carry, F.lit(fixed_cluster).alias("cluster"), dist.alias("score"))
+        return near.select(
+            *carry,
+            F.when(F.col("valid"), F.col("cluster")).cast("int").alias("cluster"),
+            F.when(F.col("valid"), F.col("score")).alias("score"),
+        )
+
     def transform(self, df: DataFrame, features: str | Sequence[str] | None = None) -> DataFrame:
         """Add ``cluster``, ``score`` and ``is_outlier`` to every row of ``df``.
 
@@ -124,12 +144,9 @@ class OutlierModel:
         in all three. Runs no action, so it also works on streaming DataFrames.
         """
         xs, valid = self.features_of(df, features)
-        cluster, score = self.nearest(xs)
-        return df.select(
-            "*",
-            F.when(valid, cluster).cast("int").alias("cluster"),
-            F.when(valid, score).alias("score"),
-            F.when(valid, self.flag(score)).alias("is_outlier"),
+        scored = self.score_frame(df, xs, valid, df.columns)
+        return scored.select(
+            *df.columns, "cluster", "score", F.when(F.col("valid"), self.flag(F.col("score"))).alias("is_outlier")
         )
 
     # ----- storage -------------------------------------------------------
@@ -253,8 +270,8 @@ def fit(
     if k > 1:
         z_df = materialize(z_df)
     centroids = clustering.fit_centroids(z_df, zcols, k=k, restarts=restarts, seed=seed)
-    _, score = clustering.assign([F.col(c) for c in zcols], centroids)
-    rank = threshold.nth_largest(z_df.select(score.alias("score")), "score", top_n)
+    scores = with_nearest(z_df, zcols, centroids, keep=[])
+    rank = threshold.nth_largest(scores, "score", top_n)
     return OutlierModel(
         feature_names=names,
         n_rows=stats.n_rows,
