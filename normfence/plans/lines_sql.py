@@ -56,3 +56,39 @@ SELECT line_id,
        CAST(len(f) AS INTEGER) AS n_fields,
        coalesce(len(f) > 1 AND f[-1] = 'normal.', false) AS is_normal
 FROM split"""
+
+_WIDTH = len(FEATURE_FIELDS)
+_Z = ", ".join(
+    f"((CAST(t{k} AS DOUBLE) - m.means[{k + 1}]) / CASE WHEN m.stddevs[{k + 1}] = 0 THEN 1 ELSE m.stddevs[{k + 1}] END) AS z{k}"
+    for k in range(_WIDTH)
+)
+_DIST = " + ".join(f"(z{k} - c[{k + 1}]) * (z{k} - c[{k + 1}])" for k in range(_WIDTH))
+
+# Lines scored against the latest 'edge_baseline' model; those strictly above its threshold.
+STREAM_VALIDATION_SQL = _PARSED + f""",
+model AS (
+    SELECT * FROM models WHERE model_name = 'edge_baseline' ORDER BY trained_at DESC, model_id DESC LIMIT 1
+),
+z AS (SELECT p.line_id, p.batch_seq, nullif(p.f[{LABEL_FIELD + 1}], '') AS label, {_Z}, m.centroids, m.threshold
+      FROM parsed p CROSS JOIN model m WHERE p.valid),
+d AS (SELECT *, list_min(list_transform(centroids, lambda c: {_DIST})) AS score FROM z)
+SELECT line_id, batch_seq, label, score FROM d WHERE score > threshold"""
+
+_MEANS = ", ".join(f"avg(CAST(t{k} AS DOUBLE))" for k in range(_WIDTH))
+_SDS = ", ".join(f"stddev_pop(CAST(t{k} AS DOUBLE))" for k in range(_WIDTH))
+_ZS = ", ".join(
+    f"((CAST(b.t{k} AS DOUBLE) - s.means[{k + 1}]) / CASE WHEN s.stddevs[{k + 1}] = 0 THEN 1 ELSE s.stddevs[{k + 1}] END) AS z{k}"
+    for k in range(_WIDTH)
+)
+
+# A one-centroid model fitted on the valid lines labelled exactly 'normal.', threshold at rank 2000.
+TRAIN_MODEL_SQL = _PARSED + f""",
+baseline AS (SELECT * FROM parsed WHERE valid AND f[{LABEL_FIELD + 1}] = 'normal.'),
+stats AS (SELECT count(*) AS n, [{_MEANS}] AS means, [{_SDS}] AS stddevs FROM baseline),
+z AS (SELECT {_ZS} FROM baseline b CROSS JOIN stats s),
+centroid AS (SELECT [{", ".join(f"avg(z{k})" for k in range(_WIDTH))}] AS c FROM z),
+scores AS (SELECT {_DIST} AS score FROM z CROSS JOIN centroid),
+threshold AS (SELECT min(score) AS threshold FROM (SELECT score FROM scores ORDER BY score DESC LIMIT 2000))
+SELECT (SELECT list(name ORDER BY feature_pos) FROM feature_specs WHERE role = 'feature') AS feature_names,
+       s.n AS n_rows, s.means, s.stddevs, [c.c] AS centroids, 2000 AS top_n, t.threshold
+FROM stats s CROSS JOIN centroid c CROSS JOIN threshold t"""

@@ -56,3 +56,8 @@ def test_matches_reference_sql(spark, name, sql, key):
     folder = scale_folder("sf0.01")
     df = getattr(jobs, name)(spark, folder)
     assert_same(df, folder, sql, key, rel=1e-7, abs_=1e-7)
+
+
+def test_train_model_job_matches_reference_sql(spark):
+    folder = scale_folder("sf0.01")
+    assert_same(jobs.train_model_job(spark, folder), folder, lines_sql.TRAIN_MODEL_SQL, None, rel=1e-7, abs_=1e-7)
