@@ -46,16 +46,28 @@ def array_features(array_col: str | Column, width: int) -> list[Column]:
     return [F.when(ok, arr[j].cast("double")) for j in range(width)]
 
 
+def all_finite(xs: Sequence[Column]) -> Column:
+    """True when every value is present and finite.
+
+    Written as ``sum(x * 0) = 0``: a null makes the sum null, and NaN or an
+    infinity makes it NaN, so the test is true exactly when all values are
+    finite. One short arithmetic chain generates far less code than a chain of
+    per-value null, NaN and infinity tests, which keeps the generated method small
+    enough for the JVM to compile.
+    """
+    total = reduce(lambda a, b: a + b, [x * F.lit(0.0) for x in xs])
+    return F.coalesce(total == F.lit(0.0), F.lit(False))
+
+
 def columns_valid(xs: Sequence[Column]) -> Column:
     """All features present and finite."""
-    return all_of([is_finite(x) for x in xs])
+    return all_finite(xs)
 
 
 def array_valid(array_col: str | Column, width: int) -> Column:
     """A non-null array of exactly ``width`` elements, all present and finite."""
     arr = F.col(array_col) if isinstance(array_col, str) else array_col
-    elements_ok = all_of([is_finite(arr[j]) for j in range(width)])
-    return F.coalesce(F.when(F.size(arr) == F.lit(width), elements_ok), F.lit(False))
+    return F.coalesce(F.when(F.size(arr) == F.lit(width), all_finite([arr[j] for j in range(width)])), F.lit(False))
 
 
 def pack(xs: Sequence[Column]) -> Column:

@@ -22,26 +22,32 @@ class Moments:
     n_rows: int
     means: tuple[float, ...]
     stddevs: tuple[float, ...]
+    n_invalid: int = 0
 
 
-def moments(df: DataFrame, xs: Sequence[Column]) -> Moments:
+def moments(df: DataFrame, xs: Sequence[Column], valid: Column | None = None) -> Moments:
     """Row count, means and population deviations of the given features, in one pass.
 
     ``stddev_pop`` uses a streaming central-moment update, so a feature that is
     constant gets a deviation of exactly 0 rather than a cancellation residue.
+    With ``valid``, the rows where it is false are counted as ``n_invalid``.
     """
     exprs = [F.count(F.lit(1)).alias("n")]
+    if valid is not None:
+        exprs.append(F.count_if(~valid).alias("bad"))
     exprs += [F.avg(x).alias(f"m{j}") for j, x in enumerate(xs)]
     exprs += [F.stddev_pop(x).alias(f"s{j}") for j, x in enumerate(xs)]
     row = df.agg(*exprs).first()
     n = int(row["n"])
+    bad = int(row["bad"]) if valid is not None else 0
     width = len(xs)
     if n == 0:
-        return Moments(0, (), ())
+        return Moments(0, (), (), 0)
     return Moments(
         n,
         tuple(float(row[f"m{j}"]) for j in range(width)),
         tuple(float(row[f"s{j}"]) for j in range(width)),
+        bad,
     )
 
 

@@ -53,10 +53,23 @@ def baseline_rows(
     normal_label: str = NORMAL_LABEL,
     extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Current valid rows labelled exactly ``normal_label``: ``conn_id``, features, extras."""
-    cur = current_features(connections, names, extra=("label", *extra))
-    return cur.where(F.col("valid") & is_normal(F.col("label"), normal_label)).select(
-        "conn_id", *names, *extra
+    """Current valid rows labelled exactly ``normal_label``: ``conn_id``, features, extras.
+
+    Only rows that can be baseline rows carry their features through the shuffle
+    (packed in one array); every other row carries a null there. The other rows
+    still take part, so a later revision that is not normal supersedes an earlier
+    normal one.
+    """
+    xs = column_features(names)
+    candidate = columns_valid(xs) & is_normal(F.col("label"), normal_label)
+    payload = {
+        "candidate": candidate,
+        "values": F.when(candidate, pack(xs)),
+        **{c: F.when(candidate, F.col(c)) for c in extra},
+    }
+    cur = current_connections(connections, payload)
+    return cur.where(F.col("candidate")).select(
+        "conn_id", *[F.col("values")[j].alias(n) for j, n in enumerate(names)], *extra
     )
 
 

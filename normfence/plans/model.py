@@ -124,7 +124,10 @@ class OutlierModel:
         is the distance to that one centroid.
         """
         zcols = [f"_z{j}" for j in range(len(xs))]
-        staged = df.select(*keep, valid.alias("valid"), *[z.alias(c) for z, c in zip(self.standardize(xs), zcols)])
+        # Rows with a missing value are masked below; reading nulls as 0 lets the
+        # arithmetic skip null checks, which keeps the generated code compact.
+        present = [F.coalesce(x, F.lit(0.0)) for x in xs]
+        staged = df.select(*keep, valid.alias("valid"), *[z.alias(c) for z, c in zip(self.standardize(present), zcols)])
         carry = [*keep, "valid"]
         if fixed_cluster is None:
             near = with_nearest(staged, zcols, self.centroids, carry)
@@ -232,9 +235,10 @@ def fit(
     ``width`` or ``feature_names`` for arrays). The baseline must be non-empty and
     every vector complete and finite; otherwise this raises with a clear message.
 
-    Passes over the baseline: one for statistics (with a validity count), one for
-    the centroid(s), and the threshold's sketch and top-N steps. The standardized
-    baseline is materialized once so that these passes share it.
+    The baseline is computed once and written as a table; then one pass computes
+    the statistics (and counts invalid rows), and the threshold takes a sketch pass
+    and a top-N pass. For one centroid the k-means optimum is the mean of the
+    standardized rows, which is zero in every position, so no pass is needed.
     """
     if top_n < 1:
         raise ValueError(f"top_n must be at least 1, got {top_n}")
@@ -253,23 +257,24 @@ def fit(
         width = len(xs)
 
     xcols = [f"x{j}" for j in range(width)]
-    checked = baseline.select(valid.alias("_valid"), *[x.alias(c) for x, c in zip(xs, xcols)])
-    bad = checked.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("_valid")).alias("bad")).first()
-    if bad["n"] == 0:
+    base = materialize(baseline.select(valid.alias("_valid"), *[x.alias(c) for x, c in zip(xs, xcols)]), "baseline")
+    stats = profile.moments(base, [F.col(c) for c in xcols], valid=F.col("_valid"))
+    if stats.n_rows == 0:
         raise EmptyBaselineError("the baseline is empty: no rows to fit on")
-    if bad["bad"]:
+    if stats.n_invalid:
         raise InvalidBaselineError(
-            f"{bad['bad']} baseline rows have missing, non-finite or wrong-width features"
+            f"{stats.n_invalid} baseline rows have missing, non-finite or wrong-width features"
         )
-    base = materialize(checked.select(*xcols))
-    stats = profile.moments(base, [F.col(c) for c in xcols])
 
     zcols = [f"z{j}" for j in range(width)]
     zs = standardized([F.col(c) for c in xcols], stats.means, stats.stddevs)
     z_df = base.select(*[z.alias(c) for z, c in zip(zs, zcols)])
-    if k > 1:
-        z_df = materialize(z_df)
-    centroids = clustering.fit_centroids(z_df, zcols, k=k, restarts=restarts, seed=seed)
+    if k == 1:
+        # The mean of the standardized baseline is (mean - mean) / sd = 0 in every position.
+        centroids = (tuple(0.0 for _ in zcols),)
+    else:
+        z_df = materialize(z_df, "standardized")
+        centroids = clustering.fit_centroids(z_df, zcols, k=k, restarts=restarts, seed=seed)
     scores = with_nearest(z_df, zcols, centroids, keep=[])
     rank = threshold.nth_largest(scores, "score", top_n)
     return OutlierModel(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normfence.functions.vectors import any_of, array_features, array_valid, is_finite, pack, standardized
+from normfence.functions.vectors import all_finite, array_features, array_valid, pack, standardized
 from normfence.layout import WIDTH
 from normfence.operators import profile
 from normfence.operators.current import DELIVERY_ORDER, TIE, first_deliveries, pick_rows, row_hash
@@ -27,14 +27,12 @@ def vector_problem(features: Column, width: int = WIDTH) -> Column:
     ``non_finite``.
     """
     n = F.size(features)
-    right_width = n == F.lit(width)
-    has_null = F.when(right_width, any_of([features[j].isNull() for j in range(width)]))
-    non_finite = F.when(right_width, any_of([~is_finite(features[j]) & features[j].isNotNull() for j in range(width)]))
+    has_null = F.size(F.array_compact(features)) != n
     return (
         F.when(features.isNull(), F.lit("null_vector"))
-        .when(~right_width, F.lit("wrong_width"))
+        .when(n != F.lit(width), F.lit("wrong_width"))
         .when(has_null, F.lit("null_element"))
-        .when(non_finite, F.lit("non_finite"))
+        .when(~all_finite([features[j] for j in range(width)]), F.lit("non_finite"))
     )
 
 
@@ -42,7 +40,7 @@ def feature_width(observations: DataFrame, width: int = WIDTH) -> DataFrame:
     """Over every delivered row: vector widths, missing vectors, ragged vectors and bad elements."""
     f = F.col("features")
     n = F.size(f)
-    bad_element = F.when(n == F.lit(width), any_of([~is_finite(f[j]) for j in range(width)]))
+    bad_element = F.when(n == F.lit(width), ~all_finite([f[j] for j in range(width)]))
     return observations.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(f.isNull()).cast("bigint").alias("n_null"),

@@ -32,12 +32,16 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and read it back.
-
-    Used where a job makes several passes over an expensive intermediate result,
-    so that later passes neither repeat the shuffle nor depend on a lost executor's
-    cached blocks.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint folder and read it back.
+
+    Used where a job makes several passes over an expensive intermediate result
+    (for example a de-duplicating shuffle): later passes read the written table,
+    with column pruning, instead of repeating the shuffle, and do not depend on a
+    lost executor's cached blocks. Unlike ``DataFrame.checkpoint``, the input is
+    computed once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
