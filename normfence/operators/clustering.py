@@ -12,6 +12,7 @@ the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -88,17 +89,19 @@ def fit_centroids(
     if k == 1:
         return mean_centroid(z_df, zcols)
     vectors = z_df.select(array_to_vector(F.array(*[F.col(c) for c in zcols])).alias("features")).persist()
+
+    def one_run(run: int) -> tuple[float, list]:
+        model = KMeans(k=k, seed=seed + run, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(vectors)
+        return model.summary.trainingCost, [tuple(float(v) for v in c) for c in model.clusterCenters()]
+
     try:
-        best_cost = None
-        best: list = []
-        for r in range(restarts):
-            model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(vectors)
-            cost = model.summary.trainingCost
-            if best_cost is None or cost < best_cost:
-                best_cost = cost
-                best = [tuple(float(v) for v in c) for c in model.clusterCenters()]
+        # Restarts are independent Spark jobs; submitting them together lets the
+        # scheduler run their tasks side by side.
+        with ThreadPoolExecutor(max_workers=max(1, min(restarts, 4))) as pool:
+            runs = list(pool.map(one_run, range(restarts)))
     finally:
         vectors.unpersist()
+    best = list(min(runs, key=lambda r: r[0])[1])
     while len(best) < k:
         best.append(best[-1])
     return refine(z_df, zcols, tuple(best))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from normfence.functions.vectors import column_features, columns_valid, pack, standardized, with_nearest
 from normfence.layout import CATEGORICAL_NAMES, DEFAULT_TOP_N, FEATURE_NAMES, NORMAL_LABEL
 from normfence.operators import clustering, profile, threshold
+from normfence.operators.ordering import number_rows
 from normfence.operators.current import TIE, current_connections, pick_rows, row_hash
 from normfence.plans.model import OutlierModel, fit
 from normfence.session import materialize
@@ -345,12 +346,13 @@ def cluster_report(counts: DataFrame) -> DataFrame:
     values are not cut and a null label prints as ``null``. Line numbers are
     assigned after a distributed sort, so no single task holds all rows.
     """
-    ordered = counts.orderBy(F.asc("cluster"), F.asc_nulls_first("label"))
-    lines = ordered.select(
-        F.format_string("%1s%18s%8s", F.col("cluster"), F.coalesce(F.col("label"), F.lit("null")), F.col("n")).alias("line")
+    lines = counts.select(
+        "cluster",
+        "label",
+        F.format_string("%1s%18s%8s", F.col("cluster"), F.coalesce(F.col("label"), F.lit("null")), F.col("n")).alias("line"),
     )
-    numbered = lines.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0]["line"]))
-    return counts.sparkSession.createDataFrame(numbered, "line_no INT, line STRING")
+    numbered = number_rows(lines, [F.asc("cluster"), F.asc_nulls_first("label")], "line_no")
+    return numbered.select("line_no", "line")
 
 
 # ----- end-to-end ----------------------------------------------------------

@@ -27,6 +27,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# Largest generated method the JVM's JIT will compile (HotSpot's HugeMethodLimit).
+JIT_METHOD_LIMIT = 8000
+_SPARK_DEFAULT_METHOD_LIMIT = "65535"
+
+
+def tune_codegen(spark: SparkSession) -> None:
+    """Let Spark fall back from whole-stage code generation for methods too big to JIT-compile.
+
+    Scoring unrolls one arithmetic term per feature and centroid. When a stage's
+    generated method grows past HotSpot's 8000-byte limit it is never compiled and
+    runs in the bytecode interpreter; with ``spark.sql.codegen.hugeMethodLimit``
+    at 8000 Spark instead generates smaller per-operator code that is compiled.
+    A value the user set explicitly is left alone.
+    """
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, _SPARK_DEFAULT_METHOD_LIMIT) == _SPARK_DEFAULT_METHOD_LIMIT:
+        spark.conf.set(key, str(JIT_METHOD_LIMIT))
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -28,12 +28,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from normfence.operators.current import DELIVERY_ORDER, TIE, pick_rows
+from normfence.session import tune_codegen
 
 IS_NEW = "_is_new"
 
 
 def arrival_files(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
     """A file stream of Parquet arrival batches under ``path``, oldest first."""
+    tune_codegen(spark)
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
