@@ -78,7 +78,7 @@ def fit_centroids(
     k: int,
     restarts: int,
     seed: int = 0,
-    max_iter: int = 100,
+    max_iter: int = 30,
 ) -> Centroids:
     """k centroids over the standardized rows in ``z_df`` (columns ``zcols``).
 
@@ -91,13 +91,13 @@ def fit_centroids(
     vectors = z_df.select(array_to_vector(F.array(*[F.col(c) for c in zcols])).alias("features")).persist()
 
     def one_run(run: int) -> tuple[float, list]:
-        model = KMeans(k=k, seed=seed + run, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(vectors)
+        model = KMeans(k=k, seed=seed + run, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(vectors)
         return model.summary.trainingCost, [tuple(float(v) for v in c) for c in model.clusterCenters()]
 
     try:
         # Restarts are independent Spark jobs; submitting them together lets the
         # scheduler run their tasks side by side.
-        with ThreadPoolExecutor(max_workers=max(1, min(restarts, 4))) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, min(restarts, 8))) as pool:
             runs = list(pool.map(one_run, range(restarts)))
     finally:
         vectors.unpersist()

@@ -58,8 +58,8 @@ def _summary(values: DataFrame) -> tuple[int, float | None, bytes | None]:
 
 def _quantile(spark, sketch: bytes, rank: float) -> float:
     """The value at normalized ascending ``rank`` in a KLL sketch."""
-    one = spark.createDataFrame([(bytearray(sketch),)], "sketch BINARY")
-    return float(one.select(F.kll_sketch_get_quantile_double("sketch", F.lit(float(rank)))).first()[0])
+    value = spark.range(1).select(F.kll_sketch_get_quantile_double(F.lit(bytearray(sketch)), F.lit(float(rank))))
+    return float(value.first()[0])
 
 
 def _lower_bound(spark, n: int, sketch: bytes, top_n: int) -> float:

@@ -23,7 +23,9 @@ from normfence.operators import clustering, profile, threshold
 from normfence.operators.ordering import number_rows
 from normfence.operators.current import TIE, current_connections, pick_rows, row_hash
 from normfence.plans.model import OutlierModel, fit
-from normfence.session import materialize
+from normfence.session import materialize, small_frame
+
+_THRESHOLD_COLUMNS = [("n_baseline", "bigint"), ("top_n", "int"), ("threshold", "double")]
 
 
 def standardized_columns(names: Sequence[str], means: Sequence[float], stddevs: Sequence[float]) -> list[Column]:
@@ -185,10 +187,10 @@ def fit_kmeans(connections: DataFrame, k: int, restarts: int, names: Sequence[st
     z_df = materialize(base.select(*[z.alias(c) for z, c in zip(model.standardize([F.col(n) for n in names]), zcols)]))
     centroids = clustering.fit_centroids(z_df, zcols, k=k, restarts=restarts, seed=seed)
     summary = clustering.summarize(z_df, zcols, centroids)
-    spark = connections.sparkSession
-    return spark.createDataFrame(
+    return small_frame(
+        connections.sparkSession,
         [(s.cluster, list(s.centroid), s.n, s.cost) for s in summary],
-        "cluster INT, centroid ARRAY<DOUBLE>, n BIGINT, cost DOUBLE",
+        [("cluster", "int"), ("centroid", "array<double>"), ("n", "bigint"), ("cost", "double")],
     )
 
 
@@ -198,9 +200,7 @@ def top_n_threshold(connections: DataFrame, model: OutlierModel, names: Sequence
     n = model.top_n if top_n is None else top_n
     scores = _baseline_scores(connections, model, names)
     rank = threshold.nth_largest(scores, "score", n)
-    spark = connections.sparkSession
-    return spark.createDataFrame([(rank.n_rows, rank.top_n, rank.threshold)],
-                                 "n_baseline BIGINT, top_n INT, threshold DOUBLE")
+    return small_frame(connections.sparkSession, [(rank.n_rows, rank.top_n, rank.threshold)], _THRESHOLD_COLUMNS)
 
 
 def approx_top_n_threshold(connections: DataFrame, model: OutlierModel, names: Sequence[str] = FEATURE_NAMES,
@@ -208,8 +208,7 @@ def approx_top_n_threshold(connections: DataFrame, model: OutlierModel, names: S
     """One-pass sketch estimate of the N-th largest baseline score."""
     scores = _baseline_scores(connections, model, names)
     rank = threshold.approx_nth_largest(scores, "score", top_n)
-    return connections.sparkSession.createDataFrame([(rank.n_rows, rank.top_n, rank.threshold)],
-                                                    "n_baseline BIGINT, top_n INT, threshold DOUBLE")
+    return small_frame(connections.sparkSession, [(rank.n_rows, rank.top_n, rank.threshold)], _THRESHOLD_COLUMNS)
 
 
 def _baseline_scores(connections: DataFrame, model: OutlierModel, names: Sequence[str]) -> DataFrame:
@@ -326,10 +325,10 @@ def threshold_sweep(connections: DataFrame, model: OutlierModel, ranks: Sequence
             for i, r in enumerate(results)
         ]
     ).first()
-    spark = connections.sparkSession
-    return spark.createDataFrame(
+    return small_frame(
+        connections.sparkSession,
         [(r.top_n, r.threshold, counts[f"c{i}"]) for i, r in enumerate(results)],
-        "top_n INT, threshold DOUBLE, n_flagged BIGINT",
+        [("top_n", "int"), ("threshold", "double"), ("n_flagged", "bigint")],
     )
 
 
@@ -395,10 +394,10 @@ def inspect_clusters(connections: DataFrame, out_folder: str, names: Sequence[st
     counts = assigned.groupBy(F.col("cluster").cast("int").alias("cluster"), "label").agg(
         F.count(F.lit(1)).cast("bigint").alias("n")
     )
-    spark = connections.sparkSession
-    spark.createDataFrame(
+    small_frame(
+        connections.sparkSession,
         [(i, j, names[j], float(v)) for i, c in enumerate(centroids) for j, v in enumerate(c)],
-        "cluster INT, feature_pos INT, feature_name STRING, value DOUBLE",
+        [("cluster", "int"), ("feature_pos", "int"), ("feature_name", "string"), ("value", "double")],
     ).write.mode("errorifexists").parquet(f"{out_folder}/centroids")
     counts = materialize(counts)
     cluster_report(counts).write.mode("errorifexists").parquet(f"{out_folder}/report")

@@ -84,6 +84,7 @@ def train_from_lines(
     """
     parsed = first_parsed_lines(lines)
     if quarantine_path is not None:
+        parsed = materialize(parsed, "parsed-lines")
         quarantined(parsed).write.mode("overwrite").parquet(quarantine_path)
     baseline = records(parsed).where(is_normal(F.col("label"), normal_label)).select("features")
     return fit(baseline, "features", feature_names=feature_names, top_n=top_n, k=1)

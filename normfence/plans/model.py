@@ -32,7 +32,7 @@ from normfence.functions.vectors import (
 )
 from normfence.layout import DEFAULT_RESTARTS, DEFAULT_TOP_N, NORMAL_LABEL
 from normfence.operators import clustering, profile, threshold
-from normfence.session import materialize
+from normfence.session import materialize, small_frame
 
 REGISTRY_SCHEMA = T.StructType(
     [
@@ -50,6 +50,8 @@ REGISTRY_SCHEMA = T.StructType(
     ]
 )
 
+REGISTRY_COLUMNS = [(f.name, f.dataType.simpleString()) for f in REGISTRY_SCHEMA.fields]
+
 FIT_COLUMNS = ["feature_names", "n_rows", "means", "stddevs", "centroids", "top_n", "threshold"]
 
 
@@ -173,7 +175,7 @@ class OutlierModel:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as one registry row (exact round trip through Parquet)."""
-        return spark.createDataFrame([self.registry_row()], REGISTRY_SCHEMA)
+        return small_frame(spark, [self.registry_row()], REGISTRY_COLUMNS)
 
     def fit_frame(self, spark: SparkSession) -> DataFrame:
         """Only the fitted fields, as one row."""

@@ -11,7 +11,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -64,3 +67,19 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = run_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """A DataFrame of a few driver-side rows, built from literals.
+
+    ``columns`` are ``(name, SQL type)`` pairs. The rows become a literal array of
+    structs exploded with ``inline``, so no Python worker is involved; this is for
+    model-sized results only (a model row, k centroids, a handful of counts).
+    """
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in columns])
+    structs = [
+        F.struct(*[(F.lit(v) if v is not None else F.lit(None)).cast(t).alias(n) for v, (n, t) in zip(row, columns)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -18,11 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normfence.functions.vectors import all_of, is_finite
+from normfence.functions.vectors import all_finite
 from normfence.layout import CATEGORICAL_FIELDS, FEATURE_FIELDS, LABEL_FIELD, N_FIELDS
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = PLAIN_NUMBER[1:-1]
+# All 38 numeric tokens of a record, comma-joined, each a plain decimal number.
+ALL_NUMBERS = f"^{_NUMBER}(,{_NUMBER}){{{len(FEATURE_FIELDS) - 1}}}$"
 
 
 def without_trailing_cr(line: Column) -> Column:
@@ -55,14 +58,19 @@ def parse_lines(df: DataFrame, keep: Sequence[str], line: str = "line") -> DataF
     )
     vcols = [f"_v{k}" for k in range(len(FEATURE_FIELDS))]
     carry = [*keep, "n_fields", "protocol_type", "service", "flag", "label"]
+    # One regular expression checks the syntax of all numeric tokens at once: they are
+    # joined with commas, which no valid token contains.
+    joined = F.concat_ws(",", *[F.col(t) for t in tcols])
     values = tokens.select(
         *carry,
         *[F.col(t).try_cast("double").alias(v) for t, v in zip(tcols, vcols)],
-        *[F.col(t).rlike(PLAIN_NUMBER).alias(f"{t}_ok") for t in tcols],
+        joined.rlike(ALL_NUMBERS).alias("_syntax_ok"),
     )
-    numbers_ok = all_of([F.col(f"{t}_ok") & is_finite(F.col(v)) for t, v in zip(tcols, vcols)])
     checked = values.select(
-        *carry, *vcols, (F.col("n_fields") == F.lit(N_FIELDS)).alias("_count_ok"), F.coalesce(numbers_ok, F.lit(False)).alias("_numbers_ok")
+        *carry,
+        *vcols,
+        (F.col("n_fields") == F.lit(N_FIELDS)).alias("_count_ok"),
+        F.coalesce(F.col("_syntax_ok") & all_finite([F.col(v) for v in vcols]), F.lit(False)).alias("_numbers_ok"),
     )
     return checked.select(
         *keep,

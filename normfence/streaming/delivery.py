@@ -71,7 +71,7 @@ def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     try:
         df = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(sink)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
     return df.drop("batch_id")
 
 
