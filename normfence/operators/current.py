@@ -2,8 +2,8 @@
 
 Both are a single hash-partitioned aggregation on the key. The winning row is the
 ``max`` (or ``min``) of a struct whose leading fields are the ordering columns,
-followed by a hash of the whole source row as a deterministic tie-break, followed
-by the payload. Because struct comparison is a total order, the pick never depends
+followed by a hash of the row's content (for the archive: features and label) as
+a deterministic tie-break, followed by the payload. Because struct comparison is a total order, the pick never depends
 on row order, partitioning or task retries, and every report that asks for the
 same key picks the same row.
 
@@ -20,15 +20,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from normfence.layout import FEATURE_NAMES
+
 TIE = "_tie"
 _ORDER = "_order"
 _PICK = "_pick"
 COPIES = "_copies"
 
 
-def row_hash(df: DataFrame) -> Column:
-    """A hash of every column of ``df``: the tie-break between distinct rows with equal order keys."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+def row_hash(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """The tie-break between distinct rows with equal order keys: a hash of ``columns``.
+
+    By default every column of ``df`` is hashed. Callers pass the columns that the
+    row's content is judged by (for the archive, its features and label), so that
+    every report breaks a tie the same way and reads no other column for it; rows
+    that still tie are equal in those columns and are ordered by the payload.
+    """
+    return F.xxhash64(*[F.col(c) for c in (columns if columns is not None else df.columns)])
 
 
 def pick_rows(
@@ -60,10 +68,11 @@ def pick_rows(
     return picked.select(*out)
 
 
-def _prepare(df: DataFrame, key: str, order: Sequence[str], payload: Mapping[str, Column] | Sequence[str]):
+def _prepare(df: DataFrame, key: str, order: Sequence[str], payload: Mapping[str, Column] | Sequence[str],
+             tie_columns: Sequence[str] | None = None):
     if not isinstance(payload, Mapping):
         payload = {name: F.col(name) for name in payload}
-    cols = [F.col(key), *[F.col(c) for c in order if c != key], row_hash(df).alias(TIE)]
+    cols = [F.col(key), *[F.col(c) for c in order if c != key], row_hash(df, tie_columns).alias(TIE)]
     cols += [expr.alias(name) for name, expr in payload.items() if name != key and name not in order]
     names = [n for n in payload if n != key]
     return df.select(*cols), names
@@ -75,9 +84,10 @@ def latest_per_key(
     version: str,
     payload: Mapping[str, Column] | Sequence[str],
     count_copies: bool = False,
+    tie_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per ``key``: the one with the greatest ``version``; exact copies collapse."""
-    prepared, names = _prepare(df, key, [version], payload)
+    prepared, names = _prepare(df, key, [version], payload, tie_columns)
     return pick_rows(prepared, key, [version], names, latest=True, count_copies=count_copies)
 
 
@@ -86,27 +96,36 @@ def first_per_key(
     key: str,
     order: Sequence[str],
     payload: Mapping[str, Column] | Sequence[str],
+    tie_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per ``key``: the earliest by ``order`` (for example first delivery)."""
-    prepared, names = _prepare(df, key, order, payload)
+    prepared, names = _prepare(df, key, order, payload, tie_columns)
     return pick_rows(prepared, key, order, names, latest=False)
 
 
+# The columns an archive row's content is judged by: its features and its label.
+ARCHIVE_CONTENT = (*FEATURE_NAMES, "label")
+
+
 def current_connections(connections: DataFrame, payload: Mapping[str, Column] | Sequence[str] | None = None,
                         count_copies: bool = False) -> DataFrame:
     """Merge re-sent and revised archive rows into one current row per ``conn_id``.
 
     The current row is the one with the latest ``ingested_at``; exact copies count
-    once. With no payload every column is kept, in the table's column order.
+    once. Revisions with the same ``ingested_at`` are told apart by a hash of their
+    features and label, the same way in every report. With no payload every
+    column is kept, in the table's column order.
     """
     if payload is None:
         payload = [c for c in connections.columns if c != "conn_id"]
-    return latest_per_key(connections, "conn_id", "ingested_at", payload, count_copies=count_copies)
+    return latest_per_key(connections, "conn_id", "ingested_at", payload, count_copies=count_copies,
+                          tie_columns=ARCHIVE_CONTENT)
 
 
 DELIVERY_ORDER = ("batch_seq", "arrived_at")
 
 
-def first_deliveries(df: DataFrame, key: str, payload: Mapping[str, Column] | Sequence[str]) -> DataFrame:
+def first_deliveries(df: DataFrame, key: str, payload: Mapping[str, Column] | Sequence[str],
+                     tie_columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key`` from its first delivery: smallest ``batch_seq``, then ``arrived_at``."""
-    return first_per_key(df, key, list(DELIVERY_ORDER), payload)
+    return first_per_key(df, key, list(DELIVERY_ORDER), payload, tie_columns)

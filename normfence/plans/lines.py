@@ -27,7 +27,7 @@ QUARANTINE_COLUMNS = ["line_id", "batch_seq", "reason", "n_fields"]
 def first_parsed_lines(lines: DataFrame) -> DataFrame:
     """One parsed row per ``line_id``, from its first delivery."""
     keep = ["line_id", "sensor_id", *DELIVERY_ORDER, TIE]
-    prepared = lines.select("line_id", "sensor_id", *DELIVERY_ORDER, row_hash(lines).alias(TIE), "line")
+    prepared = lines.select("line_id", "sensor_id", *DELIVERY_ORDER, row_hash(lines, ["line"]).alias(TIE), "line")
     parsed = parse_lines(prepared, keep)
     return pick_rows(parsed, "line_id", list(DELIVERY_ORDER), ["sensor_id", "batch_seq", *PARSED_COLUMNS], latest=False)
 
@@ -55,7 +55,7 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 def split_label(lines: DataFrame, normal_label: str = NORMAL_LABEL) -> DataFrame:
     """Per ``line_id`` (first delivery): trailing label, field count and whether the label is normal."""
     label, n_fields = last_field(F.col("line"))
-    first = first_deliveries(lines, "line_id", {"label": label, "n_fields": n_fields})
+    first = first_deliveries(lines, "line_id", {"label": label, "n_fields": n_fields}, ["line"])
     return first.select("line_id", "label", "n_fields", is_normal(F.col("label"), normal_label).alias("is_normal"))
 
 

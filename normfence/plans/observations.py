@@ -19,6 +19,9 @@ from normfence.operators.current import DELIVERY_ORDER, TIE, first_deliveries, p
 from normfence.plans.model import OutlierModel
 from normfence.session import materialize
 
+# The columns an observation's content is judged by.
+OBSERVATION_CONTENT = ("features", "label")
+
 
 def vector_problem(features: Column, width: int = WIDTH) -> Column:
     """Why a vector cannot be scored, or null when it can.
@@ -58,6 +61,7 @@ def quarantine_bad_vectors(observations: DataFrame, width: int = WIDTH) -> DataF
         observations,
         "obs_id",
         {"batch_seq": F.col("batch_seq"), "reason": vector_problem(f, width), "width": F.size(f).cast("int")},
+        OBSERVATION_CONTENT,
     )
     return first.where(F.col("reason").isNotNull()).select(
         "obs_id", "batch_seq", "reason", F.when(F.col("reason") != "null_vector", F.col("width")).alias("width")
@@ -68,7 +72,7 @@ def valid_first_vectors(observations: DataFrame, width: int = WIDTH, extra: tupl
     """``obs_id``, ``features`` and extras of valid first deliveries."""
     payload = {"valid": array_valid("features", width), "features": F.col("features")}
     payload.update({c: F.col(c) for c in extra})
-    first = first_deliveries(observations, "obs_id", payload)
+    first = first_deliveries(observations, "obs_id", payload, OBSERVATION_CONTENT)
     return first.where(F.col("valid")).select("obs_id", "features", *extra)
 
 
@@ -84,7 +88,7 @@ def standardize_fit(observations: DataFrame, width: int = WIDTH) -> DataFrame:
 
 def _prepared(observations: DataFrame, extra: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
     keep = ["obs_id", *DELIVERY_ORDER, TIE, *[c for c in extra if c not in ("obs_id", *DELIVERY_ORDER)]]
-    prepared = observations.select(*[c for c in keep if c != TIE], row_hash(observations).alias(TIE), "features")
+    prepared = observations.select(*[c for c in keep if c != TIE], row_hash(observations, OBSERVATION_CONTENT).alias(TIE), "features")
     return prepared, keep
 
 

@@ -44,7 +44,7 @@ BATCH_COUNTS = "batch_seq INT, n_flagged BIGINT"
 def parsed_deliveries(stream: DataFrame) -> DataFrame:
     """Every delivered line with its parsed parts (no action; works on streams)."""
     keep = ["line_id", "sensor_id", *DELIVERY_ORDER, TIE]
-    prepared = stream.select("line_id", "sensor_id", *DELIVERY_ORDER, row_hash(stream).alias(TIE), "line")
+    prepared = stream.select("line_id", "sensor_id", *DELIVERY_ORDER, row_hash(stream, ["line"]).alias(TIE), "line")
     return parse_lines(prepared, keep)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from normfence.functions.vectors import array_features, array_valid
 from normfence.operators.current import DELIVERY_ORDER, TIE, row_hash
 from normfence.plans.model import OutlierModel
-from normfence.plans.observations import vector_problem
+from normfence.plans.observations import OBSERVATION_CONTENT, vector_problem
 from normfence.streaming.delivery import first_new_deliveries, mark_new_keys, read_sink, run, write_batch_output
 
 OBSERVATION_SCHEMA = T.StructType(
@@ -52,7 +52,7 @@ def scored_deliveries(stream: DataFrame, model: OutlierModel) -> DataFrame:
     """Every delivered row with validity, reason, score and flag (no action; works on streams)."""
     keep = ["obs_id", *DELIVERY_ORDER, TIE, "captured_at", "label", "reason", "width"]
     prepared = stream.select(
-        "obs_id", *DELIVERY_ORDER, row_hash(stream).alias(TIE), "captured_at", "label", "features",
+        "obs_id", *DELIVERY_ORDER, row_hash(stream, OBSERVATION_CONTENT).alias(TIE), "captured_at", "label", "features",
         vector_problem(F.col("features"), model.width).alias("reason"),
         F.size("features").cast("int").alias("width"),
     )

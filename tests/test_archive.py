@@ -48,11 +48,11 @@ def test_same_time_revisions_pick_the_same_row_in_every_report(spark):
     picks = []
     for parts in (1, 3, 8):
         df = con.repartition(parts)
-        full = {r["conn_id"]: (r["duration"], r["label"]) for r in current_connections(df).collect()}
+        full = {r["conn_id"]: (repr(r["duration"]), r["label"]) for r in current_connections(df).collect()}
         picks.append(full)
         counts = archive.record_count(df).first()
-        valid = sum(1 for d, _ in full.values() if d == d)
-        normal = sum(1 for d, label in full.values() if d == d and label == "normal.")
+        valid = sum(1 for d, _ in full.values() if d != "nan")
+        normal = sum(1 for d, label in full.values() if d != "nan" and label == "normal.")
         assert (counts["n_valid"], counts["n_baseline"]) == (valid, normal)
     assert picks[0] == picks[1] == picks[2]
 
