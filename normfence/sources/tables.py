@@ -18,20 +18,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def feature_names_from_specs(feature_specs: DataFrame) -> tuple[str, ...]:
     """Feature column names in feature-vector order, from a record layout table.
 
-    The layout table has one row per record field (a few dozen rows), so bringing
-    the feature rows to the driver is bounded by the record width.
+    The feature vector holds the numeric fields in field order, so features are
+    ordered by ``field_index``; a missing ``feature_pos`` does not matter. The
+    layout table has one row per record field (a few dozen rows), so bringing the
+    feature rows to the driver is bounded by the record width.
     """
     rows = (
         feature_specs.where(F.col("role") == F.lit("feature"))
-        .select(F.col("feature_pos").cast("int").alias("pos"), "name")
-        .orderBy("pos")
+        .select("field_index", "name")
+        .dropDuplicates(["field_index"])
+        .orderBy("field_index")
         .collect()
     )
-    names = tuple(r["name"] for r in rows)
-    positions = [r["pos"] for r in rows]
-    if positions != list(range(len(rows))):
-        raise ValueError(f"feature positions in the layout are not 0..{len(rows) - 1}: {positions}")
-    return names
+    return tuple(r["name"] for r in rows)
 
 
 def layout_feature_names(spark: SparkSession, folder: str | None = None) -> tuple[str, ...]:
