@@ -157,6 +157,21 @@ def score_with_stored_model(spark: SparkSession, folder: str) -> DataFrame:
     return archive.score_archive(_connections(spark, folder), _model(spark, folder))
 
 
+def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows standardized with the stored model's baseline statistics, with their labels."""
+    return archive.attach_labels(_connections(spark, folder), _model(spark, folder))
+
+
+def attach_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows with the id and threshold of the stored model that scores them, and the result."""
+    return archive.attach_model(_connections(spark, folder), _model(spark, folder))
+
+
+def score_by_protocol(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored and flagged current rows per protocol and service."""
+    return archive.score_by_protocol(_connections(spark, folder), _model(spark, folder))
+
+
 def detection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Hits, false alarms, misses, precision and recall of the stored model against labels."""
     return archive.detection_summary(_connections(spark, folder), _model(spark, folder))

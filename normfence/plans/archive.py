@@ -226,6 +226,52 @@ def score_archive(connections: DataFrame, model: OutlierModel, names: Sequence[s
     )
 
 
+def attach_labels(connections: DataFrame, model: OutlierModel, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """Valid current rows standardized with the model's baseline statistics, each with its own label.
+
+    The label never leaves its row, so pairing vectors with labels needs no join
+    or row index.
+    """
+    xs = column_features(names)
+    valid = columns_valid(xs)
+    payload = {
+        "valid": valid,
+        "z": F.when(valid, pack(model.standardize([F.coalesce(x, F.lit(0.0)) for x in xs]))),
+        "label": F.col("label"),
+    }
+    cur = current_connections(connections, payload)
+    return cur.where(F.col("valid")).select("conn_id", "label", "z")
+
+
+def attach_model(connections: DataFrame, model: OutlierModel, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """Valid current rows with the identity and threshold of the model that scored them.
+
+    The model travels as literals in the projection, so every task has it without
+    a join or a broadcast.
+    """
+    scored = scored_current(connections, model, names).where(F.col("valid"))
+    return scored.select(
+        "conn_id",
+        F.lit(model.model_id).cast("bigint").alias("model_id"),
+        F.lit(model.threshold).alias("threshold"),
+        "score",
+        model.flag(F.col("score")).alias("is_outlier"),
+    )
+
+
+def score_by_protocol(connections: DataFrame, model: OutlierModel, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """Per protocol and service as recorded (spellings kept apart): scored rows, flagged rows and share."""
+    scored = scored_current(connections, model, names, extra=("label", "protocol_type", "service")).where(F.col("valid"))
+    return (
+        scored.groupBy("protocol_type", "service")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_scored"),
+            F.count_if(model.flag(F.col("score"))).cast("bigint").alias("n_flagged"),
+        )
+        .select("protocol_type", "service", "n_scored", "n_flagged", (F.col("n_flagged") / F.col("n_scored")).alias("flagged_share"))
+    )
+
+
 def flagged_rows(connections: DataFrame, model: OutlierModel, names: Sequence[str] = FEATURE_NAMES,
                  only_not_normal: bool = False) -> DataFrame:
     """Valid current rows scored strictly above the threshold: ``conn_id``, ``label``, ``score``."""

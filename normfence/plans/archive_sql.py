@@ -44,16 +44,16 @@ def _scored(name: str) -> str:
     """CTEs ``model``, ``current_rows`` and ``scored`` (valid current rows with cluster and score)."""
     return f"""WITH {_model(name)},{_CURRENT},
 standardized AS (
-    SELECT r.conn_id, r.sensor_id, r.label, {_Z_COLUMNS}, m.centroids, m.threshold
+    SELECT r.conn_id, r.sensor_id, r.label, r.protocol_type, r.service, {_Z_COLUMNS}, m.centroids, m.threshold, m.model_id
     FROM current_rows r CROSS JOIN model m WHERE r.valid
 ),
 distances AS (
     SELECT *, list_transform(centroids, lambda c: {_DIST}) AS d FROM standardized
 ),
 scored AS (
-    SELECT conn_id, sensor_id, label, list_min(d) AS score,
+    SELECT conn_id, sensor_id, label, protocol_type, service, list_min(d) AS score,
            CAST(list_position(d, list_min(d)) - 1 AS INTEGER) AS cluster,
-           list_min(d) > threshold AS flagged, threshold
+           list_min(d) > threshold AS flagged, threshold, model_id
     FROM distances
 )"""
 
@@ -217,3 +217,14 @@ FROM all_scored a CROSS JOIN threshold t"""
 
 CLUSTER_INSPECTION_SQL = f"""WITH {_CURRENT}
 SELECT 0 AS cluster, label, count(*) AS n FROM current_rows WHERE valid AND {_NORMAL} GROUP BY label"""
+
+ATTACH_LABELS_SQL = _scored(_EDGE) + f"""
+SELECT conn_id, label, [{", ".join(f"z{j}" for j in range(_WIDTH))}] AS z FROM standardized"""
+
+ATTACH_MODEL_SQL = _scored(_EDGE) + """
+SELECT conn_id, model_id, threshold, score, flagged AS is_outlier FROM scored"""
+
+SCORE_BY_PROTOCOL_SQL = _scored(_EDGE) + """
+SELECT protocol_type, service, count(*) AS n_scored, count(*) FILTER (WHERE flagged) AS n_flagged,
+       count(*) FILTER (WHERE flagged) / count(*) AS flagged_share
+FROM scored GROUP BY protocol_type, service"""

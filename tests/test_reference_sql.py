@@ -35,6 +35,9 @@ CASES = [
     ("threshold_sweep", archive_sql.THRESHOLD_SWEEP_SQL, ["top_n"]),
     ("cluster_label_counts", archive_sql.CLUSTER_LABEL_COUNTS_SQL, ["cluster", "label"]),
     ("cluster_report", archive_sql.CLUSTER_REPORT_SQL, ["line_no"]),
+    ("attach_labels", archive_sql.ATTACH_LABELS_SQL, ["conn_id"]),
+    ("attach_model", archive_sql.ATTACH_MODEL_SQL, ["conn_id"]),
+    ("score_by_protocol", archive_sql.SCORE_BY_PROTOCOL_SQL, ["protocol_type", "service"]),
     ("feature_width", observations_sql.FEATURE_WIDTH_SQL, None),
     ("quarantine_bad_vectors", observations_sql.QUARANTINE_BAD_VECTORS_SQL, ["obs_id"]),
     ("standardize_fit", observations_sql.STANDARDIZE_FIT_SQL, ["obs_id"]),
