@@ -1,9 +1,11 @@
 """Per-feature statistics in one aggregation pass.
 
 Every statistic is a built-in aggregate with partial aggregation, so each task
-reduces its rows to a few numbers per feature before the single merge. Results
-come back in long form, one row per feature, by building an array of per-feature
-structs inside the aggregate and exploding it with ``inline``.
+reduces its rows to a few numbers per feature before the shuffle. Reports take
+the long form: each row is unpivoted to one ``(feature_pos, name, x)`` row per
+feature and grouped by ``feature_pos``. That keeps the generated code the size
+of one feature's aggregates whatever the width, and the grouping has only as
+many keys as there are features.
 """
 
 from __future__ import annotations
@@ -59,6 +61,23 @@ _TOTALS = {
 }
 
 
+def unpivot(df: DataFrame, xs: Sequence[Column], names: Sequence[str]) -> DataFrame:
+    """One row per input row and feature: ``feature_pos``, ``name``, ``x``."""
+    cells = [
+        F.struct(F.lit(j).cast("int").alias("feature_pos"), F.lit(name).alias("name"), x.cast("double").alias("x"))
+        for j, (x, name) in enumerate(zip(xs, names))
+    ]
+    return df.select(F.inline(F.array(*cells)))
+
+
+_TOTALS = {
+    "sum": lambda x: F.sum(x),
+    "sum_squares": lambda x: F.sum(x * x),
+    "mean": lambda x: F.avg(x),
+    "stddev": lambda x: F.stddev_pop(x),
+}
+
+
 def feature_totals(df: DataFrame, xs: Sequence[Column], names: Sequence[str], statistic: str) -> DataFrame:
     """One row per feature: ``feature_pos``, ``name`` and ``value`` of one statistic.
 
@@ -66,15 +85,11 @@ def feature_totals(df: DataFrame, xs: Sequence[Column], names: Sequence[str], st
     ``mean`` or ``stddev`` (population deviation).
     """
     make = _TOTALS[statistic]
-    per_feature = [
-        F.struct(
-            F.lit(j).cast("int").alias("feature_pos"),
-            F.lit(name).alias("name"),
-            make(x).cast("double").alias("value"),
-        )
-        for j, (x, name) in enumerate(zip(xs, names))
-    ]
-    return df.agg(F.array(*per_feature).alias("features")).select(F.inline("features"))
+    return (
+        unpivot(df, xs, names)
+        .groupBy("feature_pos", "name")
+        .agg(make(F.col("x")).cast("double").alias("value"))
+    )
 
 
 def feature_profile(df: DataFrame, xs: Sequence[Column], names: Sequence[str]) -> DataFrame:
@@ -83,25 +98,23 @@ def feature_profile(df: DataFrame, xs: Sequence[Column], names: Sequence[str]) -
     Counts cover all rows; ``min``/``max``/``mean``/``stddev`` use finite values
     only and are null when a feature has none.
     """
-    per_feature = []
-    for j, (x, name) in enumerate(zip(xs, names)):
-        finite_x = F.when(is_finite(x), x)
-        per_feature.append(
-            F.struct(
-                F.lit(j).cast("int").alias("feature_pos"),
-                F.lit(name).alias("name"),
-                F.count_if(x.isNull()).cast("bigint").alias("n_null"),
-                F.count_if(F.isnan(x)).cast("bigint").alias("n_nan"),
-                F.count_if(F.abs(x) == F.lit(INF)).cast("bigint").alias("n_inf"),
-                F.count_if(x == F.lit(0.0)).cast("bigint").alias("n_zero"),
-                F.count(finite_x).cast("bigint").alias("n_finite"),
-                F.min(finite_x).alias("min_value"),
-                F.max(finite_x).alias("max_value"),
-                F.avg(finite_x).alias("mean_value"),
-                F.stddev_pop(finite_x).alias("stddev_value"),
-            )
+    x = F.col("x")
+    finite_x = F.when(is_finite(x), x)
+    return (
+        unpivot(df, xs, names)
+        .groupBy("feature_pos", "name")
+        .agg(
+            F.count_if(x.isNull()).cast("bigint").alias("n_null"),
+            F.count_if(F.isnan(x)).cast("bigint").alias("n_nan"),
+            F.count_if(F.abs(x) == F.lit(INF)).cast("bigint").alias("n_inf"),
+            F.count_if(x == F.lit(0.0)).cast("bigint").alias("n_zero"),
+            F.count(finite_x).cast("bigint").alias("n_finite"),
+            F.min(finite_x).alias("min_value"),
+            F.max(finite_x).alias("max_value"),
+            F.avg(finite_x).alias("mean_value"),
+            F.stddev_pop(finite_x).alias("stddev_value"),
         )
-    return df.agg(F.array(*per_feature).alias("features")).select(F.inline("features"))
+    )
 
 
 def feature_quantiles(
@@ -113,19 +126,16 @@ def feature_quantiles(
 ) -> DataFrame:
     """Approximate quantiles of every feature in one bounded-memory pass.
 
-    ``percentile_approx`` keeps a Greenwald-Khanna summary per task, so memory does
-    not grow with the data; its rank error is at most ``n / accuracy``. The
-    columns are named ``q`` followed by the percentage, e.g. ``q50``.
+    ``percentile_approx`` keeps a Greenwald-Khanna summary per feature and task,
+    so memory does not grow with the data; its rank error is at most
+    ``n / accuracy``. The columns are named ``q`` followed by the percentage,
+    e.g. ``q50``.
     """
     labels = [f"q{round(p * 100):d}" for p in probabilities]
-    per_feature = []
-    for j, (x, name) in enumerate(zip(xs, names)):
-        qs = F.percentile_approx(x, list(probabilities), accuracy)
-        per_feature.append(
-            F.struct(
-                F.lit(j).cast("int").alias("feature_pos"),
-                F.lit(name).alias("name"),
-                *[qs[i].alias(label) for i, label in enumerate(labels)],
-            )
-        )
-    return df.agg(F.array(*per_feature).alias("features")).select(F.inline("features"))
+    qs = F.percentile_approx(F.col("x"), list(probabilities), accuracy)
+    return (
+        unpivot(df, xs, names)
+        .groupBy("feature_pos", "name")
+        .agg(qs.alias("qs"))
+        .select("feature_pos", "name", *[F.col("qs")[i].alias(label) for i, label in enumerate(labels)])
+    )

@@ -116,3 +116,33 @@ def test_top_n_uses_bounded_top_k(spark):
     df = spark.range(100).select(F.col("id").cast("double").alias("v"))
     plan = df.orderBy(F.desc("v")).limit(5).agg(F.min("v"))._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_approx_quantiles_meet_the_rank_bound(spark):
+    import math
+
+    folder = scale_folder("sf0.01")
+    baseline = [r["features"] for r in jobs.select_baseline(spark, folder).collect()]
+    n = len(baseline)
+    e = 0.001 * n
+    for row in jobs.approx_feature_quantiles(spark, folder).collect():
+        values = sorted(v[row["feature_pos"]] for v in baseline)
+        for p, q in ((0.5, row["q50"]), (0.9, row["q90"]), (0.99, row["q99"])):
+            r = math.ceil(p * n)
+            below = sum(1 for v in values if v < q)
+            at_or_below = sum(1 for v in values if v <= q)
+            assert q in values
+            assert below <= r - 1 + e and at_or_below >= r - e
+
+
+def test_approx_threshold_meets_the_rank_bound(spark):
+    folder = scale_folder("sf0.01")
+    model = load_model(spark.read.parquet(f"{folder}/models.parquet"), "edge_baseline")
+    con = spark.read.parquet(f"{folder}/connections.parquet")
+    scores = [r["score"] for r in archive._baseline_scores(con, model, FEATURE_NAMES).collect()]
+    got = jobs.approx_top_n_threshold(spark, folder).first()
+    n, top_n = len(scores), got["top_n"]
+    e = max(1, 0.001 * n)
+    assert got["n_baseline"] == n and got["threshold"] in scores
+    assert sum(1 for s in scores if s > got["threshold"]) <= top_n + e
+    assert sum(1 for s in scores if s >= got["threshold"]) >= min(top_n, n) - e
