@@ -82,7 +82,7 @@ def import_text_models(model_lines: DataFrame, width: int = WIDTH) -> DataFrame:
 def export_text_models(models: DataFrame) -> DataFrame:
     """Each stored model's first centroid and threshold as one legacy line ``[c0,...],t``.
 
-    Numbers are written with Java's shortest round-trip decimal form, so reading
+    Numbers are written in Java's round-trip decimal form, so reading
     the line back gives the same doubles bit for bit.
     """
     coords = F.array_join(F.transform(F.col("centroids")[0], lambda v: v.cast("string")), ",")

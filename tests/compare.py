@@ -81,7 +81,7 @@ def assert_same(spark_df, folder: str, sql: str, key: list[str] | None = None, r
     got = [tuple(r) for r in spark_df.collect()]
     exp_cols, exp = duckdb_rows(folder, sql)
     assert got_cols == exp_cols, f"columns differ: {got_cols} vs {exp_cols}"
-    assert len(got) == len(exp), f"row counts differ: spark {len(got)} vs reference {len(exp)}"
+    assert len(got) == len(exp), f"row counts differ: spark {len(got)} vs SQL {len(exp)}"
     key_idx = [got_cols.index(k) for k in key] if key else None
     got.sort(key=lambda r: _sort_key(r, key_idx))
     exp.sort(key=lambda r: _sort_key(r, key_idx))
