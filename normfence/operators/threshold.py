@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 SKETCH_K = 4096
 # Extra rows kept below the N-th largest score by the exact method, as a share of all rows.
 BOUND_MARGIN = 0.002
+# Candidate rows per task in the top-N step; bounds how many partial top-N lists are merged.
+CANDIDATES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,18 @@ def _lower_bound(spark, n: int, sketch: bytes, top_n: int) -> float:
     return _quantile(spark, sketch, max(0.0, (n - top_n - margin) / n))
 
 
+def _candidates(values: DataFrame, bound: float, n: int, top_n: int) -> DataFrame:
+    """Rows at or above ``bound``, spread over as many tasks as their expected count needs.
+
+    Each task of the top-N step sends at most N rows to the final merge, so the
+    merge handles (tasks x N) rows; sizing the tasks by the candidates, not by
+    the whole input, keeps that small however many partitions the input had.
+    """
+    expected = top_n + math.ceil(n * BOUND_MARGIN) + 1
+    tasks = max(1, math.ceil(expected / CANDIDATES_PER_TASK))
+    return values.where(F.col("v") >= F.lit(bound)).repartition(tasks)
+
+
 def _values(scores: DataFrame, column: str) -> DataFrame:
     return scores.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
 
@@ -85,7 +99,7 @@ def nth_largest(scores: DataFrame, column: str, top_n: int) -> RankResult:
     if n_rows <= top_n:
         return RankResult(n_rows, top_n, lo)
     bound = _lower_bound(scores.sparkSession, n_rows, sketch, top_n)
-    top = _top_n_min(values.where(F.col("v") >= F.lit(bound)), top_n)
+    top = _top_n_min(_candidates(values, bound, n_rows, top_n), top_n)
     if top[0] < top_n:
         top = _top_n_min(values, top_n)
     return RankResult(n_rows, top_n, top[1])
@@ -127,7 +141,8 @@ def sweep_thresholds(scores: DataFrame, column: str, ranks: list[int]) -> list[R
         return [RankResult(0, r, None) for r in ranks]
     candidates = values
     if n_rows > biggest:
-        candidates = values.where(F.col("v") >= F.lit(_lower_bound(scores.sparkSession, n_rows, sketch, biggest)))
+        bound = _lower_bound(scores.sparkSession, n_rows, sketch, biggest)
+        candidates = _candidates(values, bound, n_rows, biggest)
     need = min(biggest, n_rows)
     top = [r["v"] for r in candidates.orderBy(F.desc("v")).limit(biggest).collect()]
     if len(top) < need:
