@@ -22,14 +22,6 @@ def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(INF))
 
 
-def all_of(conditions: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conditions)
-
-
-def any_of(conditions: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conditions)
-
-
 def column_features(names: Sequence[str]) -> list[Column]:
     """Per-position expressions for features stored as separate columns."""
     return [F.col(n).cast("double") for n in names]
@@ -87,14 +79,6 @@ def standardized(xs: Sequence[Column], means: Sequence[float], stddevs: Sequence
     ]
 
 
-def standardized_by_columns(xs: Sequence[Column], means: Sequence[Column], stddevs: Sequence[Column]) -> list[Column]:
-    """The same standardization with statistics held in columns (for example a joined model row)."""
-    return [
-        (x - m) / F.coalesce(F.nullif(s, F.lit(0.0)), F.lit(1.0))
-        for x, m, s in zip(xs, means, stddevs)
-    ]
-
-
 def squared_distance(zs: Sequence[Column], centroid: Sequence[float]) -> Column:
     """Squared Euclidean distance from the vector ``zs`` to a fixed centroid."""
     terms = []

@@ -37,19 +37,6 @@ def is_normal(label: Column, normal_label: str = NORMAL_LABEL) -> Column:
     return F.coalesce(label == F.lit(normal_label), F.lit(False))
 
 
-def current_features(
-    connections: DataFrame,
-    names: Sequence[str] = FEATURE_NAMES,
-    extra: Sequence[str] = ("label",),
-) -> DataFrame:
-    """Current rows with ``valid`` and the feature columns kept separately."""
-    xs = column_features(names)
-    payload = {"valid": columns_valid(xs)}
-    payload.update({n: F.col(n) for n in names})
-    payload.update({c: F.col(c) for c in extra})
-    return current_connections(connections, payload)
-
-
 def baseline_rows(
     connections: DataFrame,
     names: Sequence[str] = FEATURE_NAMES,

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from normfence.operators.current import DELIVERY_ORDER, TIE, pick_rows
+from normfence.operators.current import DELIVERY_ORDER, pick_rows
 from normfence.session import tune_codegen
 
 IS_NEW = "_is_new"

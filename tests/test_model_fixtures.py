@@ -170,3 +170,14 @@ def test_approx_nth_largest_rank_bound(spark):
     at_least = sum(1 for v in values if v >= result.threshold)
     assert result.threshold in values
     assert greater <= top_n + e and at_least >= min(top_n, n) - e
+
+
+def test_legacy_model_needs_scaling_from_the_caller(spark):
+    from normfence.plans.model import MissingScalingError
+
+    legacy = OutlierModel(("x0", "x1"), None, None, None, ((0.0, 0.0),), 2000, 2.25)
+    rows = spark.createDataFrame([(9.0, 5.0)], "x0 DOUBLE, x1 DOUBLE")
+    with pytest.raises(MissingScalingError):
+        legacy.transform(rows, ["x0", "x1"])
+    scored = legacy.with_scaling((5.0, 5.0), (2.0, 0.0)).transform(rows, ["x0", "x1"]).first()
+    assert scored["score"] == 4.0 and scored["is_outlier"] is True
