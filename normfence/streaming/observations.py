@@ -17,7 +17,7 @@ micro-batch the job writes, keyed by micro-batch id:
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -48,6 +48,11 @@ HOURLY = "window_start TIMESTAMP, n_scored BIGINT, n_flagged BIGINT"
 _PAYLOAD = ["batch_seq", "captured_at", "label", "valid", "reason", "width", "score", "flagged"]
 
 
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour holding ``ts``, independent of the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
 def scored_deliveries(stream: DataFrame, model: OutlierModel) -> DataFrame:
     """Every delivered row with validity, reason, score and flag (no action; works on streams)."""
     keep = ["obs_id", *DELIVERY_ORDER, TIE, "captured_at", "label", "reason", "width"]
@@ -99,7 +104,7 @@ def start_scoring(
                 ),
                 f"{out}/batch_counts", batch_id,
             )
-            partial = first.where(F.col("valid")).groupBy(F.date_trunc("hour", "captured_at").alias("window_start")).agg(
+            partial = first.where(F.col("valid")).groupBy(utc_hour(F.col("captured_at")).alias("window_start")).agg(
                 F.count(F.lit(1)).cast("bigint").alias("n_scored"),
                 F.count_if(F.col("flagged")).cast("bigint").alias("n_flagged"),
             )

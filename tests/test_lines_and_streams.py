@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from normfence.layout import FEATURE_NAMES
 from normfence.plans.lines import ingest_records, quarantine_bad_lines, split_label
 from normfence.plans.model import OutlierModel
@@ -136,3 +138,16 @@ def test_line_stream_ingest_equals_batch_ingest(spark, scratch):
     assert streamed == batch and len(batch) == 2
     assert [r["line_id"] for r in line_stream.quarantined(spark, out).collect()] == [2]
 
+
+
+def test_capture_hours_are_utc_in_any_session_time_zone(spark):
+    from normfence.streaming.observations import utc_hour
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.range(1).select(F.timestamp_seconds(F.lit(1_700_000_000 + 1234)).alias("ts"))
+        got = df.select(F.unix_seconds(utc_hour(F.col("ts")))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == (1_700_001_234 // 3600) * 3600
