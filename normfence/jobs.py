@@ -274,7 +274,8 @@ def split_label(spark: SparkSession, folder: str) -> DataFrame:
 def train_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train from raw delivered lines and store the model; returns the stored model row."""
     names = layout_feature_names(spark, folder)
-    return lines.train_and_store(_lines(spark, folder), names, run_folder(spark, "train"))
+    out = run_folder(spark, "train")
+    return lines.train_and_store(_lines(spark, folder), names, f"{out}/model", f"{out}/quarantine")
 
 
 # ----- model registry ----------------------------------------------------------

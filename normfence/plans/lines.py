@@ -8,9 +8,10 @@ delivery, so the shuffle carries typed values, not raw text.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normfence.layout import DEFAULT_TOP_N, FEATURE_NAMES, NORMAL_LABEL
@@ -93,18 +94,28 @@ def train_from_lines(
 def train_and_store(
     lines: DataFrame,
     feature_names: Sequence[str],
-    out_folder: str,
+    model_dir: str,
+    quarantine_path: str,
     top_n: int = DEFAULT_TOP_N,
     normal_label: str = NORMAL_LABEL,
 ) -> DataFrame:
     """Training job: fit on delivered lines, quarantine bad lines, store the model as one typed row.
 
-    The model is written to a new folder only after fitting succeeded, so an
-    earlier model is never replaced by a failed run. Returns the stored row read
-    back from ``<out_folder>/model``.
+    Each run writes a new version folder ``<model_dir>/version=<n>`` only after
+    fitting succeeded; the highest version is the current model, so a failed run
+    leaves the current model in place and a finished one replaces it. Returns the
+    stored row read back.
     """
-    model = train_from_lines(lines, feature_names, f"{out_folder}/quarantine", top_n, normal_label)
+    model = train_from_lines(lines, feature_names, quarantine_path, top_n, normal_label)
     spark = lines.sparkSession
-    model_path = f"{out_folder}/model"
-    model.fit_frame(spark).coalesce(1).write.mode("errorifexists").parquet(model_path)
-    return spark.read.parquet(model_path)
+    version = time.time_ns() // 1000
+    path = f"{model_dir.rstrip('/')}/version={version}"
+    model.fit_frame(spark).coalesce(1).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def current_trained_model(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The model row of the highest version stored under ``model_dir``."""
+    versions = spark.read.parquet(model_dir)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(latest)).drop("version")

@@ -151,3 +151,22 @@ def test_capture_hours_are_utc_in_any_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == (1_700_001_234 // 3600) * 3600
+
+
+def test_training_stores_versions_and_keeps_the_current_model_on_failure(spark, scratch):
+    from normfence.plans.lines import current_trained_model, train_and_store
+    from normfence.plans.model import EmptyBaselineError
+
+    model_dir = os.path.join(scratch, "model")
+    lines = _lines(spark, [(1, 0, RECORD), (2, 0, RECORD.replace(",215,", ",300,"))])
+    first = train_and_store(lines, FEATURE_NAMES, model_dir, os.path.join(scratch, "q1"), top_n=1).first()
+    assert first["n_rows"] == 2
+    attacks = _lines(spark, [(3, 0, RECORD.replace("normal.", "attack."))])
+    try:
+        train_and_store(attacks, FEATURE_NAMES, model_dir, os.path.join(scratch, "q2"), top_n=1)
+        raise AssertionError("an empty baseline must fail")
+    except EmptyBaselineError:
+        pass
+    assert current_trained_model(spark, model_dir).first()["n_rows"] == 2
+    train_and_store(lines.where("line_id = 1"), FEATURE_NAMES, model_dir, os.path.join(scratch, "q3"), top_n=1)
+    assert current_trained_model(spark, model_dir).first()["n_rows"] == 1
