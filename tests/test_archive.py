@@ -146,3 +146,12 @@ def test_approx_threshold_meets_the_rank_bound(spark):
     assert got["n_baseline"] == n and got["threshold"] in scores
     assert sum(1 for s in scores if s > got["threshold"]) <= top_n + e
     assert sum(1 for s in scores if s >= got["threshold"]) >= min(top_n, n) - e
+
+
+def test_mean_baseline_score_counts_the_non_constant_features(spark):
+    con = spark.read.parquet(f"{scale_folder('sf0.01')}/connections.parquet")
+    model = archive.fit_baseline_model(con)
+    base = archive.baseline_rows(con)
+    scored = model.transform(base, list(FEATURE_NAMES))
+    mean_score = scored.agg(F.avg("score")).first()[0]
+    assert mean_score == pytest.approx(sum(1 for s in model.stddevs if s != 0), rel=1e-9)
