@@ -155,3 +155,15 @@ def test_mean_baseline_score_counts_the_non_constant_features(spark):
     scored = model.transform(base, list(FEATURE_NAMES))
     mean_score = scored.agg(F.avg("score")).first()[0]
     assert mean_score == pytest.approx(sum(1 for s in model.stddevs if s != 0), rel=1e-9)
+
+
+def test_row_numbers_are_consecutive_across_partitions(spark):
+    from normfence.operators.ordering import number_rows
+
+    rows = [(i % 7, f"k{i:03d}") for i in range(200)]
+    df = spark.createDataFrame(rows, "a INT, b STRING").repartition(5)
+    numbered = number_rows(df, [F.asc("a"), F.asc("b")], "n").collect()
+    expected = sorted(rows)
+    got = sorted((r["n"], r["a"], r["b"]) for r in numbered)
+    assert [g[0] for g in got] == list(range(1, 201))
+    assert [(g[1], g[2]) for g in got] == expected
