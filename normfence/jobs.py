@@ -172,6 +172,11 @@ def score_by_protocol(spark: SparkSession, folder: str) -> DataFrame:
     return archive.score_by_protocol(_connections(spark, folder), _model(spark, folder))
 
 
+def sensor_baseline_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and capture day: normal-labelled rows, their mean and largest score, and false alarms."""
+    return archive.sensor_baseline_drift(_connections(spark, folder), _model(spark, folder))
+
+
 def detection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Hits, false alarms, misses, precision and recall of the stored model against labels."""
     return archive.detection_summary(_connections(spark, folder), _model(spark, folder))

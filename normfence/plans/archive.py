@@ -259,6 +259,26 @@ def score_by_protocol(connections: DataFrame, model: OutlierModel, names: Sequen
     )
 
 
+def sensor_baseline_drift(connections: DataFrame, model: OutlierModel, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """Per sensor and UTC capture day, how normal-labelled traffic scores under the model.
+
+    For the valid current rows labelled exactly normal: how many there are, their
+    mean and largest score, and how many the model flags (false alarms). A sensor
+    whose normal traffic drifts from the baseline shows a rising mean score and
+    false-alarm count. Grouping uses partial aggregation, so a sensor carrying a
+    large share of rows is reduced per task before the shuffle.
+    """
+    scored = scored_current(connections, model, names, extra=("label", "sensor_id", "captured_at"))
+    normal = scored.where(F.col("valid") & is_normal(F.col("label"), model.normal_label))
+    day = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("captured_at")) / F.lit(86400)) * F.lit(86400))
+    return normal.groupBy("sensor_id", day.alias("day_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_normal"),
+        F.avg("score").alias("mean_score"),
+        F.max("score").alias("max_score"),
+        F.count_if(model.flag(F.col("score"))).cast("bigint").alias("n_false_alarms"),
+    )
+
+
 def flagged_rows(connections: DataFrame, model: OutlierModel, names: Sequence[str] = FEATURE_NAMES,
                  only_not_normal: bool = False) -> DataFrame:
     """Valid current rows scored strictly above the threshold: ``conn_id``, ``label``, ``score``."""

@@ -44,14 +44,14 @@ def _scored(name: str) -> str:
     """CTEs ``model``, ``current_rows`` and ``scored`` (valid current rows with cluster and score)."""
     return f"""WITH {_model(name)},{_CURRENT},
 standardized AS (
-    SELECT r.conn_id, r.sensor_id, r.label, r.protocol_type, r.service, {_Z_COLUMNS}, m.centroids, m.threshold, m.model_id
+    SELECT r.conn_id, r.sensor_id, r.label, r.protocol_type, r.service, r.captured_at, {_Z_COLUMNS}, m.centroids, m.threshold, m.model_id
     FROM current_rows r CROSS JOIN model m WHERE r.valid
 ),
 distances AS (
     SELECT *, list_transform(centroids, lambda c: {_DIST}) AS d FROM standardized
 ),
 scored AS (
-    SELECT conn_id, sensor_id, label, protocol_type, service, list_min(d) AS score,
+    SELECT conn_id, sensor_id, label, protocol_type, service, captured_at, list_min(d) AS score,
            CAST(list_position(d, list_min(d)) - 1 AS INTEGER) AS cluster,
            list_min(d) > threshold AS flagged, threshold, model_id
     FROM distances
@@ -228,3 +228,10 @@ SCORE_BY_PROTOCOL_SQL = _scored(_EDGE) + """
 SELECT protocol_type, service, count(*) AS n_scored, count(*) FILTER (WHERE flagged) AS n_flagged,
        count(*) FILTER (WHERE flagged) / count(*) AS flagged_share
 FROM scored GROUP BY protocol_type, service"""
+
+SENSOR_BASELINE_DRIFT_SQL = _scored(_EDGE) + f"""
+SELECT sensor_id, to_timestamp(floor(epoch(captured_at) / 86400) * 86400) AS day_start,
+       count(*) AS n_normal, avg(score) AS mean_score, max(score) AS max_score,
+       count(*) FILTER (WHERE flagged) AS n_false_alarms
+FROM scored WHERE {_NORMAL}
+GROUP BY ALL"""

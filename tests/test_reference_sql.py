@@ -38,6 +38,7 @@ CASES = [
     ("attach_labels", archive_sql.ATTACH_LABELS_SQL, ["conn_id"]),
     ("attach_model", archive_sql.ATTACH_MODEL_SQL, ["conn_id"]),
     ("score_by_protocol", archive_sql.SCORE_BY_PROTOCOL_SQL, ["protocol_type", "service"]),
+    ("sensor_baseline_drift", archive_sql.SENSOR_BASELINE_DRIFT_SQL, ["sensor_id", "day_start"]),
     ("feature_width", observations_sql.FEATURE_WIDTH_SQL, None),
     ("quarantine_bad_vectors", observations_sql.QUARANTINE_BAD_VECTORS_SQL, ["obs_id"]),
     ("standardize_fit", observations_sql.STANDARDIZE_FIT_SQL, ["obs_id"]),
