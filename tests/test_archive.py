@@ -167,3 +167,23 @@ def test_row_numbers_are_consecutive_across_partitions(spark):
     got = sorted((r["n"], r["a"], r["b"]) for r in numbered)
     assert [g[0] for g in got] == list(range(1, 201))
     assert [(g[1], g[2]) for g in got] == expected
+
+
+def test_fitted_centroids_obey_the_k_means_laws(spark):
+    import numpy as np
+
+    folder = scale_folder("sf0.01")
+    rows = jobs.fit_centroids(spark, folder).orderBy("cluster").collect()
+    base = np.array([r["features"] for r in jobs.select_baseline(spark, folder).collect()])
+    means, sds = base.mean(axis=0), base.std(axis=0)
+    z = (base - means) / np.where(sds == 0, 1.0, sds)
+    centroids = np.array([r["centroid"] for r in rows])
+    d = ((z[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2)
+    nearest = d.argmin(axis=1)
+    assert [r["cluster"] for r in rows] == list(range(jobs.SEGMENT_K))
+    assert sum(r["n"] for r in rows) == len(base)
+    for r in rows:
+        members = z[nearest == r["cluster"]]
+        assert r["n"] == len(members) > 0
+        assert np.allclose(members.mean(axis=0), r["centroid"], atol=1e-6)
+        assert r["cost"] == pytest.approx(d[nearest == r["cluster"], r["cluster"]].sum(), rel=1e-6)
