@@ -187,3 +187,13 @@ def test_fitted_centroids_obey_the_k_means_laws(spark):
         assert r["n"] == len(members) > 0
         assert np.allclose(members.mean(axis=0), r["centroid"], atol=1e-6)
         assert r["cost"] == pytest.approx(d[nearest == r["cluster"], r["cluster"]].sum(), rel=1e-6)
+
+
+def test_command_line_runner_writes_the_job_result(spark, scratch):
+    from normfence.cli import available_jobs, main
+
+    assert "fit_and_detect" in available_jobs()
+    out = f"{scratch}/counts"
+    assert main(["outlier_counts", scale_folder("sf0.001"), out]) == 0
+    written = spark.read.parquet(out).first()
+    assert written.asDict() == jobs.outlier_counts(spark, scale_folder("sf0.001")).first().asDict()
