@@ -227,6 +227,11 @@ def quarantine_bad_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return observations.quarantine_bad_vectors(_observations(spark, folder))
 
 
+def late_arrival_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per capture hour: scored and flagged observations, and how many arrived more than an hour late."""
+    return observations.late_arrival_impact(_observations(spark, folder), _model(spark, folder))
+
+
 def standardize_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Observations z-scored with their own per-position statistics."""
     return observations.standardize_fit(_observations(spark, folder))

@@ -115,3 +115,22 @@ def score_observations(observations: DataFrame, model: OutlierModel, fixed_clust
     payload = ["valid", "cluster", "score", *[c for c in extra if c not in ("obs_id",)]]
     first = pick_rows(scored, "obs_id", list(DELIVERY_ORDER), payload, latest=False)
     return first.where(F.col("valid")).select("obs_id", "cluster", "score", *[c for c in extra if c != "obs_id"])
+
+
+def late_arrival_impact(observations: DataFrame, model: OutlierModel, late_after_seconds: int = 3600) -> DataFrame:
+    """Per UTC capture hour: scored and flagged observations, and how many of each arrived late.
+
+    An observation is late when it arrived more than ``late_after_seconds`` after
+    it was captured. The late counts show how long results per capture hour keep
+    changing after the hour has passed.
+    """
+    scored = score_observations(observations, model, extra=("captured_at", "arrived_at"))
+    late = (F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.col("captured_at"))) > F.lit(late_after_seconds * 1_000_000)
+    flagged = model.flag(F.col("score"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("captured_at")) / F.lit(3600)) * F.lit(3600))
+    return scored.groupBy(hour.alias("window_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_scored"),
+        F.count_if(flagged).cast("bigint").alias("n_flagged"),
+        F.count_if(late).cast("bigint").alias("n_late"),
+        F.count_if(late & flagged).cast("bigint").alias("n_late_flagged"),
+    )

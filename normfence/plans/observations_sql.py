@@ -38,10 +38,10 @@ _DIST = " + ".join(f"(z{j} - c[{j + 1}]) * (z{j} - c[{j + 1}])" for j in range(W
 
 def _scored(name: str) -> str:
     return f"""WITH {_model(name)},{_FIRST},
-z AS (SELECT o.obs_id, o.batch_seq, o.label, {_Z}, m.centroids, m.threshold
+z AS (SELECT o.obs_id, o.batch_seq, o.label, o.captured_at, o.arrived_at, {_Z}, m.centroids, m.threshold
       FROM first_rows o CROSS JOIN model m WHERE o.valid),
 d AS (SELECT *, list_transform(centroids, lambda c: {_DIST}) AS d FROM z),
-scored AS (SELECT obs_id, batch_seq, label, list_min(d) AS score,
+scored AS (SELECT obs_id, batch_seq, label, captured_at, arrived_at, list_min(d) AS score,
                   CAST(list_position(d, list_min(d)) - 1 AS INTEGER) AS cluster,
                   d[1] AS score_first, list_min(d) > threshold AS flagged
            FROM d)"""
@@ -98,3 +98,11 @@ SELECT date_trunc('hour', f.captured_at) AS window_start,
        count(*) AS n_scored, count(*) FILTER (WHERE s.flagged) AS n_flagged
 FROM scored s JOIN first_rows f USING (obs_id)
 GROUP BY 1"""
+
+LATE_ARRIVAL_IMPACT_SQL = _scored("edge_baseline") + """
+SELECT to_timestamp(floor(epoch(captured_at) / 3600) * 3600) AS window_start,
+       count(*) AS n_scored,
+       count(*) FILTER (WHERE flagged) AS n_flagged,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(captured_at) > 3600000000) AS n_late,
+       count(*) FILTER (WHERE flagged AND epoch_us(arrived_at) - epoch_us(captured_at) > 3600000000) AS n_late_flagged
+FROM scored GROUP BY 1"""

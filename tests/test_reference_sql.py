@@ -46,6 +46,7 @@ CASES = [
     ("assign_clusters", observations_sql.ASSIGN_CLUSTERS_SQL, ["obs_id"]),
     ("score_nearest", observations_sql.SCORE_NEAREST_SQL, ["obs_id"]),
     ("score_fixed", observations_sql.SCORE_FIXED_SQL, ["obs_id"]),
+    ("late_arrival_impact", observations_sql.LATE_ARRIVAL_IMPACT_SQL, ["window_start"]),
     ("ingest_records", lines_sql.INGEST_RECORDS_SQL, ["line_id"]),
     ("quarantine_bad_lines", lines_sql.QUARANTINE_BAD_LINES_SQL, ["line_id"]),
     ("split_label", lines_sql.SPLIT_LABEL_SQL, ["line_id"]),
