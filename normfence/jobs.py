@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from normfence.layout import DEFAULT_RESTARTS, DEFAULT_TOP_N
+from normfence.operators.current import current_connections as merge_current
 from normfence.plans import archive, lines, observations, registry
 from normfence.plans.model import load_model
 from normfence.session import run_folder
@@ -36,10 +37,8 @@ def _model(spark: SparkSession, folder: str, name: str = BASELINE_MODEL):
 # ----- archive: merge, projections, counts ---------------------------------
 def current_connections(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per connection: re-sent copies and superseded revisions merged away."""
-    from normfence.operators.current import current_connections as merge
-
     con = _connections(spark, folder)
-    return merge(con).select(*con.columns)
+    return merge_current(con).select(*con.columns)
 
 
 def drop_categoricals(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from normfence.layout import CATEGORICAL_NAMES, DEFAULT_TOP_N, FEATURE_NAMES, NO
 from normfence.operators import clustering, profile, threshold
 from normfence.operators.ordering import number_rows
 from normfence.operators.current import ARCHIVE_CONTENT, TIE, current_connections, pick_rows, row_hash
-from normfence.plans.model import OutlierModel, fit
+from normfence.plans.model import EmptyBaselineError, OutlierModel, fit
 from normfence.session import materialize, small_frame
 
 _THRESHOLD_COLUMNS = [("n_baseline", "bigint"), ("top_n", "int"), ("threshold", "double")]
@@ -166,8 +166,6 @@ def fit_kmeans(connections: DataFrame, k: int, restarts: int, names: Sequence[st
     base = materialize(baseline_rows(connections, names, normal_label).select(*names))
     stats = profile.moments(base, [F.col(n) for n in names])
     if stats.n_rows == 0:
-        from normfence.plans.model import EmptyBaselineError
-
         raise EmptyBaselineError("the baseline is empty: no rows to fit on")
     model = OutlierModel(tuple(names), stats.n_rows, stats.means, stats.stddevs, ((0.0,) * len(names),), 1, 0.0)
     zcols = [f"z{j}" for j in range(len(names))]
@@ -436,8 +434,6 @@ def inspect_clusters(connections: DataFrame, out_folder: str, names: Sequence[st
     base = materialize(baseline_rows(connections, names, normal_label, extra=("label",)))
     stats = profile.moments(base, [F.col(n) for n in names])
     if stats.n_rows == 0:
-        from normfence.plans.model import EmptyBaselineError
-
         raise EmptyBaselineError("the baseline is empty: no rows to fit on")
     zcols = [f"z{j}" for j in range(len(names))]
     zs = standardized_columns(names, stats.means, stats.stddevs)
