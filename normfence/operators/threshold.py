@@ -29,6 +29,8 @@ SKETCH_K = 4096
 BOUND_MARGIN = 0.002
 # Candidate rows per task in the top-N step; bounds how many partial top-N lists are merged.
 CANDIDATES_PER_TASK = 1_000_000
+# Below this many rows the top-N step runs directly over all rows; the sketch bound only pays off above it.
+DIRECT_ROWS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -85,14 +87,21 @@ def _values(scores: DataFrame, column: str) -> DataFrame:
     return scores.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
 
 
-def nth_largest(scores: DataFrame, column: str, top_n: int) -> RankResult:
+def nth_largest(scores: DataFrame, column: str, top_n: int, n_rows: int | None = None,
+                direct_rows: int = DIRECT_ROWS) -> RankResult:
     """Exact N-th largest value of ``column`` (repeats count separately).
 
     Nulls are ignored. With fewer than N values the smallest value is returned;
-    with none the threshold is None.
+    with none the threshold is None. When the caller already knows the number of
+    non-null values ``n_rows`` and it is at most ``direct_rows``, the bounded
+    top-N runs directly over all rows and the sketch pass is skipped.
     """
     _check_top_n(top_n)
     values = _values(scores, column)
+    if n_rows is not None and n_rows <= direct_rows:
+        if n_rows == 0:
+            return RankResult(0, top_n, None)
+        return RankResult(n_rows, top_n, _top_n_min(values, top_n)[1])
     n_rows, lo, sketch = _summary(values)
     if n_rows == 0:
         return RankResult(0, top_n, None)

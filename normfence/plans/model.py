@@ -278,7 +278,7 @@ def fit(
         z_df = materialize(z_df, "standardized")
         centroids = clustering.fit_centroids(z_df, zcols, k=k, restarts=restarts, seed=seed)
     scores = with_nearest(z_df, zcols, centroids, keep=[])
-    rank = threshold.nth_largest(scores, "score", top_n)
+    rank = threshold.nth_largest(scores, "score", top_n, n_rows=stats.n_rows)
     return OutlierModel(
         feature_names=names,
         n_rows=stats.n_rows,

@@ -153,6 +153,8 @@ def test_nth_largest_matches_brute_force(spark):
     for n in (1, 2, 10, 500, 2999, 3000, 3001, 10000):
         expected = finite[n - 1] if n <= len(finite) else finite[-1]
         assert nth_largest(df, "s", n).threshold == expected
+        assert nth_largest(df, "s", n, n_rows=len(finite)).threshold == expected
+        assert nth_largest(df, "s", n, n_rows=len(finite), direct_rows=0).threshold == expected
     sweep = sweep_thresholds(df, "s", [1, 10, 100, 5000])
     assert [r.threshold for r in sweep] == [finite[0], finite[9], finite[99], finite[-1]]
 
