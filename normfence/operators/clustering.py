@@ -78,7 +78,7 @@ def fit_centroids(
     k: int,
     restarts: int,
     seed: int = 0,
-    max_iter: int = 30,
+    max_iter: int = 20,
 ) -> Centroids:
     """k centroids over the standardized rows in ``z_df`` (columns ``zcols``).
 
