@@ -197,3 +197,34 @@ def test_command_line_runner_writes_the_job_result(spark, scratch):
     assert main(["outlier_counts", scale_folder("sf0.001"), out]) == 0
     written = spark.read.parquet(out).first()
     assert written.asDict() == jobs.outlier_counts(spark, scale_folder("sf0.001")).first().asDict()
+
+
+def test_current_rows_match_a_brute_force_pick(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for cid in range(300):
+        versions = rng.sample(range(1, 50), rng.choice([1, 1, 1, 2, 3]))
+        for minutes in versions:
+            duration = rng.choice([0.0, 1.0, 7.5, float("nan"), None])
+            label = rng.choice(["normal.", "normal", None, "synstorm."])
+            copies = rng.choice([1, 1, 2])
+            rows.extend([(cid, minutes, duration, label)] * copies)
+    rng.shuffle(rows)
+    con = _conn(spark, rows).repartition(6)
+    latest = {}
+    for cid, minutes, duration, label in rows:
+        if cid not in latest or minutes > latest[cid][0]:
+            latest[cid] = (minutes, duration, label)
+    got = {r["conn_id"]: (r["ingested_at"], r["duration"], r["label"]) for r in current_connections(con).collect()}
+    assert set(got) == set(latest)
+    for cid, (minutes, duration, label) in latest.items():
+        g_at, g_duration, g_label = got[cid]
+        assert g_at == T0 + dt.timedelta(minutes=minutes) and g_label == label
+        assert repr(g_duration) == repr(duration)
+    counts = archive.record_count(con).first()
+    valid = [v for v in latest.values() if v[1] is not None and v[1] == v[1]]
+    assert counts["n_rows"] == len(rows) and counts["n_connections"] == len(latest)
+    assert counts["n_valid"] == len(valid)
+    assert counts["n_baseline"] == sum(1 for v in valid if v[2] == "normal.")
