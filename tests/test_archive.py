@@ -228,3 +228,15 @@ def test_current_rows_match_a_brute_force_pick(spark):
     assert counts["n_rows"] == len(rows) and counts["n_connections"] == len(latest)
     assert counts["n_valid"] == len(valid)
     assert counts["n_baseline"] == sum(1 for v in valid if v[2] == "normal.")
+
+
+def test_cluster_inspection_writes_centroids_and_report(spark, scratch):
+    con = spark.read.parquet(f"{scale_folder('sf0.01')}/connections.parquet")
+    counts = archive.inspect_clusters(con, scratch).collect()
+    assert [(r["cluster"], r["label"]) for r in counts] == [(0, "normal.")]
+    n = counts[0]["n"]
+    centroids = spark.read.parquet(f"{scratch}/centroids").orderBy("feature_pos").collect()
+    assert [r["feature_name"] for r in centroids] == list(FEATURE_NAMES)
+    assert all(abs(r["value"]) < 1e-9 for r in centroids)
+    report = spark.read.parquet(f"{scratch}/report").collect()
+    assert [(r["line_no"], r["line"]) for r in report] == [(1, "0" + "normal.".rjust(18) + str(n).rjust(8))]
