@@ -29,6 +29,7 @@ _THRESHOLD_COLUMNS = [("n_baseline", "bigint"), ("top_n", "int"), ("threshold",
 
 
 def standardized_columns(names: Sequence[str], means: Sequence[float], stddevs: Sequence[float]) -> list[Column]:
+    """z expressions for feature columns ``names`` with the given statistics."""
     return standardized([F.col(n) for n in names], means, stddevs)
 
 

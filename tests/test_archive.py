@@ -135,8 +135,9 @@ def test_approx_quantiles_meet_the_rank_bound(spark):
             assert below <= r - 1 + e and at_or_below >= r - e
 
 
-def test_approx_threshold_meets_the_rank_bound(spark):
-    folder = scale_folder("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_threshold_meets_the_rank_bound(spark, scale):
+    folder = scale_folder(scale)
     model = load_model(spark.read.parquet(f"{folder}/models.parquet"), "edge_baseline")
     con = spark.read.parquet(f"{folder}/connections.parquet")
     scores = [r["score"] for r in archive._baseline_scores(con, model, FEATURE_NAMES).collect()]
