@@ -183,3 +183,41 @@ def test_legacy_model_needs_scaling_from_the_caller(spark):
         legacy.transform(rows, ["x0", "x1"])
     scored = legacy.with_scaling((5.0, 5.0), (2.0, 0.0)).transform(rows, ["x0", "x1"]).first()
     assert scored["score"] == 4.0 and scored["is_outlier"] is True
+
+
+def test_self_standardized_vectors_have_zero_mean_and_unit_spread(spark):
+    import datetime as dt
+
+    from normfence.plans.observations import standardize_fit
+
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [(i, 0, t0, [float(i), 3.0, float(i % 3)], "x") for i in range(1, 40)]
+    rows += [(100, 0, t0, [1.0, None, 2.0], "x"), (101, 0, t0, [float("nan"), 3.0, 1.0], "x"), (1, 5, t0, [9.0, 9.0, 9.0], "x")]
+    obs = spark.createDataFrame(rows, "obs_id BIGINT, batch_seq INT, arrived_at TIMESTAMP, features ARRAY<DOUBLE>, label STRING")
+    z = [r["z"] for r in standardize_fit(obs, width=3).collect()]
+    assert len(z) == 39
+    for j in range(3):
+        column = [v[j] for v in z]
+        mean = sum(column) / len(column)
+        spread = (sum((v - mean) ** 2 for v in column) / len(column)) ** 0.5
+        assert abs(mean) < 1e-9
+        assert spread == pytest.approx(0.0 if j == 1 else 1.0, abs=1e-9)
+
+
+def test_bad_vectors_get_the_first_reason_that_applies(spark):
+    import datetime as dt
+
+    from normfence.plans.observations import feature_width, quarantine_bad_vectors
+
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [
+        (1, 0, [1.0, 2.0]), (2, 0, None), (3, 0, [1.0]), (4, 0, [1.0, 2.0, 3.0]), (5, 0, [None, float("nan")]),
+        (6, 0, [float("nan"), 1.0]), (7, 0, [1.0, float("-inf")]), (2, 1, [1.0, 2.0]),
+    ]
+    obs = spark.createDataFrame([(i, s, t0, f, "x") for i, s, f in rows],
+                                "obs_id BIGINT, batch_seq INT, arrived_at TIMESTAMP, features ARRAY<DOUBLE>, label STRING")
+    got = {r["obs_id"]: (r["reason"], r["width"]) for r in quarantine_bad_vectors(obs, width=2).collect()}
+    assert got == {2: ("null_vector", None), 3: ("wrong_width", 1), 4: ("wrong_width", 3), 5: ("null_element", 2),
+                   6: ("non_finite", 2), 7: ("non_finite", 2)}
+    widths = feature_width(obs, width=2).first().asDict()
+    assert widths == {"n_rows": 8, "n_null": 1, "min_width": 1, "max_width": 3, "n_ragged": 2, "n_bad_element": 3}
