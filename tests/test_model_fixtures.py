@@ -221,3 +221,26 @@ def test_bad_vectors_get_the_first_reason_that_applies(spark):
                    6: ("non_finite", 2), 7: ("non_finite", 2)}
     widths = feature_width(obs, width=2).first().asDict()
     assert widths == {"n_rows": 8, "n_null": 1, "min_width": 1, "max_width": 3, "n_ragged": 2, "n_bad_element": 3}
+
+
+def test_current_version_ties_go_to_the_larger_id(spark):
+    import datetime as dt
+
+    from normfence.plans.model import REGISTRY_SCHEMA, load_model
+    from normfence.plans.registry import list_centroids, model_versions
+
+    t = dt.datetime(2026, 2, 1)
+    rows = [
+        (1, "edge", t, "normal.", ["a", "b"], 5, [0.0, 0.0], [1.0, 1.0], [[0.0, 0.0]], 10, 1.0),
+        (2, "edge", t, "normal.", ["a", "b"], 6, [0.0, 0.0], [1.0, 1.0], [[0.0, 0.0], [1.0, 1.0]], 10, 2.0),
+        (3, "edge", t - dt.timedelta(days=1), "normal.", ["a", "b"], 7, [0.0, 0.0], [1.0, 1.0], [[0.0, 0.0]], 10, 3.0),
+        (4, "legacy", t, "normal.", ["a"], None, None, None, [[0.5, 0.5]], 10, 4.0),
+    ]
+    models = spark.createDataFrame(rows, REGISTRY_SCHEMA)
+    current = {r["model_name"]: r.asDict() for r in model_versions(models).collect()}
+    assert current["edge"]["model_id"] == 2 and current["edge"]["k"] == 2 and current["edge"]["has_scaling"] is True
+    assert current["legacy"]["has_scaling"] is False and current["legacy"]["width"] == 1
+    assert load_model(models, "edge").threshold == 2.0
+    listed = {(r["model_id"], r["cluster"], r["feature_pos"]): r["feature_name"] for r in list_centroids(models).collect()}
+    assert listed[(4, 0, 0)] == "a" and listed[(4, 0, 1)] is None
+    assert len(listed) == 2 + 4 + 2 + 2
