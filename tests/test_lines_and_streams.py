@@ -170,3 +170,18 @@ def test_training_stores_versions_and_keeps_the_current_model_on_failure(spark,
     assert current_trained_model(spark, model_dir).first()["n_rows"] == 2
     train_and_store(lines.where("line_id = 1"), FEATURE_NAMES, model_dir, os.path.join(scratch, "q3"), top_n=1)
     assert current_trained_model(spark, model_dir).first()["n_rows"] == 1
+
+
+def test_stream_scoring_runs_on_a_processing_time_trigger(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _write_batch(spark, landing, 0, [(11, 0, [5.0, 5.0], "normal."), (16, 0, [15.0, 5.0], "attack.")])
+    stream = arrival_files(spark, landing, obs_stream.OBSERVATION_SCHEMA, 1)
+    query = obs_stream.start_scoring(stream, _model_f3(), out, os.path.join(out, "_checkpoint"),
+                                     available_now=False, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _write_batch(spark, landing, 1, [(13, 1, [9.0, 5.0], "normal.")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r["obs_id"] for r in obs_stream.flagged(spark, out).collect()) == [13, 16]
