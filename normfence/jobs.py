@@ -147,8 +147,7 @@ def filter_true_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Scored, flagged and truly anomalous current rows."""
-    counts = archive.outlier_counts(_connections(spark, folder), _model(spark, folder))
-    return counts
+    return archive.outlier_counts(_connections(spark, folder), _model(spark, folder))
 
 
 def score_with_stored_model(spark: SparkSession, folder: str) -> DataFrame:
