@@ -34,10 +34,9 @@ def exact_copies(
     prefix = F.xxhash64(lower_ascii(F.substring(text, 1, prefix_chars)))
 
     sketch = materialize(docs.select(length.alias("length"), prefix.alias("prefix")), "copy-sketch")
-    lengths = sketch.groupBy("length").count().where("count > 1").select("length")
-    suspects = (
-        sketch.join(lengths, "length", "left_semi").groupBy("length", "prefix").count().where("count > 1")
-    )
+    lengths = membership_filter(sketch.groupBy("length").count().where("count > 1"), F.xxhash64("length"))
+    same_length = mark_members(sketch, lengths, F.xxhash64("length"), "same_length").where("same_length")
+    suspects = same_length.groupBy("length", "prefix").count().where("count > 1")
     filter_rows = membership_filter(suspects, F.xxhash64("length", "prefix"))
 
     extras = dict(extras or {})

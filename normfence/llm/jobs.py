@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from normfence.llm.decontamination import contamination
 from normfence.llm.exact_copies import exact_copies
 from normfence.llm.packing import pack_documents
+from normfence.llm.similar_texts import similar_texts
 from normfence.llm.text import lower_ascii
 from normfence.llm.url_filter import judge_urls, labelled_urls, train_url_model
 from normfence.sources.tables import read_table
@@ -48,3 +49,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of five-word shingles and its component of texts that are 80% alike."""
+    return similar_texts(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
