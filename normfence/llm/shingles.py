@@ -50,27 +50,42 @@ def shingle_set(text: bytes, width: int = 5) -> np.ndarray:
     return np.unique(shingle_hashes(word_hashes(text), width))
 
 
-def shingle_frequencies(docs: DataFrame, text_column: str = "text", width: int = 5, slots: int = 1 << 18) -> np.ndarray:
+def shingle_frequencies(docs: DataFrame, text_column: str = "text", width: int = 5, slots: int = 1 << 22) -> np.ndarray:
     """About how many texts hold each shingle: one counter for all shingles with the same last bits.
 
     The table has the same size whatever the data. It only serves to put shingles that very many
     texts share last in an order, so shared counters cost time at most, never results.
     """
+    parts = 64
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots, np.int64)
+        counts = np.zeros(slots, np.uint32)
         for batch in batches:
             for text in batch.column(0):
-                at, times = np.unique(shingle_set(text.as_py(), width) & np.uint64(slots - 1), return_counts=True)
-                counts[at] += times
-        used = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["slot", "texts"])
-
-    partial = docs.select(utf8(F.col(text_column)).alias("text")).mapInArrow(count, "slot long, texts long")
-    table = np.zeros(slots, np.int64)
-    rows = partial.groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
-    table[rows["slot"].to_numpy()] = rows["texts"].to_numpy()
-    return table
+                counts[shingle_set(text.as_py(), width) & np.uint64(slots - 1)] += np.uint32(1)
+        yield _parts(dict(enumerate(counts.reshape(parts, -1))))
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                more = np.frombuffer(counts.as_py(), np.uint32)
+                held = sums.get(part)
+                sums[part] = more if held is None else np.maximum(held + more, held)
+        yield _parts(sums)
+
+    schema = "part int, counts binary"
+    partial = docs.select(utf8(F.col(text_column)).alias("text")).mapInArrow(count, schema)
+    rows = partial.repartition(parts // 4, "part").mapInArrow(add, schema).collect()
+    table = np.zeros((parts, slots // parts), np.uint32)
+    for row in rows:
+        table[row["part"]] = np.frombuffer(row["counts"], np.uint32)
+    return table.ravel()
+
+
+def _parts(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    columns = [pa.array(list(counts), pa.int32()), pa.array([c.tobytes() for c in counts.values()], pa.binary())]
+    return pa.record_batch(columns, names=["part", "counts"])
 
 
 def rarest_first(shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:

@@ -113,10 +113,53 @@ def _distances(pairs: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int
     return materialize(near.unionByName(far), "distances")
 
 
+def _distinct_cells(live: DataFrame) -> DataFrame:
+    """One cell for each set of members: ``cell, pivot, member``. Cells of one member are dropped."""
+    cells = live.groupBy("cell").agg(
+        F.count("*").alias("members"),
+        F.bit_xor(F.xxhash64("member")).alias("mark"),
+        F.min("member").alias("first"),
+        F.max("member").alias("last"),
+    )
+    single = cells.where("members > 1").groupBy("members", "mark", "first", "last").agg(F.min("cell").alias("cell"))
+    return live.join(single.select("cell"), "cell", "left_semi")
+
+
+def _settle_cell(percent: int):
+    """A function that finds links enough to connect all linked members of one cell."""
+
+    def settle(cell: pa.Table) -> pa.Table:
+        members = cell.column("member").to_pylist()
+        lists = cell.column("shingles").combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        values = lists.flatten().to_numpy().view(np.uint64)  # sorted as unsigned numbers
+        starts = np.cumsum(sizes) - sizes
+        group = np.arange(len(members))
+        links = []
+        for pivot in range(len(members) - 1):
+            others = group[pivot + 1 :]
+            if (others == group[pivot]).all():
+                continue
+            own = values[starts[pivot] : starts[pivot] + sizes[pivot]]
+            rest = values[starts[pivot + 1] :]
+            at = np.minimum(np.searchsorted(own, rest), len(own) - 1)
+            common = np.add.reduceat((own[at] == rest).astype(np.int64), starts[pivot + 1 :] - starts[pivot + 1])
+            near = 100 * common >= percent * (sizes[pivot] + sizes[pivot + 1 :] - common)
+            for other in np.flatnonzero(near & (others != group[pivot])) + pivot + 1:
+                if group[other] != group[pivot]:
+                    links.append((members[other], members[pivot]))
+                    group[group == group[other]] = group[pivot]
+        columns = [pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)]
+        return pa.table(columns, names=["a", "b"])
+
+    return settle
+
+
 def similar_texts(
     docs: DataFrame,
     percent: int = 80,
     width: int = 5,
+    cell_shingles: int = 4_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -126,8 +169,10 @@ def similar_texts(
     every link lies inside some cell. In each cell all members are measured against one pivot.
     Members close to it are linked through it. By the triangle inequality, only those of them within
     the link distance of a farther member can link to that one, so only these boundary members go on
-    with the farther ones to the next pivot, until no cell has unsettled members. A cell of any size
-    costs one comparison per member and pivot, and texts with equal sets are compared once.
+    with the farther ones to the next pivot, until no cell has unsettled members. Cells with the same
+    members are joined once, and so are texts with equal sets. A cell of at most ``cell_shingles``
+    shingles goes through its further pivots inside one task; a larger one is spread over all tasks
+    for each pivot.
 
     Returns per input row: ``id``, ``n_shingles`` and ``component_id``, the smallest id reachable by
     links. Texts without words (null, empty, white space) link with nothing and have their own id;
@@ -137,9 +182,9 @@ def similar_texts(
     sizes = texts.where("member is not null").select("member", "n_shingles").distinct()
     postings = _postings(docs, text_column, width, percent, shingle_frequencies(docs, text_column, width))
     cells = postings.groupBy("shingle").agg(F.min("member").alias("pivot"), F.max("member").alias("last"))
-    live = materialize(
-        postings.join(cells.where("pivot <> last").select("shingle", "pivot"), "shingle").distinct(), "cells"
-    )
+    shared = postings.join(cells.where("pivot <> last").select("shingle", "pivot"), "shingle").distinct()
+    live = materialize(shared.withColumnRenamed("shingle", "cell"), "cells")
+    live = materialize(_distinct_cells(live), "cells")
     sets = _shingles_of(docs, live.select("member").distinct(), text_column, width)
 
     reach = 1 - percent / 100 + 1e-9
@@ -149,12 +194,18 @@ def similar_texts(
         links.append(measured.where("linked").select(F.col("member").alias("a"), F.col("pivot").alias("b")))
         rest = live.join(measured, ["member", "pivot"]).drop("pivot")
         following = (
-            rest.where("not linked").groupBy("shingle").agg(F.min("member").alias("pivot"), F.min("distance").alias("nearest"))
+            rest.where("not linked").groupBy("cell").agg(F.min("member").alias("pivot"), F.min("distance").alias("nearest"))
+        )
+        kept = rest.join(following, "cell").where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - reach))
+        kept = materialize(kept.select("cell", "member", "pivot"), "cells")
+        kept = materialize(_distinct_cells(kept), "cells")
+        weights = kept.join(sizes, "member").groupBy("cell").agg(F.sum("n_shingles").alias("weight"))
+        small = kept.join(weights.where(F.col("weight") <= cell_shingles), "cell", "left_semi").join(sets, "member")
+        settled = small.select("cell", "member", "shingles").groupBy("cell").applyInArrow(
+            _settle_cell(percent), "a long, b long"
         )
-        kept = rest.join(following, "shingle").where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - reach))
-        kept = materialize(kept.select("shingle", "member", "pivot"), "cells")
-        open_cells = kept.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1")
-        live = materialize(kept.join(open_cells.select("shingle"), "shingle", "left_semi"), "cells")
+        links.append(materialize(settled, "cell-links"))
+        live = materialize(kept.join(weights.where(F.col("weight") > cell_shingles), "cell", "left_semi"), "cells")
 
     edges = links[0] if links else sizes.select(F.col("member").alias("a"), F.col("member").alias("b")).limit(0)
     for more in links[1:]:
