@@ -13,7 +13,9 @@ from normfence.session import materialize
 from normfence.sources.tables import read_table
 
 STAGES = [
+    ("toxicity", stages.drop_toxic),
     ("exact duplicates", stages.drop_exact_copies),
+    ("near duplicates", stages.drop_near_copies),
     ("benchmark passages", stages.drop_contaminated),
     ("packing", stages.pack),
 ]

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normfence.llm.decontamination import contamination
 from normfence.llm.exact_copies import exact_copies
+from normfence.llm.language_model import score_texts
 from normfence.llm.packing import pack_documents
+from normfence.llm.passages import repeated_passages
+from normfence.llm.personal_data import KINDS, find_personal_data, fit_span_tagger
 from normfence.llm.similar_texts import similar_texts
 from normfence.llm.text import lower_ascii
+from normfence.llm.toxicity import fit_toxicity, score_toxicity
 from normfence.llm.url_filter import judge_urls, labelled_urls, train_url_model
+from normfence.llm.warc import capture_index, write_archives
+from normfence.session import run_folder
 from normfence.sources.tables import read_table
 
 URL_RULES = (
@@ -54,3 +60,67 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of five-word shingles and its component of texts that are 80% alike."""
     return similar_texts(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: toxicity score, prediction at 0.7, and the offending spans; a third is held out of training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False))
+    model = fit_toxicity(docs, read_table(spark, folder, "labels"), ~held_out)
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
+        "toxic_spans",
+    )
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, read them back, and list the captures by URL and time.
+
+    Pages carry no capture time, so each counts as captured ``page_id`` seconds after 1970.
+    """
+    path = run_folder(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), path, F.timestamp_seconds("page_id"))
+    return capture_index(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
+    )
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 or more words that a document shares with another one, exactly or nearly."""
+    return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def _written(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, by kind in the order of ``KINDS``, then by start."""
+    rank = F.lit(list(KINDS))
+    ordered = F.array_sort(
+        F.transform(spans, lambda s: F.struct(F.array_position(rank, s["kind"]), s["start"], s["end"], s["kind"]))
+    )
+    return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts and digest of the personal data that patterns find, and all spans with the tagger's."""
+    docs = read_table(spark, folder, "documents")
+    found = find_personal_data(docs, fit_span_tagger(docs))
+    count = lambda kind: F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in KINDS],
+        F.sha2(_written(F.col("pattern_spans")), 256).alias("base_sha256"),
+        _written(F.concat("pattern_spans", "tagged_spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: log10 probability under a byte-context model and a word model; a seventh is held out."""
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
+    scores = score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

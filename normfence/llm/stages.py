@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from normfence.llm.decontamination import contamination
 from normfence.llm.exact_copies import exact_copies
 from normfence.llm.packing import pack_documents
+from normfence.llm.similar_texts import similar_texts
 from normfence.llm.text import row_key
+from normfence.llm.toxicity import fit_toxicity, score_toxicity
 from normfence.sources.tables import read_table
 
 
@@ -19,6 +21,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("kept_row_key", row_key(F.col("doc_id"), F.col("text")))
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents whose toxicity is 0.7 or more, by a tagger trained on ``labels``."""
+    model = fit_toxicity(docs, read_table(spark, folder, "labels"), F.lit(True))
+    return score_toxicity(docs, model).where("toxicity < 0.7").select(docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one with the largest id, of each group of equal texts.
 
@@ -30,6 +38,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return single.join(kept, "kept_row_key", "left_semi").select(docs.columns)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of texts that are 80% alike.
+
+    Rows without an id are kept, and rows that repeat an id stay or go together.
+    """
+    found = similar_texts(docs)
+    dropped = found.where("id <> component_id").select(F.col("id").alias("doc_id")).distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats passages of ``benchmark``."""
     found = contamination(docs, read_table(spark, folder, "benchmark"))
