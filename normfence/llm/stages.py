@@ -24,7 +24,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose toxicity is 0.7 or more, by a tagger trained on ``labels``."""
     model = fit_toxicity(docs, read_table(spark, folder, "labels"), F.lit(True))
-    return score_toxicity(docs, model).where("toxicity < 0.7").select(docs.columns)
+    whole_rows = docs.select(F.struct("*").alias("row"), "text")
+    return score_toxicity(whole_rows, model).where("toxicity < 0.7").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
