@@ -296,6 +296,11 @@ def model_load(spark: SparkSession, folder: str) -> DataFrame:
     return registry.model_versions(_models(spark, folder))
 
 
+def model_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """How means, deviations and centroids changed between consecutive versions of each model."""
+    return registry.version_changes(_models(spark, folder))
+
+
 def list_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored centroid coordinate as a flat table."""
     return registry.list_centroids(_models(spark, folder))

@@ -60,16 +60,25 @@ def _lloyd_step(z_df: DataFrame, zcols: Sequence[str], centroids: Centroids) ->
     return tuple(new), counts
 
 
-def refine(z_df: DataFrame, zcols: Sequence[str], centroids: Centroids, max_steps: int = 50, tol: float = 1e-12) -> Centroids:
-    """Lloyd steps until every centroid is the mean of the rows nearest to it."""
-    current = centroids
-    for _ in range(max_steps):
-        new, _ = _lloyd_step(z_df, zcols, current)
-        moved = max(abs(a - b) for c_new, c_old in zip(new, current) for a, b in zip(c_new, c_old))
-        current = new
+def refine(z_df: DataFrame, zcols: Sequence[str], centroids: Centroids, tol: float = 1e-8) -> Centroids:
+    """Lloyd steps until every centroid is the mean of the rows nearest to it, within ``tol``.
+
+    A centroid without rows moves to the row farthest from its nearest centroid, so none stays
+    empty while there are as many distinct rows as centroids. Every step lowers the total cost,
+    which ends the search.
+    """
+    while True:
+        new, counts = _lloyd_step(z_df, zcols, centroids)
+        moved = max(abs(a - b) for c_new, c_old in zip(new, centroids) for a, b in zip(c_new, c_old))
+        if 0 in counts:
+            far = with_nearest(z_df, zcols, new, keep=list(zcols)).orderBy(F.desc("score"), *zcols).first()
+            if far is not None and far["score"] > 0:
+                empty = counts.index(0)
+                centroids = (*new[:empty], tuple(float(far[c]) for c in zcols), *new[empty + 1 :])
+                continue
         if moved <= tol:
-            break
-    return current
+            return centroids
+        centroids = new
 
 
 def fit_centroids(

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from normfence.layout import NORMAL_LABEL, WIDTH
@@ -51,6 +51,57 @@ def list_centroids(models: DataFrame) -> DataFrame:
     )
 
 
+def version_changes(models: DataFrame) -> DataFrame:
+    """How each version of a model differs from the one before it, per centroid and feature.
+
+    Versions are ordered by ``trained_at``, then ``model_id``. Older centroids are restated in the
+    newer version's units and matched to the nearest one. Without scaling statistics on both sides,
+    centroids are compared as stored and the changes of means and deviations are null.
+    """
+    fields = ["model_id", "means", "stddevs", "centroids"]
+    order = Window.partitionBy("model_name").orderBy("trained_at", "model_id")
+    versions = models.withColumn("old", F.lag(F.struct(*fields)).over(order)).where("old is not null")
+    scaled = [F.col(f"{side}{name}").isNotNull() for side in ("", "old.") for name in ("means", "stddevs")]
+    both_scaled = scaled[0] & scaled[1] & scaled[2] & scaled[3]
+
+    def unit(deviations: str, at: Column) -> Column:
+        value = F.get(F.col(deviations), at)
+        return F.when(value == 0, 1.0).otherwise(value)
+
+    def restated(value: Column, at: Column) -> Column:
+        raw = value * unit("old.stddevs", at) + F.get(F.col("old.means"), at)
+        return (raw - F.get(F.col("means"), at)) / unit("stddevs", at)
+
+    older = F.when(both_scaled, F.transform("old.centroids", lambda c: F.transform(c, restated))).otherwise(
+        F.col("old.centroids")
+    )
+    clusters = versions.select("*", older.alias("older"), F.posexplode("centroids").alias("cluster", "centroid"))
+    distances = F.transform(
+        "older",
+        lambda c: F.aggregate(
+            F.zip_with(c, F.col("centroid"), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, d: total + d
+        ),
+    )
+    matched = clusters.withColumn("distances", distances).withColumn(
+        "prev_cluster", (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    )
+    values = matched.select("*", F.posexplode("centroid").alias("feature_pos", "value"))
+    at = F.col("feature_pos")
+    change = lambda name: F.when(both_scaled, F.get(F.col(name), at) - F.get(F.col(f"old.{name}"), at))
+    return values.select(
+        "model_id",
+        F.col("old.model_id").alias("prev_model_id"),
+        "model_name",
+        F.col("cluster").cast("int").alias("cluster"),
+        "prev_cluster",
+        at.cast("int").alias("feature_pos"),
+        F.get(F.col("feature_names"), at).alias("feature_name"),
+        change("means").alias("mean_change"),
+        change("stddevs").alias("stddev_change"),
+        (F.col("value") - F.get(F.get(F.col("older"), F.col("prev_cluster")), at)).alias("centroid_change"),
+    )
+
+
 def import_text_models(model_lines: DataFrame, width: int = WIDTH) -> DataFrame:
     """Legacy one-line model files into ``(file_name, centroid, threshold, ok)``.
 

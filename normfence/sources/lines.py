@@ -22,10 +22,10 @@ from normfence.functions.vectors import all_finite
 from normfence.layout import CATEGORICAL_FIELDS, FEATURE_FIELDS, LABEL_FIELD, N_FIELDS
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NUMBER = PLAIN_NUMBER[1:-1]
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NUMBER = PLAIN_NUMBER.removeprefix("^").removesuffix(r"\z")
 # All 38 numeric tokens of a record, comma-joined, each a plain decimal number.
-ALL_NUMBERS = f"^{_NUMBER}(,{_NUMBER}){{{len(FEATURE_FIELDS) - 1}}}$"
+ALL_NUMBERS = f"^{_NUMBER}(,{_NUMBER}){{{len(FEATURE_FIELDS) - 1}}}\\z"
 
 
 def without_trailing_cr(line: Column) -> Column:

@@ -70,7 +70,9 @@ def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """
     try:
         df = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(sink)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
     return df.drop("batch_id")
 

@@ -120,23 +120,21 @@ def start_scoring(
 
 
 def _previous_totals(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
-    """Running totals written by the micro-batch before ``batch_id`` (empty before the first)."""
+    """Running totals written by the micro-batch before ``batch_id`` (empty before the first).
+
+    Every micro-batch writes them, so missing totals are an error and never count as zero.
+    """
     if batch_id == 0:
         return spark.createDataFrame(spark.sparkContext.emptyRDD(), HOURLY)
-    try:
-        return spark.read.schema(HOURLY).parquet(f"{sink}/batch_id={batch_id - 1}")
-    except AnalysisException:
-        versions = read_versions(spark, sink).where(F.col("batch_id") < F.lit(batch_id))
-        latest = versions.agg(F.max("batch_id")).first()[0]
-        if latest is None:
-            return spark.createDataFrame(spark.sparkContext.emptyRDD(), HOURLY)
-        return versions.where(F.col("batch_id") == F.lit(latest)).select("window_start", "n_scored", "n_flagged")
+    return spark.read.schema(HOURLY).parquet(f"{sink}/batch_id={batch_id - 1}")
 
 
 def read_versions(spark: SparkSession, sink: str) -> DataFrame:
     try:
         return spark.read.schema(f"{HOURLY}, batch_id BIGINT").parquet(sink)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame(spark.sparkContext.emptyRDD(), f"{HOURLY}, batch_id BIGINT")
 
 
