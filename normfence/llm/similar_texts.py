@@ -12,208 +12,227 @@ from pyspark.sql import functions as F
 
 from normfence.llm.components import connected_components
 from normfence.llm.shingles import rarest_first, shingle_frequencies, shingle_set, utf8
-from normfence.llm.text import membership_filter
+from normfence.llm.text import mark_members, membership_filter
 from normfence.session import materialize
 
-_FILTER_SLOTS = 1024 * 32768
+# About how many members of a region larger than one block are put into each of its blocks.
+_SHARED_PIVOTS = 8
 
 
 def _set_key(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1
 
 
-def _text_sets(docs: DataFrame, id_column: str, text_column: str, width: int) -> DataFrame:
-    """``id, member, n_shingles`` per row; rows with equal shingle sets have equal ``member``."""
+def _text_sets(docs: DataFrame, id_column: str, text_column: str, width: int, percent: int) -> DataFrame:
+    """``id, text_hash, member, n_shingles, rare`` per row; rows with equal sets have equal ``member``.
+
+    ``rare`` holds the rarest shingles of the set, one of which any similar set must share. It is
+    null where the same task has already given it for an equal set.
+    """
+    frequencies = shingle_frequencies(docs, text_column, width)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}
         for batch in batches:
             sets = [shingle_set(text.as_py(), width) for text in batch.column("text")]
-            members = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
-            sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.record_batch([batch.column("id"), members, sizes], names=["id", "member", "n_shingles"])
-
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), utf8(F.col(text_column)).alias("text"))
-    return materialize(rows.mapInArrow(describe, "id long, member long, n_shingles long"), "text-sets")
-
-
-def _postings(docs: DataFrame, text_column: str, width: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """``shingle, member``: the rarest shingles of each set, one of which any similar set must share."""
-
-    def prefix(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            found, members = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for text in batch.column("text"):
-                shingles = shingle_set(text.as_py(), width)
-                if not len(shingles) or (member := _set_key(shingles)) in seen:
+            members = [_set_key(s) if len(s) else None for s in sets]
+            rare = []
+            for member, shingles in zip(members, sets):
+                if member in seen:
+                    rare.append(None)
                     continue
                 seen.add(member)
                 common = -(-percent * len(shingles) // 100)
-                found.append(shingles[rarest_first(shingles, frequencies)[: len(shingles) - common + 1]])
-                members.append(np.full(len(found[-1]), member))
-            yield pa.record_batch(
-                [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(members))],
-                names=["shingle", "member"],
-            )
-
-    texts = docs.select(utf8(F.col(text_column)).alias("text"))
-    return materialize(texts.mapInArrow(prefix, "shingle long, member long"), "rare-shingles")
+                rare.append(shingles[rarest_first(shingles, frequencies)[: len(shingles) - common + 1]].view(np.int64))
+            columns = [
+                batch.column("id"),
+                batch.column("text_hash"),
+                pa.array(members, pa.int64()),
+                pa.array(map(len, sets), pa.int64()),
+                pa.array(rare, pa.list_(pa.int64())),
+            ]
+            yield pa.record_batch(columns, names=["id", "text_hash", "member", "n_shingles", "rare"])
+
+    rows = docs.select(
+        F.col(id_column).cast("long").alias("id"),
+        F.xxhash64(text_column).alias("text_hash"),
+        utf8(F.col(text_column)).alias("text"),
+    )
+    schema = "id long, text_hash long, member long, n_shingles long, rare array<long>"
+    return materialize(rows.mapInArrow(describe, schema), "text-sets")
 
 
-def _shingles_of(docs: DataFrame, members: DataFrame, text_column: str, width: int) -> DataFrame:
-    """``member, shingles`` for the wanted members, read from the texts again.
+def _regions(texts: DataFrame) -> DataFrame:
+    """``pivot, member, n_shingles``: each pivot with all members that share a rare shingle through it.
 
-    Tasks skip texts by a filter of fixed size (4 MB); what passes it by chance does no harm.
+    The pivot of a shingle is the smallest member that has it, so members that share a rare shingle
+    share a region, and a shingle in very many texts costs one row per text.
     """
-    bits = np.zeros((_FILTER_SLOTS // 32768, 4096), np.uint8)
-    for row in membership_filter(members, F.col("member")).collect():
-        bits[row["filter_bucket"] - 1] = np.frombuffer(row["filter_bits"], np.uint8)
-    wanted = bits.ravel()
+    postings = texts.where("rare is not null").select(F.explode("rare").alias("shingle"), "member", "n_shingles")
+    pivots = postings.groupBy("shingle").agg(F.min("member").alias("pivot"), F.max("member").alias("last"))
+    shared = postings.join(pivots.where("pivot <> last").select("shingle", "pivot"), "shingle")
+    return materialize(shared.select("pivot", "member", "n_shingles").distinct(), "regions")
+
+
+def _shingles_of(docs: DataFrame, texts: DataFrame, members: DataFrame, text_column: str, width: int) -> DataFrame:
+    """``member, shingles`` for the wanted members, each read again from one of its texts."""
+    chosen = texts.join(members, "member", "left_semi").groupBy("member").agg(F.min("text_hash").alias("text_hash"))
+    hashed = docs.select(F.xxhash64(text_column).alias("text_hash"), utf8(F.col(text_column)).alias("text"))
+    wanted = membership_filter(chosen, F.col("text_hash"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             found = {}
-            for text in batch.column("text"):
-                shingles = shingle_set(text.as_py(), width)
-                member = _set_key(shingles)
-                slot = member % _FILTER_SLOTS
-                if len(shingles) and member not in seen and wanted[slot >> 3] >> (slot & 7) & 1:
-                    seen.add(member)
-                    found[member] = shingles.view(np.int64)
+            for key, text in zip(batch.column("text_hash").to_pylist(), batch.column("text")):
+                if key not in seen:
+                    seen.add(key)
+                    shingles = shingle_set(text.as_py(), width)
+                    found[_set_key(shingles)] = shingles.view(np.int64)
             lists = pa.array(list(found.values()), pa.list_(pa.int64()))
             yield pa.record_batch([pa.array(list(found), pa.int64()), lists], names=["member", "shingles"])
 
-    texts = docs.select(utf8(F.col(text_column)).alias("text"))
-    sets = texts.mapInArrow(read, "member long, shingles array<long>")
+    passed = mark_members(hashed, wanted, F.col("text_hash"), "wanted").where("wanted").select("text_hash", "text")
+    sets = passed.mapInArrow(read, "member long, shingles array<long>")
     return materialize(sets.groupBy("member").agg(F.first("shingles").alias("shingles")), "shingle-sets")
 
 
-def _distances(pairs: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """``member, pivot, linked, distance`` of each pair.
+def _join_region(percent: int):
+    """A function that finds links enough to connect all linked members of one group of rows.
 
-    Where sizes alone rule a link out, ``distance`` is the least that they allow.
+    Members with the same ``component`` are known to be connected.
     """
-    sized = pairs.join(sizes, "member").join(
-        sizes.select(F.col("member").alias("pivot"), F.col("n_shingles").alias("pivot_size")), "pivot"
-    )
-    small, large = F.least("n_shingles", "pivot_size"), F.greatest("n_shingles", "pivot_size")
-    sized = materialize(sized.withColumn("near", 100 * small >= percent * large), "pairs")
-    far = sized.where("not near").select(
-        "member", "pivot", F.lit(False).alias("linked"), (1 - small / large).alias("distance")
-    )
-    common = F.size(F.array_intersect("shingles", "pivot_shingles"))
-    union = F.col("n_shingles") + F.col("pivot_size") - common
-    near = (
-        sized.where("near")
-        .join(sets, "member")
-        .join(sets.select(F.col("member").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
-        .select("member", "pivot", (100 * common >= percent * union).alias("linked"), (1 - common / union).alias("distance"))
-    )
-    return materialize(near.unionByName(far), "distances")
-
-
-def _distinct_cells(live: DataFrame) -> DataFrame:
-    """One cell for each set of members: ``cell, pivot, member``. Cells of one member are dropped."""
-    cells = live.groupBy("cell").agg(
-        F.count("*").alias("members"),
-        F.bit_xor(F.xxhash64("member")).alias("mark"),
-        F.min("member").alias("first"),
-        F.max("member").alias("last"),
-    )
-    single = cells.where("members > 1").groupBy("members", "mark", "first", "last").agg(F.min("cell").alias("cell"))
-    return live.join(single.select("cell"), "cell", "left_semi")
-
-
-def _settle_cell(percent: int):
-    """A function that finds links enough to connect all linked members of one cell."""
+    reach = 1 - percent / 100 + 1e-9
 
-    def settle(cell: pa.Table) -> pa.Table:
-        members = cell.column("member").to_pylist()
-        lists = cell.column("shingles").combine_chunks()
+    def join(rows: pa.Table) -> pa.Table:
+        members = rows.column("member").to_numpy()
+        _, first = np.unique(members, return_index=True)
+        rows, members = rows.take(pa.array(first)), members[first]
+        lists = rows.column("shingles").combine_chunks()
         sizes = np.diff(lists.offsets.to_numpy())
-        values = lists.flatten().to_numpy().view(np.uint64)  # sorted as unsigned numbers
-        starts = np.cumsum(sizes) - sizes
-        group = np.arange(len(members))
+        _, shingles = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        marked = np.zeros(len(shingles) + 1, bool)
+        group = np.unique(rows.column("component").to_numpy(), return_inverse=True)[1]
         links = []
-        for pivot in range(len(members) - 1):
-            others = group[pivot + 1 :]
-            if (others == group[pivot]).all():
-                continue
-            own = values[starts[pivot] : starts[pivot] + sizes[pivot]]
-            rest = values[starts[pivot + 1] :]
-            at = np.minimum(np.searchsorted(own, rest), len(own) - 1)
-            common = np.add.reduceat((own[at] == rest).astype(np.int64), starts[pivot + 1 :] - starts[pivot + 1])
-            near = 100 * common >= percent * (sizes[pivot] + sizes[pivot + 1 :] - common)
-            for other in np.flatnonzero(near & (others != group[pivot])) + pivot + 1:
-                if group[other] != group[pivot]:
-                    links.append((members[other], members[pivot]))
-                    group[group == group[other]] = group[pivot]
+
+        def compare(one: int, low: int, high: int) -> np.ndarray:
+            """Distances of ``one`` to the members from ``low`` to ``high``; links those that are near."""
+            own = shingles[starts[one] : starts[one + 1]]
+            marked[own] = True
+            hits = marked[shingles[starts[low] : starts[high]]]
+            marked[own] = False
+            common = np.add.reduceat(hits, starts[low:high] - starts[low], dtype=np.int64)
+            union = sizes[one] + sizes[low:high] - common
+            for other in np.flatnonzero((100 * common >= percent * union) & (group[low:high] != group[one])) + low:
+                if group[other] != group[one]:
+                    links.append((members[other], members[one]))
+                    group[group == group[other]] = group[one]
+            return 1 - common / union
+
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        distance = compare(0, 0, len(members))
+        # Ordered by their distance to the pivot, members that may link lie within one window.
+        order = np.argsort(distance, kind="stable")
+        distance, members, group = distance[order], members[order], group[order]
+        shingles = np.concatenate([shingles[starts[k] : starts[k + 1]] for k in order])
+        sizes = sizes[order]
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        lows, highs = np.searchsorted(distance, distance - reach), np.searchsorted(distance, distance + reach, "right")
+        # Every pair outside the largest group has a member that is compared here.
+        for one in np.flatnonzero(group != np.bincount(group).argmax()):
+            low, high = lows[one], highs[one]
+            if (group[low:high] != group[one]).any():
+                compare(one, low, high)
         columns = [pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)]
         return pa.table(columns, names=["a", "b"])
 
-    return settle
+    return join
+
+
+def _links(rows: DataFrame, sets: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """``a, b``: links that connect all linked members of each group of ``rows`` with equal ``keys``."""
+    whole = rows.select(*keys, "member", "component").join(sets, "member")
+    return materialize(whole.groupBy(*keys).applyInArrow(_join_region(percent), "a long, b long"), "text-links")
+
+
+def _open_blocks(blocks: DataFrame, links: DataFrame, block_shingles: int) -> DataFrame:
+    """The pairs of blocks that may still hold links, for regions of several blocks.
+
+    Most members of such a region are connected by now. Each of the others meets every member of
+    the region: they are dealt into chunks, and every chunk is put together with every block.
+    """
+    known = connected_components(links).withColumnRenamed("node", "member")
+    members = materialize(
+        blocks.select("pivot", "member", "n_shingles", "blocks", "block")
+        .join(known, "member", "left")
+        .withColumn("component", F.coalesce("component", "member")),
+        "open-regions",
+    )
+    largest = members.groupBy("pivot", "component").count().groupBy("pivot").agg(F.max_by("component", "count").alias("largest"))
+    apart = members.join(largest, "pivot").where("component <> largest").drop("largest")
+    chunks = apart.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("chunks"))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    chunk = F.pmod(F.xxhash64("member", F.lit(1)), F.col("chunks")).cast("int")
+    left = apart.join(chunks, "pivot").withColumn("chunk", chunk).drop("block").withColumn("block", every("blocks"))
+    right = members.join(chunks, "pivot").withColumn("chunk", every("chunks"))
+    columns = ["pivot", "chunk", "block", "member", "component"]
+    return left.select(columns).unionByName(right.select(columns))
 
 
 def similar_texts(
     docs: DataFrame,
     percent: int = 80,
     width: int = 5,
-    cell_shingles: int = 4_000_000,
+    block_shingles: int = 250_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Join texts whose shingle sets have a Jaccard similarity of ``percent`` or more, exactly.
 
-    Texts fall into one cell per rare shingle: similar sets must share one of their rarest few, so
-    every link lies inside some cell. In each cell all members are measured against one pivot.
-    Members close to it are linked through it. By the triangle inequality, only those of them within
-    the link distance of a farther member can link to that one, so only these boundary members go on
-    with the farther ones to the next pivot, until no cell has unsettled members. Cells with the same
-    members are joined once, and so are texts with equal sets. A cell of at most ``cell_shingles``
-    shingles goes through its further pivots inside one task; a larger one is spread over all tasks
-    for each pivot.
+    Similar sets must share one of their rarest few shingles. The smallest text with such a shingle
+    is a pivot, and all texts that have it belong to the pivot's region; a text on the boundary of
+    several regions is in each of them, so every link lies inside some region. There, texts are
+    ordered by their distance to the pivot. By the triangle inequality two texts can only link if
+    these distances differ by at most the link distance, so each text is compared within that window,
+    and only with texts that it is not connected to yet.
+
+    A region of more than about ``block_shingles`` shingles is split into blocks that share a few
+    pivots. What these leave unconnected is then joined with every block of the region.
 
     Returns per input row: ``id``, ``n_shingles`` and ``component_id``, the smallest id reachable by
     links. Texts without words (null, empty, white space) link with nothing and have their own id;
     rows without an id take part but never name a component. Repeated rows share a component.
     """
-    texts = _text_sets(docs, id_column, text_column, width)
-    sizes = texts.where("member is not null").select("member", "n_shingles").distinct()
-    postings = _postings(docs, text_column, width, percent, shingle_frequencies(docs, text_column, width))
-    cells = postings.groupBy("shingle").agg(F.min("member").alias("pivot"), F.max("member").alias("last"))
-    shared = postings.join(cells.where("pivot <> last").select("shingle", "pivot"), "shingle").distinct()
-    live = materialize(shared.withColumnRenamed("shingle", "cell"), "cells")
-    live = materialize(_distinct_cells(live), "cells")
-    sets = _shingles_of(docs, live.select("member").distinct(), text_column, width)
+    texts = _text_sets(docs, id_column, text_column, width, percent)
+    regions = _regions(texts)
+    sets = _shingles_of(docs, texts.select("member", "text_hash"), regions.select("member").distinct(), text_column, width)
+
+    large = (
+        regions.groupBy("pivot")
+        .agg(F.count("*").alias("members"), F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
+        .where("blocks > 1")
+    )
+    spread = F.xxhash64("member")
+    blocks = (
+        regions.join(large, "pivot", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(spread, F.col("blocks")).cast("int"))
+        .withColumn("component", F.col("member"))
+    )
+    # Taken by hash, from other bits than the block.
+    every_nth = F.greatest(F.lit(1), F.floor(F.col("members") / _SHARED_PIVOTS))
+    is_shared = (F.col("member") == F.col("pivot")) | (F.pmod(F.xxhash64("member", F.lit(2)), every_nth) == 0)
+    shared = blocks.where((F.col("blocks") > 1) & is_shared)
+    shared = shared.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    links = _links(blocks.unionByName(shared), sets, ["pivot", "block"], percent)
+    if not large.isEmpty():
+        still_open = _open_blocks(blocks.where("blocks > 1"), links, block_shingles)
+        links = links.unionByName(_links(still_open, sets, ["pivot", "chunk", "block"], percent))
 
-    reach = 1 - percent / 100 + 1e-9
-    links = []
-    while not live.isEmpty():
-        measured = _distances(live.where("member <> pivot").select("member", "pivot").distinct(), sets, sizes, percent)
-        links.append(measured.where("linked").select(F.col("member").alias("a"), F.col("pivot").alias("b")))
-        rest = live.join(measured, ["member", "pivot"]).drop("pivot")
-        following = (
-            rest.where("not linked").groupBy("cell").agg(F.min("member").alias("pivot"), F.min("distance").alias("nearest"))
-        )
-        kept = rest.join(following, "cell").where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - reach))
-        kept = materialize(kept.select("cell", "member", "pivot"), "cells")
-        kept = materialize(_distinct_cells(kept), "cells")
-        weights = kept.join(sizes, "member").groupBy("cell").agg(F.sum("n_shingles").alias("weight"))
-        small = kept.join(weights.where(F.col("weight") <= cell_shingles), "cell", "left_semi").join(sets, "member")
-        settled = small.select("cell", "member", "shingles").groupBy("cell").applyInArrow(
-            _settle_cell(percent), "a long, b long"
-        )
-        links.append(materialize(settled, "cell-links"))
-        live = materialize(kept.join(weights.where(F.col("weight") > cell_shingles), "cell", "left_semi"), "cells")
-
-    edges = links[0] if links else sizes.select(F.col("member").alias("a"), F.col("member").alias("b")).limit(0)
-    for more in links[1:]:
-        edges = edges.unionByName(more)
     joined = materialize(
-        texts.join(connected_components(edges).withColumnRenamed("node", "member"), "member", "left").withColumn(
-            "component", F.coalesce("component", "member")
-        ),
+        texts.select("id", "member", "n_shingles")
+        .join(connected_components(links).withColumnRenamed("node", "member"), "member", "left")
+        .withColumn("component", F.coalesce("component", "member")),
         "text-components",
     )
     smallest = joined.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))

@@ -78,8 +78,8 @@ def test_similar_texts_equal_brute_force(docs):
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     label[a] = min(label[a], label[b])
-    for limit in (4_000_000, 0):  # cells settled inside tasks, and spread over all tasks
-        found = similar_texts(docs, cell_shingles=limit).where("id is not null").collect()
+    for limit in (4_000_000, 200):  # regions joined whole, and split into many blocks
+        found = similar_texts(docs, block_shingles=limit).where("id is not null").collect()
         assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
