@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 _WORD = re.compile(r"[^\W\d_]+")
 _SEQUENCE = 64
 _BATCH_WORDS = 500_000
+_FIT_ROWS = 4096
 
 
 def words_of(text: str | None) -> list[str]:
@@ -29,24 +30,21 @@ def marginals(odds: np.ndarray, held: np.ndarray, steps: np.ndarray) -> tuple[np
     ``held`` marks real tokens (a prefix of each row), ``steps`` holds transition weights. Returns the
     probability of the toxic tag per token, and the expected number of each transition.
     """
-    rows, length = odds.shape
-    move = np.exp(steps - steps.max())
-    toxic = 1 / (1 + np.exp(-odds))
-    emit = np.stack([1 - toxic, toxic], axis=2)
-    ahead = np.empty((rows, length, 2))
-    back = np.ones((rows, length, 2))
-    ahead[:, 0] = emit[:, 0] / emit[:, 0].sum(1, keepdims=True)
-    for t in range(1, length):
-        now = (ahead[:, t - 1] @ move) * emit[:, t]
-        ahead[:, t] = now / now.sum(1, keepdims=True)
-    for t in range(length - 2, -1, -1):
-        now = (emit[:, t + 1] * back[:, t + 1]) @ move.T
-        back[:, t] = np.where(held[:, t + 1, None], now / now.sum(1, keepdims=True), 1.0)
-    tags = ahead * back
-    tags /= tags.sum(2, keepdims=True)
-    pairs = ahead[:, :-1, :, None] * move * (emit * back)[:, 1:, None, :]
-    pairs /= pairs.sum((2, 3), keepdims=True)
-    return tags[:, :, 1], pairs[held[:, 1:]].sum(0)
+    (stay, rise), (fall, keep) = np.exp(steps - steps.max())
+    # With two tags, each message is one number: the weight of the toxic tag relative to the clean one.
+    emit = np.exp(np.clip(odds.T, -50, 50))
+    real = held.T
+    ahead, back = np.empty_like(emit), np.ones_like(emit)
+    ahead[0] = emit[0]
+    for t in range(1, len(emit)):
+        ahead[t] = emit[t] * (rise + ahead[t - 1] * keep) / (stay + ahead[t - 1] * fall)
+    for t in range(len(emit) - 2, -1, -1):
+        after = emit[t + 1] * back[t + 1]
+        back[t] = np.where(real[t + 1], (fall + keep * after) / (stay + rise * after), 1.0)
+    toxic = ahead * back
+    before, after = ahead[:-1][real[1:]], (emit * back)[1:][real[1:]]
+    pairs = np.stack([np.full(len(before), stay), rise * after, fall * before, keep * before * after])
+    return (toxic / (1 + toxic)).T, (pairs / pairs.sum(0)).sum(1).reshape(2, 2)
 
 
 @dataclass(frozen=True)
@@ -60,10 +58,7 @@ class ToxicityModel:
     def tag(self, texts: list[list[str]]) -> list[np.ndarray]:
         """Per text, the probability that each of its words is toxic."""
         rare = self.weights.get("", 0.0)
-        ids = [np.fromiter((self.weights.get(w, rare) for w in words), float, len(words)) for words in texts]
-        odds, held, at = _as_rows(ids)
-        found = marginals(odds, held, self.steps)[0][at] if len(odds) else np.zeros(0)
-        return np.split(found, np.cumsum([len(i) for i in ids])[:-1]) if ids else []
+        return _tag([np.fromiter((self.weights.get(w, rare) for w in words), float, len(words)) for words in texts], self.steps)
 
     def score(self, tags: list[np.ndarray]) -> np.ndarray:
         """Per text, the probability that it is toxic."""
@@ -83,6 +78,13 @@ def _as_rows(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, tuple[np
     return table, held, at
 
 
+def _tag(odds: list[np.ndarray], steps: np.ndarray) -> list[np.ndarray]:
+    """Per text, the probability that each token is toxic, from the log-odds of its tokens."""
+    table, held, at = _as_rows(odds)
+    found = marginals(table, held, steps)[0][at] if len(table) else np.zeros(0)
+    return np.split(found, np.cumsum([len(o) for o in odds])[:-1]) if odds else []
+
+
 def _evidence(tags: list[np.ndarray]) -> np.ndarray:
     total = np.array([t.sum() for t in tags])
     words = np.array([len(t) for t in tags])
@@ -95,41 +97,48 @@ def train_tagger(texts: list[str], labels: list[int], rounds: int = 80, least_te
     Words far more frequent in toxic texts than in others are the labelled toxic tokens of the
     toxic texts; every other token is labelled clean. With one class only, every score is 0.
     """
-    words = [words_of(t) for t in texts]
     toxic = np.array(labels, dtype=bool)
     if not toxic.any() or toxic.all():
         return ToxicityModel({}, np.zeros((2, 2)), np.array([-50.0, 0.0, 0.0]))
-    seen = [Counter(), Counter()]
-    for found, label in zip(words, toxic):
-        seen[int(label)].update(set(found))
-    share = lambda w, k: (seen[k][w] + 0.5) / ((toxic == bool(k)).sum() + 1)
-    marked = {w for w, n in seen[1].items() if n >= max(least_texts, 0.01 * toxic.sum()) and share(w, 1) > 4 * share(w, 0)}
-    known = sorted(w for w in seen[0] | seen[1] if seen[0][w] + seen[1][w] >= least_texts)
-    number = {w: k + 1 for k, w in enumerate(known)}
-
-    ids, held, at = _as_rows([np.array([number.get(w, 0) for w in found], dtype=float) for found in words])
-    ids = ids.astype(np.int64)
-    truth = np.zeros(ids.shape)
-    truth[at] = [label and w in marked for found, label in zip(words, toxic) for w in found]
-    tags = truth.astype(np.int64)
-    real = np.zeros((2, 2))
-    np.add.at(real, (tags[:, :-1][held[:, 1:]], tags[:, 1:][held[:, 1:]]), 1)
-
-    times = np.bincount(ids[held], minlength=len(known) + 1)
-    hits = np.bincount(ids[held], truth[held], minlength=len(known) + 1)
+    # Texts are held as word numbers, and the passes below go through them in blocks, to save memory.
+    numbers: dict[str, int] = {}
+    texts = [np.array([numbers.setdefault(w, len(numbers)) for w in words_of(t)], np.int32) for t in texts]
+    seen = np.zeros((2, len(numbers)))
+    for found, label in zip(texts, toxic):
+        seen[int(label), np.unique(found)] += 1
+    share = (seen + 0.5) / (np.array([[(~toxic).sum()], [toxic.sum()]]) + 1)
+    marked = (seen[1] >= max(least_texts, 0.01 * toxic.sum())) & (share[1] > 4 * share[0])
+    known = np.flatnonzero(seen.sum(0) >= least_texts)
+    weight_at = np.zeros(len(numbers), np.int32)  # all rare words share the first weight
+    weight_at[known] = np.arange(1, len(known) + 1)
+
+    table, held, at = _as_rows([weight_at[found] for found in texts])
+    ids, tags = table.astype(np.int32), np.zeros(table.shape, np.int8)
+    tags[at] = np.concatenate([marked[found] & label for found, label in zip(texts, toxic)])
+    del table, at
+    both = held[:, 1:]
+    real = np.bincount(2 * tags[:, :-1][both] + tags[:, 1:][both], minlength=4).reshape(2, 2)
+
+    count = lambda rows, values=None: np.bincount(ids[rows][held[rows]], values, minlength=len(known) + 1)
+    times, hits = count(slice(None)), count(slice(None), tags[held])
     weights = np.log((hits + 0.02) / (times - hits + 1))
     steps = np.zeros((2, 2))
     for _ in range(rounds):
-        found, pairs = marginals(weights[ids], held, steps)
-        expected = np.bincount(ids[held], found[held], minlength=len(known) + 1)
-        spread = np.bincount(ids[held], (found * (1 - found))[held], minlength=len(known) + 1)
+        expected, spread, pairs = np.zeros(len(weights)), np.zeros(len(weights)), np.zeros((2, 2))
+        for start in range(0, len(ids), _FIT_ROWS):
+            rows = slice(start, start + _FIT_ROWS)
+            found, moves = marginals(weights[ids[rows]], held[rows], steps)
+            found = found[held[rows]]
+            expected += count(rows, found)
+            spread += count(rows, found * (1 - found))
+            pairs += moves
         weights += 0.5 * np.clip((hits - expected - 0.01 * weights) / (spread + 0.1), -1, 1)
         steps += 0.5 * np.clip(np.log((real + 1) / (pairs + 1)), -1, 1)
         steps -= steps.mean()
 
-    weight_of = dict(zip(["", *known], weights.tolist()))  # the empty word stands for all rare ones
-    model = ToxicityModel(weight_of, steps, np.zeros(3))
-    evidence = _evidence(model.tag(words))
+    words = list(numbers)
+    weight_of = dict(zip(["", *(words[k] for k in known)], weights.tolist()))  # the empty word stands for all rare ones
+    evidence = np.concatenate([_evidence(_tag([weights[weight_at[found]]], steps)) for found in texts])
     calibration = np.zeros(3)
     for _ in range(30):
         p = 1 / (1 + np.exp(-(evidence @ calibration)))
