@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from normfence.layout import DEFAULT_RESTARTS, DEFAULT_TOP_N
 from normfence.operators.current import current_connections as merge_current
-from normfence.plans import archive, lines, observations, registry
+from normfence.plans import archive, lines, observations, registry, reviews
 from normfence.plans.model import load_model
 from normfence.session import run_folder
 from normfence.sources.tables import layout_feature_names, read_table
@@ -257,6 +257,27 @@ def score_fixed(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("obs_id", "score")
 
 
+# ----- reviews of models and flags ----------------------------------------------
+def explain_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each flagged connection was flagged: its three most unusual features, as seen and as expected."""
+    return reviews.explain_outliers(_connections(spark, folder), _model(spark, folder), layout_feature_names(spark, folder))
+
+
+def version_switch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Connections whose flag changes between the two latest versions of each stored model."""
+    return reviews.switched_flags(_connections(spark, folder), _models(spark, folder))
+
+
+def sensor_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Connections that are unusual for their own sensor; stores one model per sensor."""
+    return reviews.sensor_outliers(_connections(spark, folder), run_folder(spark, "sensor-models"))
+
+
+def rolling_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly detection counts of models trained only on earlier traffic."""
+    return reviews.rolling_backtest(_connections(spark, folder))
+
+
 # ----- delivered lines ----------------------------------------------------------
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "conn_lines")

@@ -19,12 +19,15 @@ from normfence.session import materialize
 _PART = "_part"
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
-    """``df`` with ``name``: 1, 2, ... following ``order`` (which should be a total order)."""
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_no", kind: str = "int") -> DataFrame:
+    """``df`` with ``name``: 1, 2, ... following ``order`` (which should be a total order).
+
+    ``kind`` is the type of the numbers; take ``long`` where there may be over two billion rows.
+    """
     placed = materialize(df.orderBy(*order).withColumn(_PART, F.spark_partition_id()), "ordered")
     sizes = {r[_PART]: r["n"] for r in placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()}
     parts = sorted(sizes)
     starts = dict(zip(parts, [0, *accumulate(sizes[p] for p in parts)]))
     offset = F.element_at(F.create_map(*[x for p in parts for x in (F.lit(p), F.lit(starts[p]))]), F.col(_PART)) if parts else F.lit(0)
     within = F.row_number().over(Window.partitionBy(_PART).orderBy(*order))
-    return placed.select("*", (within + offset).cast("int").alias(name)).drop(_PART)
+    return placed.select("*", (within + offset).cast(kind).alias(name)).drop(_PART)
