@@ -15,12 +15,12 @@ the map side, so a key holding a large share of rows does not overload one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normfence.layout import FEATURE_NAMES
+from normfence.layout import CATEGORICAL_NAMES, FEATURE_NAMES
 
 TIE = "_tie"
 _ORDER = "_order"
@@ -69,10 +69,11 @@ def pick_rows(
 
 
 def _prepare(df: DataFrame, key: str, order: Sequence[str], payload: Mapping[str, Column] | Sequence[str],
-             tie_columns: Sequence[str] | None = None):
+             tie_columns: Sequence[str] | Column | None = None):
     if not isinstance(payload, Mapping):
         payload = {name: F.col(name) for name in payload}
-    cols = [F.col(key), *[F.col(c) for c in order if c != key], row_hash(df, tie_columns).alias(TIE)]
+    tie = tie_columns if isinstance(tie_columns, Column) else row_hash(df, tie_columns)
+    cols = [F.col(key), *[F.col(c) for c in order if c != key], tie.alias(TIE)]
     cols += [expr.alias(name) for name, expr in payload.items() if name != key and name not in order]
     names = [n for n in payload if n != key]
     return df.select(*cols), names
@@ -84,7 +85,7 @@ def latest_per_key(
     version: str,
     payload: Mapping[str, Column] | Sequence[str],
     count_copies: bool = False,
-    tie_columns: Sequence[str] | None = None,
+    tie_columns: Sequence[str] | Column | None = None,
 ) -> DataFrame:
     """One row per ``key``: the one with the greatest ``version``; exact copies collapse."""
     prepared, names = _prepare(df, key, [version], payload, tie_columns)
@@ -105,6 +106,21 @@ def first_per_key(
 
 # The columns an archive row's content is judged by: its features and its label.
 ARCHIVE_CONTENT = (*FEATURE_NAMES, "label")
+# What else tells two rows apart; it only matters to reports that return one of these.
+ARCHIVE_ORIGIN = ("sensor_id", "captured_at", *CATEGORICAL_NAMES)
+
+
+def archive_tie(connections: DataFrame, returned: Iterable[str]) -> Column:
+    """The tie-break between archive rows: by content, then by origin if the report returns any of it.
+
+    The content decides first in both forms, so all reports agree on the row, and most of them need
+    not read the origin columns.
+    """
+    content = row_hash(connections, ARCHIVE_CONTENT)
+    origin = [c for c in ARCHIVE_ORIGIN if c in connections.columns]
+    if set(origin).isdisjoint(returned):
+        return content
+    return F.struct(content.alias("content"), row_hash(connections, origin).alias("origin"))
 
 
 def current_connections(connections: DataFrame, payload: Mapping[str, Column] | Sequence[str] | None = None,
@@ -113,13 +129,13 @@ def current_connections(connections: DataFrame, payload: Mapping[str, Column] |
 
     The current row is the one with the latest ``ingested_at``; exact copies count
     once. Revisions with the same ``ingested_at`` are told apart by a hash of their
-    features and label, the same way in every report. With no payload every
+    features and label, then of their origin, the same way in every report. With no payload every
     column is kept, in the table's column order.
     """
     if payload is None:
         payload = [c for c in connections.columns if c != "conn_id"]
     return latest_per_key(connections, "conn_id", "ingested_at", payload, count_copies=count_copies,
-                          tie_columns=ARCHIVE_CONTENT)
+                          tie_columns=archive_tie(connections, payload))
 
 
 DELIVERY_ORDER = ("batch_seq", "arrived_at")

@@ -21,7 +21,7 @@ from normfence.functions.vectors import column_features, columns_valid, pack, st
 from normfence.layout import CATEGORICAL_NAMES, DEFAULT_TOP_N, FEATURE_NAMES, NORMAL_LABEL
 from normfence.operators import clustering, profile, threshold
 from normfence.operators.ordering import number_rows
-from normfence.operators.current import ARCHIVE_CONTENT, TIE, current_connections, pick_rows, row_hash
+from normfence.operators.current import TIE, archive_tie, current_connections, pick_rows
 from normfence.plans.model import EmptyBaselineError, OutlierModel, fit
 from normfence.session import materialize, small_frame
 
@@ -79,7 +79,7 @@ def scored_current(
     """
     keep = ["conn_id", "ingested_at", TIE, *[c for c in extra if c not in ("conn_id", "ingested_at")]]
     prepared = connections.select(
-        "conn_id", "ingested_at", row_hash(connections, ARCHIVE_CONTENT).alias(TIE), *names,
+        "conn_id", "ingested_at", archive_tie(connections, extra).alias(TIE), *names,
         *[c for c in extra if c not in ("conn_id", "ingested_at") and c not in names],
     )
     xs = column_features(names)

@@ -142,17 +142,25 @@ class OutlierModel:
             F.when(F.col("valid"), F.col("score")).alias("score"),
         )
 
-    def transform(self, df: DataFrame, features: str | Sequence[str] | None = None) -> DataFrame:
+    def transform(self, df: DataFrame, features: str | Sequence[str] | None = None, prefix: str = "") -> DataFrame:
         """Add ``cluster``, ``score`` and ``is_outlier`` to every row of ``df``.
 
+        ``prefix`` starts the three names, to keep the results of several models apart. Columns of
+        ``df`` with the same names are replaced.
+
         Rows whose features are missing, non-finite or of the wrong width get null
         in all three. Runs no action, so it also works on streaming DataFrames.
         """
         xs, valid = self.features_of(df, features)
-        scored = self.score_frame(df, xs, valid, df.columns)
-        return scored.select(
-            *df.columns, "cluster", "score", F.when(F.col("valid"), self.flag(F.col("score"))).alias("is_outlier")
-        )
+        found = {
+            f"{prefix}cluster": F.col("cluster"),
+            f"{prefix}score": F.col("score"),
+            f"{prefix}is_outlier": F.when(F.col("valid"), self.flag(F.col("score"))),
+        }
+        held = {f"_held_{c}": c for c in df.columns if c not in found}
+        rows = df.select("*", *[F.col(c).alias(h) for h, c in held.items()])
+        scored = self.score_frame(rows, xs, valid, list(held))
+        return scored.select(*[F.col(h).alias(c) for h, c in held.items()], *[v.alias(c) for c, v in found.items()])
 
     # ----- storage -------------------------------------------------------
     def with_scaling(self, means: Sequence[float], stddevs: Sequence[float]) -> OutlierModel:

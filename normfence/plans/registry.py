@@ -12,7 +12,9 @@ They carry no scaling statistics.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -142,8 +144,13 @@ def export_text_models(models: DataFrame) -> DataFrame:
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """All versions stored under a registry folder."""
-    return spark.read.schema(REGISTRY_SCHEMA).parquet(path)
+    """All versions stored under a registry folder; none where nothing has been stored yet."""
+    try:
+        return spark.read.schema(REGISTRY_SCHEMA).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in REGISTRY_SCHEMA])
 
 
 def append_version(
@@ -156,13 +163,10 @@ def append_version(
 ) -> OutlierModel:
     """Store ``model`` as a new version of ``model_name``; earlier versions stay as they are.
 
-    The new ``model_id`` is one more than the largest stored id. The row is
+    The new ``model_id`` is random, so trainings that finish together do not share one. The row is
     written by one append job: Spark's file commit makes the new file visible only
     when the job succeeds, so a failed run leaves the registry unchanged.
     """
-    existing = read_registry(spark, registry_path)
-    top = existing.agg(F.max("model_id").alias("m")).first()["m"]
-    new_id = 1 if top is None else int(top) + 1
     when = trained_at or dt.datetime.now(dt.timezone.utc)
     stored = OutlierModel(
         feature_names=model.feature_names,
@@ -172,7 +176,7 @@ def append_version(
         centroids=model.centroids,
         top_n=model.top_n,
         threshold=model.threshold,
-        model_id=new_id,
+        model_id=uuid.uuid4().int >> 65,
         model_name=model_name,
         trained_at=when,
         normal_label=normal_label,

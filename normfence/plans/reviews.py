@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from normfence.functions.vectors import column_features, columns_valid, pack, with_nearest
 from normfence.layout import DEFAULT_TOP_N, FEATURE_NAMES, NORMAL_LABEL
 from normfence.operators import profile, threshold
-from normfence.operators.current import ARCHIVE_CONTENT, TIE, current_connections, pick_rows, row_hash
+from normfence.operators.current import TIE, archive_tie, current_connections, pick_rows
 from normfence.operators.ordering import number_rows
 from normfence.plans.archive import is_normal, standardized_columns
 from normfence.plans.model import OutlierModel
@@ -29,7 +29,7 @@ _BACKTEST_COLUMNS = [
 
 
 def _prepared(connections: DataFrame, names: Sequence[str], *extra: str) -> DataFrame:
-    tie = row_hash(connections, ARCHIVE_CONTENT).alias(TIE)
+    tie = archive_tie(connections, extra).alias(TIE)
     return connections.select("conn_id", "ingested_at", tie, *extra, *[F.col(n).cast("double").alias(n) for n in names])
 
 
@@ -108,15 +108,15 @@ def switched_flags(connections: DataFrame, models: DataFrame, names: Sequence[st
     )
 
 
-def _valid_current(connections: DataFrame, names: Sequence[str], normal_label: str, **extra: Column) -> DataFrame:
+def _valid_current(connections: DataFrame, names: Sequence[str], normal_label: str, extra: str) -> DataFrame:
     """A stored table of the valid current rows with ``label``, ``normal``, ``extra`` and the features."""
     xs = column_features(names)
     valid = columns_valid(xs)
-    payload = {"values": F.when(valid, pack(xs)), "label": F.col("label"), **extra}
+    payload = {"values": F.when(valid, pack(xs)), "label": F.col("label"), extra: F.col(extra)}
     current = current_connections(connections, payload).where("values is not null")
     features = [F.get("values", F.lit(j)).alias(n) for j, n in enumerate(names)]
     normal = is_normal(F.col("label"), normal_label).alias("normal")
-    return materialize(current.select("conn_id", "label", normal, *extra, *features), "valid-current")
+    return materialize(current.select("conn_id", "label", normal, extra, *features), "valid-current")
 
 
 def sensor_outliers(
@@ -132,7 +132,7 @@ def sensor_outliers(
     are ranked in one distributed sort, so a sensor with a large share of all rows is spread over many
     tasks. Stores ``models`` (one row per sensor) and ``sensors_without_baseline`` under ``out_folder``.
     """
-    current = _valid_current(connections, names, normal_label, sensor_id=F.col("sensor_id"))
+    current = _valid_current(connections, names, normal_label, "sensor_id")
     statistics = materialize(
         current.where("normal")
         .groupBy("sensor_id")
@@ -186,7 +186,7 @@ def rolling_backtest(
     """
     day = F.floor(F.unix_seconds("captured_at") / 86400)
     monday = F.date_add(F.lit("1970-01-01").cast("date"), (day - F.pmod(day + 3, F.lit(7))).cast("int"))
-    current = _valid_current(connections, names, normal_label, week=monday)
+    current = _valid_current(connections, names, normal_label, "captured_at").withColumn("week", monday)
     results = []
     for week in sorted(r["week"] for r in current.select("week").distinct().collect()):
         train = current.where(F.col("normal") & (F.col("week") < F.lit(week)))

@@ -2,8 +2,8 @@
 
 Intermediate tables, stream checkpoints and sinks created by a job live under the
 folder the cluster names in ``spark.checkpoint.dir``, which must be a shared file
-system on a cluster. Only when the session has none (a local test run) is a fresh
-local folder chosen and registered as the checkpoint folder.
+system on a cluster. Only a local session that has none gets a fresh local folder,
+registered as the checkpoint folder; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors and the driver share")
         configured = tempfile.mkdtemp(prefix="normfence-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

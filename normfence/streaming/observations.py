@@ -4,7 +4,7 @@ The model is loaded once, before the stream starts, and applied as literals in
 the row projection. Each observation counts once, at its first delivery. Per
 micro-batch the job writes, keyed by micro-batch id:
 
-* ``flagged``: first deliveries scored strictly above the threshold;
+* ``flagged``: first deliveries scored strictly above the threshold, with the model version;
 * ``quarantine``: first deliveries whose vector cannot be scored, with the reason;
 * ``batch_counts``: per arrival batch, valid first deliveries and flagged ones
   (a batch whose rows were all re-deliveries still gets a row of zeros);
@@ -41,6 +41,7 @@ OBSERVATION_SCHEMA = T.StructType(
 )
 
 FLAGGED = "obs_id BIGINT, batch_seq INT, label STRING, score DOUBLE"
+ALERTS = f"{FLAGGED}, threshold DOUBLE, model_id BIGINT"
 QUARANTINE = "obs_id BIGINT, batch_seq INT, reason STRING, width INT"
 BATCH_COUNTS = "batch_seq INT, n_scored BIGINT, n_flagged BIGINT"
 HOURLY = "window_start TIMESTAMP, n_scored BIGINT, n_flagged BIGINT"
@@ -82,7 +83,10 @@ def start_scoring(
         first = first_new_deliveries(batch, "obs_id", _PAYLOAD).persist()
         try:
             write_batch_output(
-                first.where(F.col("valid") & F.col("flagged")).select("obs_id", "batch_seq", "label", "score"),
+                first.where(F.col("valid") & F.col("flagged")).select(
+                    "obs_id", "batch_seq", "label", "score",
+                    F.lit(float(model.threshold)).alias("threshold"), F.lit(model.model_id).cast("bigint").alias("model_id"),
+                ),
                 f"{out}/flagged", batch_id,
             )
             write_batch_output(
@@ -143,6 +147,11 @@ def flagged(spark: SparkSession, out: str) -> DataFrame:
     return read_sink(spark, f"{out}/flagged", FLAGGED)
 
 
+def alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Every flagged observation with the threshold and id of the model version that flagged it."""
+    return read_sink(spark, f"{out}/flagged", ALERTS)
+
+
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
     return read_sink(spark, f"{out}/quarantine", QUARANTINE)
 
