@@ -20,7 +20,7 @@ from normfence.llm.decontamination import contamination
 from normfence.llm.exact_copies import exact_copies
 from normfence.llm.language_model import CONTEXT, byte_grams, log_probabilities, make_level, score_texts
 from normfence.llm.packing import pack_documents
-from normfence.llm.passages import compact_windows, repeated_passages
+from normfence.llm.passages import compact_windows, repeated_passages, shared_parts
 from normfence.llm.personal_data import find_personal_data, pattern_spans, train_span_tagger
 from normfence.llm.similar_texts import similar_texts
 from normfence.llm.toxicity import score_toxicity, train_tagger
@@ -226,6 +226,16 @@ def test_compact_windows_cover_each_run_once():
             assert sum(a <= first and c == lowest and last <= b for a, c, b in found) == 1
 
 
+def test_shared_parts_splits_at_gaps():
+    words = np.random.default_rng(5).integers(0, 1 << 60, 1000).astype(np.uint64)
+    first, second, between = words[:56], words[100:156], words[200:400]
+    near = [np.concatenate([part[:26], words[at : at + 5], part[31:]]) for part, at in ((first, 500), (second, 600))]
+    own, other = np.concatenate([first, second]), np.concatenate([near[0], between, near[1]])
+    for pair in ((own, other), (other, own)):
+        found = sorted(shared_parts(*pair, 0.8, 46))
+        assert len(found) == 2 and all(b - a >= 50 and d - c >= 50 for a, b, c, d, _ in found)
+
+
 def test_repeated_passages(docs):
     found = defaultdict(set)
     for r in repeated_passages(docs).collect():
