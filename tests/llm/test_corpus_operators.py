@@ -245,6 +245,21 @@ def test_repeated_passages(docs):
     assert not set(found) & {*range(12), None, 60, 61, 62, 63, 64}
 
 
+def passage_links(spark, texts):
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return {(r["doc_id"], r["other_doc_id"]) for r in found}
+
+
+def test_nested_passages_with_different_partners(spark):
+    inner, left, right = prose(40, 60), prose(41, 40), prose(42, 40)
+    a, b = f"{left} {inner}", f"{inner} {right}"
+    links = passage_links(spark, [f"{a} {prose(43, 20)}", f"{b} {prose(44, 20)}", f"{prose(45, 20)} {a}", f"{prose(46, 20)} {b}"])
+    near = defaultdict(set)
+    for x, y in links:
+        near[x].add(y)
+    assert all(y in near[x] or near[x] & near[y] for x in range(4) for y in range(4) if x != y)
+
+
 def test_pipeline_on_odd_and_empty_tables(spark, docs, scratch):
     labels = spark.createDataFrame([(k, 1, 0) for k in range(12)], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{scratch}/labels.parquet")
