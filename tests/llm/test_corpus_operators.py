@@ -250,6 +250,23 @@ def passage_links(spark, texts):
     return {(r["doc_id"], r["other_doc_id"]) for r in found}
 
 
+def test_near_copy_of_a_popular_passage(spark):
+    passage = prose(20, 60)
+    changed = passage.split()
+    changed[30] = "changed"
+    texts = [f"{prose(1000 + k, 30)} {passage} {prose(2000 + k, 30)}" for k in range(80)]
+    links = passage_links(spark, [*texts, f"{prose(21, 30)} {' '.join(changed)} {prose(22, 30)}"])
+    assert {a for a, _ in links} == set(range(81))
+
+
+def test_passage_that_others_quote_in_part(spark):
+    passage = prose(30, 50)
+    quote = " ".join(passage.split()[5:40])
+    texts = [f"{prose(3000 + k, 40)} {quote} {prose(4000 + k, 40)}" for k in range(40)]
+    links = passage_links(spark, [*texts, f"{prose(31, 40)} {passage}", f"{passage} {prose(32, 40)}"])
+    assert links == {(40, 41), (41, 40)}
+
+
 def test_nested_passages_with_different_partners(spark):
     inner, left, right = prose(40, 60), prose(41, 40), prose(42, 40)
     a, b = f"{left} {inner}", f"{inner} {right}"
