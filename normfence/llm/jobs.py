@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from normfence.llm.decontamination import contamination
 from normfence.llm.exact_copies import exact_copies
 from normfence.llm.language_model import score_texts
+from normfence.llm.licenses import scan_licenses
 from normfence.llm.packing import pack_documents
 from normfence.llm.passages import repeated_passages
 from normfence.llm.personal_data import KINDS, find_personal_data, fit_span_tagger
@@ -26,6 +27,13 @@ URL_RULES = (
     ("org", "/fr/", "allow"),
 )
 
+LICENSE_PHRASES = (
+    ("gnu general public license", "gpl"),
+    ("apache license", "apache"),
+    ("cc by", "cc-by"),
+    ("mit license", "mit"),
+)
+
 
 def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document packed into sequences of 2,048 words that mix sources and hold no copies."""
@@ -124,3 +132,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(_fold(7) == 2, F.lit(False))
     scores = score_texts(read_table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: where four common licenses are named, and the labels of all licenses found."""
+    found = scan_licenses(read_table(spark, folder, "documents"), LICENSE_PHRASES)
+    labels = lambda *finds: F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.transform(f, lambda m: m["label"]) for f in finds]))), ",")
+    starts = F.transform("phrases", lambda p: p["start"].cast("long"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels("phrases").alias("base_labels"),
+        labels("phrases", "detections").alias("labels"),
+        F.col("confidence").alias("score"),
+        "detections",
+    )
