@@ -27,18 +27,32 @@ class Moments:
     n_invalid: int = 0
 
 
+def mean_of(x: Column) -> Column:
+    """The mean, and exactly the value itself where all values are equal.
+
+    Sums over several tasks are rounded, so a plain average of a constant may be off by a rounding
+    error, which standardizing would blow up.
+    """
+    return F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x))
+
+
+def deviation_of(x: Column) -> Column:
+    """The population deviation, and exactly 0 where all values are equal."""
+    return F.when(F.min(x) == F.max(x), F.lit(0.0)).otherwise(F.stddev_pop(x))
+
+
 def moments(df: DataFrame, xs: Sequence[Column], valid: Column | None = None) -> Moments:
     """Row count, means and population deviations of the given features, in one pass.
 
-    ``stddev_pop`` uses a streaming central-moment update, so a feature that is
-    constant gets a deviation of exactly 0 rather than a cancellation residue.
+    A feature that is constant gets a deviation of exactly 0, however its rows are
+    spread over tasks.
     With ``valid``, the rows where it is false are counted as ``n_invalid``.
     """
     exprs = [F.count(F.lit(1)).alias("n")]
     if valid is not None:
         exprs.append(F.count_if(~valid).alias("bad"))
-    exprs += [F.avg(x).alias(f"m{j}") for j, x in enumerate(xs)]
-    exprs += [F.stddev_pop(x).alias(f"s{j}") for j, x in enumerate(xs)]
+    exprs += [mean_of(x).alias(f"m{j}") for j, x in enumerate(xs)]
+    exprs += [deviation_of(x).alias(f"s{j}") for j, x in enumerate(xs)]
     row = df.agg(*exprs).first()
     n = int(row["n"])
     bad = int(row["bad"]) if valid is not None else 0
@@ -53,14 +67,6 @@ def moments(df: DataFrame, xs: Sequence[Column], valid: Column | None = None) ->
     )
 
 
-_TOTALS = {
-    "sum": lambda x: F.sum(x),
-    "sum_squares": lambda x: F.sum(x * x),
-    "mean": lambda x: F.avg(x),
-    "stddev": lambda x: F.stddev_pop(x),
-}
-
-
 def unpivot(df: DataFrame, xs: Sequence[Column], names: Sequence[str]) -> DataFrame:
     """One row per input row and feature: ``feature_pos``, ``name``, ``x``."""
     cells = [
@@ -73,8 +79,8 @@ def unpivot(df: DataFrame, xs: Sequence[Column], names: Sequence[str]) -> DataFr
 _TOTALS = {
     "sum": lambda x: F.sum(x),
     "sum_squares": lambda x: F.sum(x * x),
-    "mean": lambda x: F.avg(x),
-    "stddev": lambda x: F.stddev_pop(x),
+    "mean": mean_of,
+    "stddev": deviation_of,
 }
 
 
@@ -111,8 +117,8 @@ def feature_profile(df: DataFrame, xs: Sequence[Column], names: Sequence[str]) -
             F.count(finite_x).cast("bigint").alias("n_finite"),
             F.min(finite_x).alias("min_value"),
             F.max(finite_x).alias("max_value"),
-            F.avg(finite_x).alias("mean_value"),
-            F.stddev_pop(finite_x).alias("stddev_value"),
+            mean_of(finite_x).alias("mean_value"),
+            deviation_of(finite_x).alias("stddev_value"),
         )
     )
 

@@ -138,8 +138,8 @@ def sensor_outliers(
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("n_rows"),
-            F.array(*[F.avg(n) for n in names]).alias("means"),
-            F.array(*[F.stddev_pop(n) for n in names]).alias("stddevs"),
+            F.array(*[profile.mean_of(F.col(n)) for n in names]).alias("means"),
+            F.array(*[profile.deviation_of(F.col(n)) for n in names]).alias("stddevs"),
         ),
         "sensor-statistics",
     )
