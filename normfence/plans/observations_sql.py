@@ -38,10 +38,10 @@ _DIST = " + ".join(f"(z{j} - c[{j + 1}]) * (z{j} - c[{j + 1}])" for j in range(W
 
 def _scored(name: str) -> str:
     return f"""WITH {_model(name)},{_FIRST},
-z AS (SELECT o.obs_id, o.batch_seq, o.label, o.captured_at, o.arrived_at, {_Z}, m.centroids, m.threshold
+z AS (SELECT o.obs_id, o.sensor_id, o.batch_seq, o.label, o.captured_at, o.arrived_at, {_Z}, m.centroids, m.threshold
       FROM first_rows o CROSS JOIN model m WHERE o.valid),
 d AS (SELECT *, list_transform(centroids, lambda c: {_DIST}) AS d FROM z),
-scored AS (SELECT obs_id, batch_seq, label, captured_at, arrived_at, list_min(d) AS score,
+scored AS (SELECT obs_id, sensor_id, batch_seq, label, captured_at, arrived_at, list_min(d) AS score,
                   CAST(list_position(d, list_min(d)) - 1 AS INTEGER) AS cluster,
                   d[1] AS score_first, list_min(d) > threshold AS flagged
            FROM d)"""
@@ -106,3 +106,12 @@ SELECT to_timestamp(floor(epoch(captured_at) / 3600) * 3600) AS window_start,
        count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(captured_at) > 3600000000) AS n_late,
        count(*) FILTER (WHERE flagged AND epoch_us(arrived_at) - epoch_us(captured_at) > 3600000000) AS n_late_flagged
 FROM scored GROUP BY 1"""
+
+STREAM_INCIDENTS_SQL = _scored("edge_baseline") + """,
+marked AS (SELECT *, coalesce(captured_at - lag(captured_at) OVER w >= INTERVAL 30 MINUTE, true) AS starts
+           FROM scored WHERE flagged WINDOW w AS (PARTITION BY sensor_id ORDER BY captured_at, obs_id)),
+numbered AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY sensor_id ORDER BY captured_at, obs_id
+                                                          ROWS UNBOUNDED PRECEDING) AS incident FROM marked)
+SELECT sensor_id, min(captured_at) AS started_at, max(captured_at) AS ended_at, count(*) AS n_flagged,
+       count(*) FILTER (WHERE label IS DISTINCT FROM 'normal.') AS n_true, max(score) AS max_score
+FROM numbered GROUP BY sensor_id, incident"""

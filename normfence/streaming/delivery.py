@@ -13,8 +13,8 @@ then ``arrived_at``). Two branches of one streaming query do this:
 Inside ``foreachBatch`` the first delivery of every new key is picked from the
 rows with the same deterministic rule as the batch jobs. A micro-batch may hold
 several arrival batches and the result is the same as processing them one by
-one. Every sink is written under ``batch_id=<n>`` with overwrite, so a replayed
-micro-batch replaces its own output and never doubles it.
+one. A replayed micro-batch replaces its own output in every sink (see ``sinks``)
+and never doubles it.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from normfence.operators.current import DELIVERY_ORDER, pick_rows
@@ -32,6 +31,19 @@ from normfence.session import tune_codegen
 
 IS_NEW = "_is_new"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB unless the user chose a provider.
+
+    The keys seen so far grow with the stream and would otherwise fill the executors' memory.
+    """
+    if spark.conf.get(_STATE_STORE, _IN_MEMORY).endswith(_IN_MEMORY.rsplit(".", 1)[1]):
+        spark.conf.set(_STATE_STORE, _ON_DISK)
+
 
 def arrival_files(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
     """A file stream of Parquet arrival batches under ``path``, oldest first."""
@@ -58,25 +70,6 @@ def first_new_deliveries(batch: DataFrame, key: str, payload: Sequence[str]) ->
     return first.join(new_keys, key, "left_semi")
 
 
-def write_batch_output(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's rows for one sink, replacing any earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
-
-
-def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """All committed micro-batch outputs of a sink (DDL ``schema``), without ``batch_id``.
-
-    A sink that no micro-batch has written yet reads as an empty table.
-    """
-    try:
-        df = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(sink)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
-    return df.drop("batch_id")
-
-
 def run(
     marked: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
@@ -99,6 +92,7 @@ def run(
         finally:
             batch.unpersist()
 
+    keep_state_on_disk(marked.sparkSession)
     writer = marked.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -20,7 +20,8 @@ from normfence.operators.current import DELIVERY_ORDER, TIE, row_hash
 from normfence.plans.lines import QUARANTINE_COLUMNS, RECORD_COLUMNS
 from normfence.plans.model import OutlierModel
 from normfence.sources.lines import PARSED_COLUMNS, parse_lines
-from normfence.streaming.delivery import first_new_deliveries, mark_new_keys, read_sink, run, write_batch_output
+from normfence.streaming.delivery import first_new_deliveries, mark_new_keys, run
+from normfence.streaming.sinks import SinkWriter, read_sink
 
 LINE_SCHEMA = T.StructType(
     [
@@ -55,11 +56,13 @@ def start_ingest(
     marked = mark_new_keys(parsed_deliveries(stream), "line_id")
     payload = ["sensor_id", "batch_seq", *PARSED_COLUMNS]
 
+    sinks = SinkWriter(out)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         first = first_new_deliveries(batch, "line_id", payload).persist()
         try:
-            write_batch_output(first.where(F.col("reason").isNull()).select(*RECORD_COLUMNS), f"{out}/records", batch_id)
-            write_batch_output(first.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), f"{out}/quarantine", batch_id)
+            sinks.write(first.where(F.col("reason").isNull()).select(*RECORD_COLUMNS), "records", batch_id)
+            sinks.write(first.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), "quarantine", batch_id)
         finally:
             first.unpersist()
 
@@ -84,19 +87,21 @@ def start_validation(
     marked = mark_new_keys(scored, "line_id")
     payload = ["batch_seq", "n_fields", "reason", "label", "score", "flagged"]
 
+    sinks = SinkWriter(out)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         first = first_new_deliveries(batch, "line_id", payload).persist()
         try:
             hits = first.where(F.col("reason").isNull() & F.col("flagged"))
-            write_batch_output(hits.select("line_id", "batch_seq", "label", "score"), f"{out}/flagged", batch_id)
-            write_batch_output(first.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), f"{out}/quarantine", batch_id)
+            sinks.write(hits.select("line_id", "batch_seq", "label", "score"), "flagged", batch_id)
+            sinks.write(first.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), "quarantine", batch_id)
             present = batch.where(~F.col("_is_new")).select("batch_seq").distinct()
             counts = hits.groupBy("batch_seq").agg(F.count(F.lit(1)).cast("bigint").alias("n_flagged"))
-            write_batch_output(
+            sinks.write(
                 present.join(counts, "batch_seq", "left").select(
                     "batch_seq", F.coalesce("n_flagged", F.lit(0)).cast("bigint").alias("n_flagged")
                 ),
-                f"{out}/batch_counts", batch_id,
+                "batch_counts", batch_id,
             )
         finally:
             first.unpersist()

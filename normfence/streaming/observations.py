@@ -8,15 +8,12 @@ micro-batch the job writes, keyed by micro-batch id:
 * ``quarantine``: first deliveries whose vector cannot be scored, with the reason;
 * ``batch_counts``: per arrival batch, valid first deliveries and flagged ones
   (a batch whose rows were all re-deliveries still gets a row of zeros);
-* ``hourly``: running totals per UTC hour of capture time, the previous
-  micro-batch's totals plus this one's. Late observations land in their capture
-  hour whenever they arrive; the number of hours is small, so the totals table
-  stays small.
+* ``hourly``: counts per UTC hour of capture time, added up when they are read or
+  compacted. Late observations land in their capture hour whenever they arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +23,8 @@ from normfence.functions.vectors import array_features, array_valid
 from normfence.operators.current import DELIVERY_ORDER, TIE, row_hash
 from normfence.plans.model import OutlierModel
 from normfence.plans.observations import OBSERVATION_CONTENT, vector_problem
-from normfence.streaming.delivery import first_new_deliveries, mark_new_keys, read_sink, run, write_batch_output
+from normfence.streaming.delivery import first_new_deliveries, mark_new_keys, run
+from normfence.streaming.sinks import SinkWriter, read_sink
 
 OBSERVATION_SCHEMA = T.StructType(
     [
@@ -54,11 +52,23 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
 
 
-def scored_deliveries(stream: DataFrame, model: OutlierModel) -> DataFrame:
+def _hourly_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start").agg(
+        F.sum("n_scored").cast("bigint").alias("n_scored"), F.sum("n_flagged").cast("bigint").alias("n_flagged")
+    )
+
+
+def bad_vectors(first: DataFrame) -> DataFrame:
+    """First deliveries whose vector cannot be scored, with the reason."""
+    width = F.when(F.col("reason") != "null_vector", F.col("width")).alias("width")
+    return first.where(F.col("reason").isNotNull()).select("obs_id", "batch_seq", "reason", width)
+
+
+def scored_deliveries(stream: DataFrame, model: OutlierModel, *extra: str) -> DataFrame:
     """Every delivered row with validity, reason, score and flag (no action; works on streams)."""
-    keep = ["obs_id", *DELIVERY_ORDER, TIE, "captured_at", "label", "reason", "width"]
+    keep = ["obs_id", *DELIVERY_ORDER, TIE, "captured_at", "label", *extra, "reason", "width"]
     prepared = stream.select(
-        "obs_id", *DELIVERY_ORDER, row_hash(stream, OBSERVATION_CONTENT).alias(TIE), "captured_at", "label", "features",
+        "obs_id", *DELIVERY_ORDER, row_hash(stream, OBSERVATION_CONTENT).alias(TIE), "captured_at", "label", *extra, "features",
         vector_problem(F.col("features"), model.width).alias("reason"),
         F.size("features").cast("int").alias("width"),
     )
@@ -77,71 +87,44 @@ def start_scoring(
 ) -> StreamingQuery:
     """Start the observation scoring query; sinks are written under ``out``."""
     marked = mark_new_keys(scored_deliveries(stream, model), "obs_id")
+    sinks = SinkWriter(out, {"hourly": _hourly_totals})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = first_new_deliveries(batch, "obs_id", _PAYLOAD).persist()
         try:
-            write_batch_output(
+            sinks.write(
                 first.where(F.col("valid") & F.col("flagged")).select(
                     "obs_id", "batch_seq", "label", "score",
                     F.lit(float(model.threshold)).alias("threshold"), F.lit(model.model_id).cast("bigint").alias("model_id"),
                 ),
-                f"{out}/flagged", batch_id,
-            )
-            write_batch_output(
-                first.where(F.col("reason").isNotNull()).select(
-                    "obs_id", "batch_seq", "reason", F.when(F.col("reason") != "null_vector", F.col("width")).alias("width")
-                ),
-                f"{out}/quarantine", batch_id,
+                "flagged", batch_id,
             )
+            sinks.write(bad_vectors(first), "quarantine", batch_id)
             present = batch.where(~F.col("_is_new")).select("batch_seq").distinct()
             counts = first.groupBy("batch_seq").agg(
                 F.count_if(F.col("valid")).cast("bigint").alias("n_scored"),
                 F.count_if(F.col("valid") & F.col("flagged")).cast("bigint").alias("n_flagged"),
             )
-            write_batch_output(
+            sinks.write(
                 present.join(counts, "batch_seq", "left").select(
                     "batch_seq",
                     F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"),
                     F.coalesce("n_flagged", F.lit(0)).cast("bigint").alias("n_flagged"),
                 ),
-                f"{out}/batch_counts", batch_id,
+                "batch_counts", batch_id,
             )
             partial = first.where(F.col("valid")).groupBy(utc_hour(F.col("captured_at")).alias("window_start")).agg(
                 F.count(F.lit(1)).cast("bigint").alias("n_scored"),
                 F.count_if(F.col("flagged")).cast("bigint").alias("n_flagged"),
             )
-            previous = _previous_totals(spark, f"{out}/hourly", batch_id)
-            totals = previous.unionByName(partial).groupBy("window_start").agg(
-                F.sum("n_scored").cast("bigint").alias("n_scored"), F.sum("n_flagged").cast("bigint").alias("n_flagged")
-            )
-            write_batch_output(totals, f"{out}/hourly", batch_id)
+            sinks.write(partial, "hourly", batch_id)
         finally:
             first.unpersist()
 
     return run(marked, handle, checkpoint, available_now, processing_time)
 
 
-def _previous_totals(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
-    """Running totals written by the micro-batch before ``batch_id`` (empty before the first).
-
-    Every micro-batch writes them, so missing totals are an error and never count as zero.
-    """
-    if batch_id == 0:
-        return spark.createDataFrame(spark.sparkContext.emptyRDD(), HOURLY)
-    return spark.read.schema(HOURLY).parquet(f"{sink}/batch_id={batch_id - 1}")
-
-
-def read_versions(spark: SparkSession, sink: str) -> DataFrame:
-    try:
-        return spark.read.schema(f"{HOURLY}, batch_id BIGINT").parquet(sink)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame(spark.sparkContext.emptyRDD(), f"{HOURLY}, batch_id BIGINT")
-
-
 def flagged(spark: SparkSession, out: str) -> DataFrame:
     """Every flagged observation written so far."""
     return read_sink(spark, f"{out}/flagged", FLAGGED)
@@ -165,9 +148,5 @@ def batch_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest running totals per capture hour."""
-    versions = read_versions(spark, f"{out}/hourly")
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return spark.createDataFrame(spark.sparkContext.emptyRDD(), HOURLY)
-    return versions.where(F.col("batch_id") == F.lit(latest)).select("window_start", "n_scored", "n_flagged")
+    """Scored and flagged observations per capture hour, so far."""
+    return _hourly_totals(read_sink(spark, f"{out}/hourly", HOURLY))

@@ -3,13 +3,12 @@
 import datetime as dt
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from normfence.operators.clustering import fit_centroids, refine, summarize
 from normfence.plans.registry import version_changes
 from normfence.sources.lines import PLAIN_NUMBER
-from normfence.streaming.observations import _previous_totals
+from normfence.streaming.observations import hourly_counts
 
 
 def test_no_centroid_stays_empty(spark):
@@ -29,9 +28,10 @@ def test_a_number_ends_with_its_last_digit(spark):
 
 
 def test_missing_totals_are_an_error(spark, scratch):
-    assert _previous_totals(spark, f"{scratch}/hourly", 0).count() == 0
-    with pytest.raises(AnalysisException):
-        _previous_totals(spark, f"{scratch}/hourly", 3).count()
+    assert hourly_counts(spark, scratch).count() == 0
+    spark.range(0).selectExpr("current_timestamp() window_start", "id n_scored", "id n_flagged").write.parquet(f"{scratch}/hourly/batches=3-3")
+    with pytest.raises(ValueError, match="before 3"):
+        hourly_counts(spark, scratch)
 
 
 def test_version_changes(spark):
