@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from normfence.layout import DEFAULT_RESTARTS, DEFAULT_TOP_N
 from normfence.operators.current import current_connections as merge_current
-from normfence.plans import archive, lines, observations, registry, reviews
+from normfence.plans import archive, context, evaluation, lines, observations, registry, reviews
 from normfence.plans.model import load_model
 from normfence.session import run_folder
 from normfence.sources.tables import layout_feature_names, read_table
@@ -335,3 +335,35 @@ def model_text_import(spark: SparkSession, folder: str) -> DataFrame:
 def model_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored model's first centroid and threshold in the legacy one-line form."""
     return registry.export_text_models(_models(spark, folder))
+
+
+# ----- choosing a model, and connections in time ------------------------------
+def choose_k_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost and detection of models with 1, 2, 4 and 8 centroids, to choose how many a model needs."""
+    return evaluation.compare_cluster_counts(_connections(spark, folder), names=layout_feature_names(spark, folder))
+
+
+def compare_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored model version judged over all possible thresholds, with its best threshold."""
+    models = read_table(spark, folder, "models")
+    return evaluation.compare_versions(_connections(spark, folder), models, run_folder(spark, "version-curves"))
+
+
+def flag_rate_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """How often traffic is flagged by protocol, service, connection status and every combination."""
+    return evaluation.flag_rates(_connections(spark, folder), _model(spark, folder))
+
+
+def sensor_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The most connections each sensor had open at once, and when."""
+    return context.peak_load(_connections(spark, folder))
+
+
+def alert_context_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alert with its sensor's open connections, last hour and day, and the alert before it."""
+    return context.alert_context(_connections(spark, folder), _model(spark, folder))
+
+
+def score_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows scored by the model version that was in force when they were captured."""
+    return context.score_in_force(_connections(spark, folder), read_table(spark, folder, "models"), BASELINE_MODEL)

@@ -2,26 +2,25 @@
 
 For one centroid the k-means optimum is the mean, computed in one aggregation.
 For several, MLlib's k-means is run once per seed and the lowest-cost fit is kept,
-then finished with exact Lloyd steps written as grouped aggregations: assign each
-row to its nearest centroid (lowest index on ties) and replace each centroid by
-the mean of its rows, until nothing moves. Every step is one pass with partial
-aggregation and a shuffle of at most k rows per task; only the k centroids reach
-the driver.
+then finished with exact Lloyd steps: assign each row to its nearest centroid
+(lowest index on ties) and replace each centroid by the mean of its rows, until
+nothing moves. Every step is one pass in which a task reduces its rows to at most
+one per centroid; only the k centroids reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from normfence.functions.vectors import with_nearest
-
 Centroids = tuple[tuple[float, ...], ...]
 
 
@@ -39,25 +38,61 @@ def mean_centroid(z_df: DataFrame, zcols: Sequence[str]) -> Centroids:
     return (tuple(float(row[c]) for c in zcols),)
 
 
-def _lloyd_step(z_df: DataFrame, zcols: Sequence[str], centroids: Centroids) -> tuple[Centroids, list[int]]:
-    rows = (
-        with_nearest(z_df, zcols, centroids, keep=list(zcols))
-        .groupBy("cluster")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in zcols])
-        .collect()
-    )
-    by_cluster = {r["cluster"]: r for r in rows}
-    new = []
-    counts = []
-    for i, old in enumerate(centroids):
-        r = by_cluster.get(i)
-        if r is None:
-            new.append(old)
-            counts.append(0)
-        else:
-            new.append(tuple(float(r[c]) for c in zcols))
-            counts.append(int(r["n"]))
-    return tuple(new), counts
+def _distances(batch: pa.RecordBatch, zcols: Sequence[str], centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a batch, and their squared distance to every centroid."""
+    z = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in zcols])
+    return z, np.stack([((z - center) ** 2).sum(axis=1) for center in centers], axis=1)
+
+
+def nearest(z_df: DataFrame, zcols: Sequence[str], centroids: Centroids, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` with each row's nearest centroid (lowest index on ties) and squared distance ``score``.
+
+    Centroids are data here, not generated code, so a search that tries many of them compiles nothing anew.
+    """
+    centers = np.array(centroids)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distances = _distances(batch, zcols, centers)[1]
+            found = [pa.array(distances.argmin(axis=1).astype(np.int32)), pa.array(distances.min(axis=1))]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keep), *found], [*keep, "cluster", "score"])
+
+    kept = "".join(f"{c} {z_df.schema[c].dataType.simpleString()}, " for c in keep)
+    return z_df.select(*keep, *zcols).mapInArrow(task, f"{kept}cluster int, score double")
+
+
+def _cluster_sums(z_df: DataFrame, zcols: Sequence[str], centroids: Centroids) -> dict[int, Row]:
+    """Per cluster with rows: ``n``, ``cost``, the sum of every column, and the row farthest from its centroid.
+
+    Each task reduces its rows to one per cluster, so only k rows a task are shuffled.
+    """
+    centers, width = np.array(centroids), len(zcols)
+    sums = [f"sum_{j}" for j in range(width)]
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, cost, totals = np.zeros(len(centers), np.int64), np.zeros(len(centers)), np.zeros((len(centers), width))
+        far, far_rows = np.full(len(centers), -1.0), np.zeros((len(centers), width))
+        for batch in batches:
+            z, distances = _distances(batch, zcols, centers)
+            own, least = distances.argmin(axis=1), distances.min(axis=1)
+            for i in np.unique(own):
+                rows = np.flatnonzero(own == i)
+                n[i], cost[i], totals[i] = n[i] + len(rows), cost[i] + least[rows].sum(), totals[i] + z[rows].sum(axis=0)
+                last = rows[least[rows].argmax()]
+                if least[last] > far[i]:
+                    far[i], far_rows[i] = least[last], z[last]
+        found = np.flatnonzero(n)
+        columns = [found.astype(np.int32), n[found], cost[found], far[found], *totals[found].T]
+        yield pa.RecordBatch.from_arrays(
+            [*map(pa.array, columns), pa.array(far_rows[found].tolist(), pa.list_(pa.float64()))],
+            ["cluster", "n", "cost", "far", *sums, "far_row"],
+        )
+
+    schema = f"cluster int, n long, cost double, far double, {', '.join(f'{s} double' for s in sums)}, far_row array<double>"
+    parts = z_df.select(*zcols).mapInArrow(task, schema)
+    farthest = F.max(F.struct("far", "far_row")).alias("farthest")
+    rows = parts.groupBy("cluster").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), farthest, *[F.sum(s).alias(s) for s in sums])
+    return {r["cluster"]: r for r in rows.collect()}
 
 
 def refine(z_df: DataFrame, zcols: Sequence[str], centroids: Centroids, tol: float = 1e-8) -> Centroids:
@@ -68,14 +103,17 @@ def refine(z_df: DataFrame, zcols: Sequence[str], centroids: Centroids, tol: flo
     which ends the search.
     """
     while True:
-        new, counts = _lloyd_step(z_df, zcols, centroids)
+        found = _cluster_sums(z_df, zcols, centroids)
+        empty = [i for i in range(len(centroids)) if i not in found]
+        farthest = max((r["farthest"] for r in found.values()), default=None)
+        if empty and farthest and farthest["far"] > 0:
+            centroids = (*centroids[: empty[0]], tuple(farthest["far_row"]), *centroids[empty[0] + 1 :])
+            continue
+        new = tuple(
+            tuple(found[i][f"sum_{j}"] / found[i]["n"] for j in range(len(zcols))) if i in found else old
+            for i, old in enumerate(centroids)
+        )
         moved = max(abs(a - b) for c_new, c_old in zip(new, centroids) for a, b in zip(c_new, c_old))
-        if 0 in counts:
-            far = with_nearest(z_df, zcols, new, keep=list(zcols)).orderBy(F.desc("score"), *zcols).first()
-            if far is not None and far["score"] > 0:
-                empty = counts.index(0)
-                centroids = (*new[:empty], tuple(float(far[c]) for c in zcols), *new[empty + 1 :])
-                continue
         if moved <= tol:
             return centroids
         centroids = new
@@ -118,15 +156,8 @@ def fit_centroids(
 
 def summarize(z_df: DataFrame, zcols: Sequence[str], centroids: Centroids) -> list[ClusterSummary]:
     """Per centroid: how many rows are nearest to it, and the sum of their squared distances."""
-    rows = (
-        with_nearest(z_df, zcols, centroids, keep=[])
-        .groupBy("cluster")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("cost"))
-        .collect()
-    )
-    by_cluster = {r["cluster"]: r for r in rows}
-    out = []
-    for i, c in enumerate(centroids):
-        r = by_cluster.get(i)
-        out.append(ClusterSummary(i, c, int(r["n"]) if r else 0, float(r["cost"]) if r else 0.0))
-    return out
+    found = _cluster_sums(z_df, zcols, centroids)
+    return [
+        ClusterSummary(i, c, found[i]["n"], found[i]["cost"]) if i in found else ClusterSummary(i, c, 0, 0.0)
+        for i, c in enumerate(centroids)
+    ]

@@ -20,12 +20,17 @@ from normfence.session import materialize
 _PART = "_part"
 
 
+def place_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """``df`` sorted by ``order`` and stored, with the number of the partition that each row landed in."""
+    return materialize(df.orderBy(*order).withColumn(name, F.spark_partition_id()), "ordered")
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_no", kind: str = "int") -> DataFrame:
     """``df`` with ``name``: 1, 2, ... following ``order`` (which should be a total order).
 
     ``kind`` is the type of the numbers; take ``long`` where there may be over two billion rows.
     """
-    placed = materialize(df.orderBy(*order).withColumn(_PART, F.spark_partition_id()), "ordered")
+    placed = place_rows(df, order, _PART)
     sizes = {r[_PART]: r["n"] for r in placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()}
     parts = sorted(sizes)
     starts = dict(zip(parts, [0, *accumulate(sizes[p] for p in parts)]))

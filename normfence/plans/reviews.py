@@ -108,7 +108,7 @@ def switched_flags(connections: DataFrame, models: DataFrame, names: Sequence[st
     )
 
 
-def _valid_current(connections: DataFrame, names: Sequence[str], normal_label: str, extra: str) -> DataFrame:
+def valid_current(connections: DataFrame, names: Sequence[str], normal_label: str, extra: str) -> DataFrame:
     """A stored table of the valid current rows with ``label``, ``normal``, ``extra`` and the features."""
     xs = column_features(names)
     valid = columns_valid(xs)
@@ -132,7 +132,7 @@ def sensor_outliers(
     are ranked in one distributed sort, so a sensor with a large share of all rows is spread over many
     tasks. Stores ``models`` (one row per sensor) and ``sensors_without_baseline`` under ``out_folder``.
     """
-    current = _valid_current(connections, names, normal_label, "sensor_id")
+    current = valid_current(connections, names, normal_label, "sensor_id")
     statistics = materialize(
         current.where("normal")
         .groupBy("sensor_id")
@@ -186,7 +186,7 @@ def rolling_backtest(
     """
     day = F.floor(F.unix_seconds("captured_at") / 86400)
     monday = F.date_add(F.lit("1970-01-01").cast("date"), (day - F.pmod(day + 3, F.lit(7))).cast("int"))
-    current = _valid_current(connections, names, normal_label, "captured_at").withColumn("week", monday)
+    current = valid_current(connections, names, normal_label, "captured_at").withColumn("week", monday)
     results = []
     for week in sorted(r["week"] for r in current.select("week").distinct().collect()):
         train = current.where(F.col("normal") & (F.col("week") < F.lit(week)))
