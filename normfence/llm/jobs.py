@@ -91,10 +91,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to web archives, read them back, and list the captures by URL and time.
 
-    Pages carry no capture time, so each counts as captured ``page_id`` seconds after 1970.
+    Pages carry no capture time, so each counts as captured ``page_id`` seconds after 1970, starting again
+    after 2^31 seconds.
     """
     path = run_folder(spark, "archives")
-    write_archives(read_table(spark, folder, "pages"), path, F.timestamp_seconds("page_id"))
+    write_archives(read_table(spark, folder, "pages"), path, F.timestamp_seconds(F.pmod("page_id", F.lit(1 << 31))))
     return capture_index(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
     )

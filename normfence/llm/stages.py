@@ -24,8 +24,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose toxicity is 0.7 or more, by a tagger trained on ``labels``."""
     model = fit_toxicity(docs, read_table(spark, folder, "labels"), F.lit(True))
-    whole_rows = docs.select(F.struct("*").alias("row"), "text")
-    return score_toxicity(whole_rows, model).where("toxicity < 0.7").select("row.*")
+    # Other names for the other columns, as they may clash with those that scoring adds.
+    names = {c: c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)}
+    clean = score_toxicity(docs.withColumnsRenamed(names), model).where("toxicity < 0.7")
+    return clean.select(*[F.col(new).alias(c) for c, new in names.items()])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from normfence.llm.text import row_key
+from normfence.session import materialize
+
 _WORD = re.compile(r"[^\W\d_]+")
 _SEQUENCE = 64
 _BATCH_WORDS = 500_000
@@ -153,15 +156,18 @@ def fit_toxicity(
     """Train on at most ``sample_rows`` labelled documents of each class with up to ``sample_chars`` characters.
 
     ``training`` tells which rows of ``docs`` may be learnt from. The sample is fixed by a hash of the id.
+    It is drawn from ids alone; only the texts of the sample, a bounded number, are then read.
     """
-    labelled = docs.where(training & (F.char_length("text") <= sample_chars)).join(
-        labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id"
-    )
-    rows = []
-    for label in (0, 1):
-        chosen = labelled.where(F.col("toxic") == label).select("doc_id", "text")
-        rows += [(r["text"], label) for r in chosen.orderBy(F.xxhash64("doc_id"), "text").limit(sample_rows).collect()]
-    return train_tagger([text for text, _ in rows], [label for _, label in rows])
+    key = row_key(F.col("doc_id"), F.col("text"))
+    narrow = docs.where(training & (F.char_length("text") <= sample_chars)).select("doc_id", key.alias("sampled_key"))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("sampled_label"))
+    labelled = materialize(narrow.join(known, "doc_id").distinct(), "labelled-ids")
+    order = [F.xxhash64("doc_id"), F.col("sampled_key")]
+    chosen = [labelled.where(F.col("sampled_label") == label).orderBy(*order).limit(sample_rows) for label in (0, 1)]
+    sample = chosen[0].unionByName(chosen[1]).select("sampled_key", "sampled_label")
+    texts = docs.select("text", key.alias("sampled_key")).join(F.broadcast(sample), "sampled_key")
+    rows = texts.dropDuplicates(["sampled_key", "sampled_label"]).orderBy("sampled_key", "sampled_label").collect()
+    return train_tagger([r["text"] for r in rows], [r["sampled_label"] for r in rows])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, span_threshold: float = 0.5) -> DataFrame:

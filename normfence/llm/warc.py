@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normfence.llm.text import lower_ascii
+from normfence.llm.text import lower_ascii, mark_members, membership_filter
+from normfence.session import materialize
 
 # Every WARC record ends with two line breaks, so they can serve as the separator of text rows.
 _RECORD_END = "\r\n\r\n"
@@ -56,15 +57,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, min_revisit
         base32_sha1(payload.cast("binary")).alias("payload_digest"),
         F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured_at"),
     )
-    firsts = (
-        records.where(F.col("payload_bytes") >= min_revisit_bytes)
-        .groupBy("payload_digest")
-        .agg(F.max("page_id").alias("first_id"), F.count("*").alias("captures"))
-        .where("captures > 1")
-        .select("payload_digest", "first_id")
-    )
-    typed = records.join(firsts, "payload_digest", "left")
-    revisit = F.coalesce(F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id")), F.lit(False))
+    typed = _typed_records(records, min_revisit_bytes)
+    revisit = F.col("first_id").isNotNull()
     http = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n")
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
     header = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
@@ -90,6 +84,31 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, min_revisit
     ).text(path)
 
 
+def _typed_records(records: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """``records`` with ``first_id``, the page that holds the payload of a revisit; null for responses.
+
+    Revisits are found without payloads. All other records are told apart from them by a filter of fixed
+    size, and only what it cannot settle is joined, so hardly any payload crosses the network.
+    """
+    narrow = materialize(records.drop("payload"), "page-digests")
+    firsts = (
+        narrow.where(F.col("payload_bytes") >= min_revisit_bytes)
+        .groupBy("payload_digest")
+        .agg(F.max("page_id").alias("first_id"), F.count("*").alias("captures"))
+        .where("captures > 1 and first_id is not null")
+        .select("payload_digest", "first_id")
+    )
+    found = narrow.join(firsts, "payload_digest").where(~F.col("page_id").eqNullSafe(F.col("first_id")))
+    revisits = materialize(found, "revisits")
+    key = F.xxhash64(F.coalesce(F.col("page_id").cast("string"), F.lit("none")), "payload_digest")
+    marked = mark_members(records, membership_filter(revisits, key), key, "may_revisit")
+    known = revisits.select(key.alias("revisit_key"), F.col("payload_digest").alias("revisit_digest")).distinct()
+    unsettled = marked.where("may_revisit").join(
+        known, (key == F.col("revisit_key")) & (F.col("payload_digest") == F.col("revisit_digest")), "left_anti"
+    )
+    return marked.where("not may_revisit").unionByName(unsettled).drop("may_revisit").unionByName(revisits, allowMissingColumns=True)
+
+
 def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("none")), F.lit(">"))
 
