@@ -51,6 +51,20 @@ def tune_codegen(spark: SparkSession) -> None:
         spark.conf.set(key, str(JIT_METHOD_LIMIT))
 
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SPARK_DEFAULT_BATCH_BYTES = "67108864b"
+
+
+def tune_batches(spark: SparkSession) -> None:
+    """Send rows to Python in batches of at most 16 MB unless the user chose a size.
+
+    A batch is held by the JVM, by Arrow and as Python objects at once, so long texts would otherwise take
+    several times 64 MB for every running task.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, _SPARK_DEFAULT_BATCH_BYTES) == _SPARK_DEFAULT_BATCH_BYTES:
+        spark.conf.set(_ARROW_BATCH_BYTES, "16m")
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normfence.layout import FEATURE_NAMES
-from normfence.session import tune_codegen
+from normfence.session import tune_batches, tune_codegen
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table ``<folder>/<name>.parquet``, read with the session tuned for wide scoring code."""
+    """A Parquet table ``<folder>/<name>.parquet``, read with the session tuned for wide scoring code and long texts."""
     tune_codegen(spark)
+    tune_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
