@@ -14,26 +14,32 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_EMAIL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-@")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_NAME_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# Only tried from the start of a number, which keeps the time in proportion to long runs of digits.
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]")
 _SIGNAL = re.compile(r"[0-9@]")
 
 
-def _emails(text: str) -> Iterator[re.Match]:
-    """Matches of the email pattern, tried only in runs of its characters around an ``@``."""
-    at = text.find("@")
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of ``local@domain``, each found from its ``@``, so the time is in proportion to the text.
+
+    Whether an address is complete depends only on what follows the ``@``, so the name before it is
+    taken from the start of its run of characters, or from the end of the address before.
+    """
+    ended, at = 0, text.find("@")
     while at >= 0:
-        first, last = at, at + 1
-        while first and text[first - 1] in _EMAIL_CHARACTERS:
-            first -= 1
-        while last < len(text) and text[last] in _EMAIL_CHARACTERS:
-            last += 1
-        yield from _EMAIL.finditer(text, first, last)
-        at = text.find("@", last)
+        start = at
+        while start > ended and text[start - 1] in _NAME_CHARACTERS:
+            start -= 1
+        domain = _DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            ended = domain.end()
+            yield start, ended
+        at = text.find("@", max(at + 1, ended))
 
 
 def passes_luhn(digits: str) -> bool:
@@ -44,7 +50,7 @@ def passes_luhn(digits: str) -> bool:
 def pattern_spans(text: str) -> list[Span]:
     """Emails, IPv4 addresses, card and phone numbers by their written form, by kind and place."""
     digits = lambda m: _NOT_DIGITS.sub("", m.group())
-    found = [("email", *m.span()) for m in _emails(text)]
+    found = [("email", *span) for span in _emails(text)]
     found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-4:]) <= 255 for p in m.group().split("."))]
     found += [("card", *m.span()) for m in _CARD.finditer(text) if 16 <= len(digits(m)) <= 19 and passes_luhn(digits(m))]
     found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(digits(m)) <= 15]
