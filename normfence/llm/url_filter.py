@@ -33,8 +33,10 @@ http://m.weather.example/de/today http://recipes.example/fr/soup http://forum.cy
 http://history.example/en/medieval http://www.hospital.example/contact http://science.example/articles/physics
 http://blog.travel.example/es/9 http://school.example/timetable http://maps.example/en/region
 http://encyclopedia.example/wiki/river http://www.theatre.example/programme http://council.example/services
-http://ththan.example/en/4 http://blog.thtion.example/fr/18 http://m.erion.example/de/250
-http://www.anther.example/es/77 http://thing.example/en/9001 http://blog.ondthe.example/en/612.html
+http://post-office.example/parcels/track http://blog.astronomy.example/2023/eclipse http://m.railway.example/timetables
+http://www.bakery.example/bread http://parliament.example/debates/2021 http://wiki.chess.example/openings.html
+http://observatory.example http://www.orchestra.example http://harbour.example http://botanical-garden.example
+http://www.court-of-appeal.example http://farmers-market.example http://kindergarten.example http://www.airport.example
 """.split()
 
 
