@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,10 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+# Where each table that ``materialize`` returned and nothing has discarded yet lies.
+_stored: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` once as a Parquet table under the checkpoint folder and read it back.
 
@@ -82,7 +87,20 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = run_folder(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _stored[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned in this run.
+
+    Only for tables that nothing reads any more: all that was derived from them must be written.
+    """
+    for table in tables:
+        spark, path = table.sparkSession, _stored.pop(table)
+        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(location, True)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: Sequence[tuple[str, str]]) -> DataFrame:
