@@ -50,7 +50,7 @@ def shingle_set(text: bytes, width: int = 5) -> np.ndarray:
     return np.unique(shingle_hashes(word_hashes(text), width))
 
 
-def shingle_frequencies(docs: DataFrame, text_column: str = "text", width: int = 5, slots: int = 1 << 22) -> np.ndarray:
+def shingle_frequencies(docs: DataFrame, text_column: str = "text", width: int = 5, slots: int = 1 << 21) -> np.ndarray:
     """About how many texts hold each shingle: one counter for all shingles with the same last bits.
 
     The table has the same size whatever the data. It only serves to put shingles that very many

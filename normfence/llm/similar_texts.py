@@ -13,21 +13,63 @@ from pyspark.sql import functions as F
 from normfence.llm.components import connected_components
 from normfence.llm.shingles import rarest_first, shingle_frequencies, shingle_set, utf8
 from normfence.llm.text import mark_members, membership_filter
-from normfence.session import materialize
+from normfence.session import discard, materialize
 
 # About how many members of a region larger than one block are put into each of its blocks.
 _SHARED_PIVOTS = 8
+# Sketches are this much smaller than sets, so a task can compare those of so much larger regions.
+_SKETCH_RATIO = 16
 
 
 def _set_key(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Two to four bits per shingle: the bit at a shingle's last bits is set.
+
+    The union of both halves is the sketch of half the length.
+    """
+    bits = np.zeros(max(64, 1 << (2 * len(shingles)).bit_length()), bool)
+    bits[shingles & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_link(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the sets may have a similar one among the others, judged by their sketches.
+
+    A bit that only one of two sketches has set stands for at least one shingle that the other set
+    lacks. This bounds the similarity from above, so no similar pair is ever missed.
+    """
+    found = np.zeros(len(sketches), bool)
+    lengths = np.array([len(s) for s in sketches])
+    for length in np.unique(lengths):
+        # Sets with much longer sketches are too large to be similar.
+        rows, bits = [], []
+        for longer in np.unique(lengths[(lengths >= length) & (percent * lengths < 200 * length)]):
+            rows.append(np.flatnonzero(lengths == longer))
+            parts = np.frombuffer(b"".join(sketches[k] for k in rows[-1]), np.uint64)
+            bits.append(np.bitwise_or.reduce(parts.reshape(len(rows[-1]), longer // length, length // 8), axis=1))
+        own, rows, bits = rows[0], np.concatenate(rows), np.concatenate(bits)
+        for at, one in enumerate(own):
+            # A set that may link is only compared with those not known to.
+            others = np.flatnonzero(~found[rows]) if found[one] else np.arange(len(rows))
+            others = others[others != at]
+            lacking = np.bitwise_count(bits[at] & ~bits[others]).sum(1, dtype=np.int64)
+            more = np.bitwise_count(bits[others] & ~bits[at]).sum(1, dtype=np.int64)
+            other_sizes = sizes[rows[others]]
+            common = np.minimum(sizes[one] - lacking, other_sizes - more)
+            near = 100 * common >= percent * (sizes[one] + other_sizes - common)
+            if near.any():
+                found[one] = found[rows[others[near]]] = True
+    return found
+
+
 def _text_sets(docs: DataFrame, id_column: str, text_column: str, width: int, percent: int) -> DataFrame:
-    """``id, text_hash, member, n_shingles, rare`` per row; rows with equal sets have equal ``member``.
+    """``id, text_hash, member, n_shingles, rare, sketch`` per row; rows with equal sets have equal ``member``.
 
-    ``rare`` holds the rarest shingles of the set, one of which any similar set must share. It is
-    null where the same task has already given it for an equal set.
+    ``rare`` holds the rarest shingles of the set, one of which any similar set must share. It and the
+    sketch are null where the same task has already given them for an equal set.
     """
     frequencies = shingle_frequencies(docs, text_column, width)
 
@@ -36,12 +78,14 @@ def _text_sets(docs: DataFrame, id_column: str, text_column: str, width: int, pe
         for batch in batches:
             sets = [shingle_set(text.as_py(), width) for text in batch.column("text")]
             members = [_set_key(s) if len(s) else None for s in sets]
-            rare = []
+            rare, sketches = [], []
             for member, shingles in zip(members, sets):
                 if member in seen:
                     rare.append(None)
+                    sketches.append(None)
                     continue
                 seen.add(member)
+                sketches.append(sketch(shingles))
                 common = -(-percent * len(shingles) // 100)
                 rare.append(shingles[rarest_first(shingles, frequencies)[: len(shingles) - common + 1]].view(np.int64))
             columns = [
@@ -50,15 +94,16 @@ def _text_sets(docs: DataFrame, id_column: str, text_column: str, width: int, pe
                 pa.array(members, pa.int64()),
                 pa.array(map(len, sets), pa.int64()),
                 pa.array(rare, pa.list_(pa.int64())),
+                pa.array(sketches, pa.binary()),
             ]
-            yield pa.record_batch(columns, names=["id", "text_hash", "member", "n_shingles", "rare"])
+            yield pa.record_batch(columns, names=["id", "text_hash", "member", "n_shingles", "rare", "sketch"])
 
     rows = docs.select(
         F.col(id_column).cast("long").alias("id"),
         F.xxhash64(text_column).alias("text_hash"),
         utf8(F.col(text_column)).alias("text"),
     )
-    schema = "id long, text_hash long, member long, n_shingles long, rare array<long>"
+    schema = "id long, text_hash long, member long, n_shingles long, rare array<long>, sketch binary"
     return materialize(rows.mapInArrow(describe, schema), "text-sets")
 
 
@@ -74,6 +119,28 @@ def _regions(texts: DataFrame) -> DataFrame:
     return materialize(shared.select("pivot", "member", "n_shingles").distinct(), "regions")
 
 
+def _likely(regions: DataFrame, texts: DataFrame, percent: int, most_shingles: int) -> DataFrame:
+    """``regions`` without the members that, by their sketches, link with no other member there.
+
+    Regions of more than ``most_shingles`` shingles stay as they are.
+    """
+
+    def choose(rows: pa.Table) -> pa.Table:
+        keep = may_link(rows.column("sketch").to_pylist(), rows.column("n_shingles").to_numpy(), percent)
+        return rows.select(["pivot", "member", "n_shingles"]).filter(pa.array(keep))
+
+    sketches = texts.where("sketch is not null").select("member", "sketch").dropDuplicates(["member"])
+    sized = regions.join(regions.groupBy("pivot").agg(F.sum("n_shingles").alias("size")), "pivot")
+    compared = (
+        sized.where(F.col("size") <= most_shingles)
+        .join(sketches, "member")
+        .select("pivot", "member", "n_shingles", "sketch")
+        .groupBy("pivot")
+        .applyInArrow(choose, "pivot long, member long, n_shingles long")
+    )
+    return materialize(compared.unionByName(sized.where(F.col("size") > most_shingles).drop("size")), "likely-regions")
+
+
 def _shingles_of(docs: DataFrame, texts: DataFrame, members: DataFrame, text_column: str, width: int) -> DataFrame:
     """``member, shingles`` for the wanted members, each read again from one of its texts."""
     chosen = texts.join(members, "member", "left_semi").groupBy("member").agg(F.min("text_hash").alias("text_hash"))
@@ -194,7 +261,8 @@ def similar_texts(
     several regions is in each of them, so every link lies inside some region. There, texts are
     ordered by their distance to the pivot. By the triangle inequality two texts can only link if
     these distances differ by at most the link distance, so each text is compared within that window,
-    and only with texts that it is not connected to yet.
+    and only with texts that it is not connected to yet. Whole sets are read and sent only for texts
+    whose small sketches leave a link within the region possible.
 
     A region of more than about ``block_shingles`` shingles is split into blocks that share a few
     pivots. What these leave unconnected is then joined with every block of the region.
@@ -204,7 +272,9 @@ def similar_texts(
     rows without an id take part but never name a component. Repeated rows share a component.
     """
     texts = _text_sets(docs, id_column, text_column, width, percent)
-    regions = _regions(texts)
+    found = _regions(texts)
+    regions = _likely(found, texts, percent, _SKETCH_RATIO * block_shingles)
+    discard(found)
     sets = _shingles_of(docs, texts.select("member", "text_hash"), regions.select("member").distinct(), text_column, width)
 
     large = (
@@ -228,6 +298,7 @@ def similar_texts(
     if not large.isEmpty():
         still_open = _open_blocks(blocks.where("blocks > 1"), links, block_shingles)
         links = links.unionByName(_links(still_open, sets, ["pivot", "chunk", "block"], percent))
+    discard(sets)
 
     joined = materialize(
         texts.select("id", "member", "n_shingles")
@@ -235,6 +306,7 @@ def similar_texts(
         .withColumn("component", F.coalesce("component", "member")),
         "text-components",
     )
+    discard(texts, regions)
     smallest = joined.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     return joined.join(smallest, "component", "left").select(
         "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")

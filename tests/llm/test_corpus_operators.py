@@ -22,7 +22,7 @@ from normfence.llm.language_model import CONTEXT, byte_grams, log_probabilities,
 from normfence.llm.packing import pack_documents
 from normfence.llm.passages import compact_windows, repeated_passages, shared_parts
 from normfence.llm.personal_data import find_personal_data, pattern_spans, train_span_tagger
-from normfence.llm.similar_texts import similar_texts
+from normfence.llm.similar_texts import may_link, similar_texts, sketch
 from normfence.llm.toxicity import score_toxicity, train_tagger
 from normfence.llm.url_filter import judge_urls, labelled_urls, train_url_model
 from normfence.llm.warc import capture_index, merge_runs, write_archives
@@ -83,6 +83,18 @@ def test_similar_texts_equal_brute_force(docs):
         assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [30, 80, 100])
+def test_sketches_never_miss_a_similar_set(percent):
+    drawn = np.random.default_rng(percent)
+    sets = [np.unique(drawn.integers(0, 1 << 62, int(n)).astype(np.uint64)) for n in drawn.integers(1, 300, 60)]
+    sets += [np.unique(np.append(s[int(len(s) * drawn.random() * 0.3) :], s[:1] + np.uint64(1))) for s in sets[:30]] + sets[:3]
+    alike = lambda a, b: 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))
+    linked = [any(alike(a, b) for k, b in enumerate(sets) if k != i) for i, a in enumerate(sets)]
+    found = may_link([sketch(s) for s in sets], np.array([len(s) for s in sets]), percent)
+    assert found[linked].all() and any(linked)
+    assert percent < 50 or not found.all()  # sketches only tell sets apart that must share most shingles
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
@@ -174,7 +186,7 @@ def test_personal_data(spark):
 
 def test_language_model(docs):
     known = F.col("doc_id") % 3 != 0
-    rows = score_texts(docs, known, block_bytes=4000).collect()
+    rows = score_texts(docs, known, block_bytes=4000, owner_bytes=6000).collect()
     counts, seen = Counter(), []
     for i, t in texts_of(docs):
         if i is not None and i % 3:
