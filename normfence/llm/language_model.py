@@ -159,7 +159,9 @@ def _blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFrame:
     return materialize(rows.mapInArrow(gather, schema), "text-blocks")
 
 
-def score_texts(docs: DataFrame, training: Column, block_bytes: int = 24_000_000) -> DataFrame:
+def score_texts(
+    docs: DataFrame, training: Column, block_bytes: int = 10_000_000, owner_bytes: int = 24_000_000
+) -> DataFrame:
     """Score whole texts (``doc_id``, ``text``) by a model learnt from the rows that ``training`` marks.
 
     Texts are bytes with A-Z lower-cased. Returns per row ``doc_id``, ``n_tokens`` (words between ASCII
@@ -170,7 +172,7 @@ def score_texts(docs: DataFrame, training: Column, block_bytes: int = 24_000_000
     """
     blocks = _blocks(docs, training, block_bytes)
     total = blocks.agg(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda n, t: n + F.octet_length(t)))).first()[0]
-    owners = max(1, -(-(total or 0) // block_bytes))
+    owners = max(1, -(-(total or 0) // owner_bytes))
 
     entries = blocks.select(F.explode(F.arrays_zip("pairs", "pair_counts")).alias("e")).groupBy("e.pairs")
     pair_rows = entries.agg(F.sum("e.pair_counts").alias("times")).toArrow()  # at most 65,536 rows
