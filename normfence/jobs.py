@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from normfence.layout import DEFAULT_RESTARTS, DEFAULT_TOP_N
 from normfence.operators.current import current_connections as merge_current
-from normfence.plans import archive, context, evaluation, lines, observations, registry, reviews
+from normfence.plans import archive, categories, context, distributions, evaluation, lines, observations, reach, registry, reviews
 from normfence.plans.model import load_model
-from normfence.session import run_folder
+from normfence.session import materialize, run_folder
 from normfence.sources.tables import layout_feature_names, read_table
 
 # The registry names of the models the standard reports score with.
@@ -367,3 +367,26 @@ def alert_context_job(spark: SparkSession, folder: str) -> DataFrame:
 def score_in_force(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows scored by the model version that was in force when they were captured."""
     return context.score_in_force(_connections(spark, folder), read_table(spark, folder, "models"), BASELINE_MODEL)
+
+
+# ----- categories, distributions and reach -------------------------------------
+def categorical_detection_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Outliers when protocol, service and connection status count as well; stores the model and its counts."""
+    return categories.detect_with_categories(_connections(spark, folder), run_folder(spark, "category-model"))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each week's normal stream traffic is from the archive's, per feature, to decide when to retrain."""
+    return distributions.feature_drift(_observations(spark, folder), _connections(spark, folder))
+
+
+def name_attacks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The attack that each flagged observation resembles most; stores the profile of every attack."""
+    out = run_folder(spark, "attack-profiles")
+    distributions.attack_profiles(_connections(spark, folder)).write.parquet(out)
+    return distributions.name_attacks(_observations(spark, folder), _model(spark, folder), spark.read.parquet(out))
+
+
+def weekly_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sensors, services and patterns per week, with how many are new or gone; stores daily summaries."""
+    return reach.weekly_reach(materialize(reach.daily_summaries(_connections(spark, folder)), "daily-summaries"))
