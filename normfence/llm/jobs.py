@@ -67,7 +67,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of five-word shingles and its component of texts that are 80% alike."""
-    return similar_texts(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+    found = similar_texts(read_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
 
 
 def _fold(folds: int) -> Column:

@@ -270,6 +270,7 @@ def similar_texts(
     Returns per input row: ``id``, ``n_shingles`` and ``component_id``, the smallest id reachable by
     links. Texts without words (null, empty, white space) link with nothing and have their own id;
     rows without an id take part but never name a component. Repeated rows share a component.
+    ``text_hash``, Spark's ``xxhash64`` of the text, tells rows with the same id apart.
     """
     texts = _text_sets(docs, id_column, text_column, width, percent)
     found = _regions(texts)
@@ -301,7 +302,7 @@ def similar_texts(
     discard(sets)
 
     joined = materialize(
-        texts.select("id", "member", "n_shingles")
+        texts.select("id", "text_hash", "member", "n_shingles")
         .join(connected_components(links).withColumnRenamed("node", "member"), "member", "left")
         .withColumn("component", F.coalesce("component", "member")),
         "text-components",
@@ -309,5 +310,5 @@ def similar_texts(
     discard(texts, regions)
     smallest = joined.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     return joined.join(smallest, "component", "left").select(
-        "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
+        "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"), "text_hash"
     )

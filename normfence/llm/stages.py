@@ -44,11 +44,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of texts that are 80% alike.
 
-    Rows without an id are kept, and rows that repeat an id stay or go together.
+    Rows without an id are kept. Of rows that share an id, only those whose own text is a near copy go.
     """
     found = similar_texts(docs)
-    dropped = found.where("id <> component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = found.where("id <> component_id").select(F.col("id").alias("near_id"), F.col("text_hash").alias("near_hash"))
+    same = (F.col("doc_id") == F.col("near_id")) & (F.xxhash64("text") == F.col("near_hash"))
+    return docs.join(dropped.distinct(), same, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

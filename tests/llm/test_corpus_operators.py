@@ -23,6 +23,7 @@ from normfence.llm.packing import pack_documents
 from normfence.llm.passages import compact_windows, repeated_passages, shared_parts
 from normfence.llm.personal_data import find_personal_data, pattern_spans, train_span_tagger
 from normfence.llm.similar_texts import may_link, similar_texts, sketch
+from normfence.llm.stages import drop_near_copies
 from normfence.llm.toxicity import score_toxicity, train_tagger
 from normfence.llm.url_filter import judge_urls, labelled_urls, train_url_model
 from normfence.llm.warc import capture_index, merge_runs, write_archives
@@ -289,6 +290,13 @@ def test_nested_passages_with_different_partners(spark):
     assert all(y in near[x] or near[x] & near[y] for x in range(4) for y in range(4) if x != y)
 
 
+def test_near_copies_leave_other_texts_with_their_id(spark):
+    long = " ".join(f"word{k}" for k in range(100))
+    rows = [(1, long), (5, long + " more"), (5, "another text with the same id"), (None, long), (7, None)]
+    kept = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], *rows[2:]])
+
+
 def test_pipeline_on_odd_and_empty_tables(spark, docs, scratch):
     labels = spark.createDataFrame([(k, 1, 0) for k in range(12)], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{scratch}/labels.parquet")
