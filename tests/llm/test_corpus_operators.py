@@ -6,6 +6,7 @@ All texts, addresses and numbers are made up for these tests.
 import hashlib
 import math
 import random
+import tracemalloc
 from base64 import b32encode
 from collections import Counter, defaultdict
 
@@ -18,7 +19,7 @@ from normfence.llm import stages
 from normfence.llm.components import connected_components
 from normfence.llm.decontamination import contamination
 from normfence.llm.exact_copies import exact_copies
-from normfence.llm.language_model import CONTEXT, byte_grams, log_probabilities, make_level, score_texts
+from normfence.llm.language_model import CONTEXT, byte_grams, dealt, log_probabilities, make_level, score_texts
 from normfence.llm.packing import pack_documents
 from normfence.llm.passages import compact_windows, repeated_passages, shared_parts
 from normfence.llm.personal_data import find_personal_data, pattern_spans, train_span_tagger
@@ -210,6 +211,20 @@ def test_language_model(docs):
         assert (10 ** log_probabilities(after, levels)).sum() == pytest.approx(1)
 
 
+def test_language_model_spreads_a_frequent_ending_over_owners():
+    owners = 1000
+    keys = np.unique(byte_grams([f"{a}{b}{c}e {d}".encode() for a in "abcdefgh" for b in "abcdefgh" for c in "abcdefghijklmnop" for d in "abcdefgh"]))
+    keys = keys[(keys >> np.uint64(8)) & np.uint64(0xFFFF) == int.from_bytes(b"e ", "big")]
+    tracemalloc.start()
+    order, ends = dealt(1, keys, owners)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    held = [set((keys[order[a:b]] >> np.uint64(8) & np.uint64(0xFFFFFF)).tolist()) for a, b in zip(ends, ends[1:])]
+    assert sorted(order.tolist()) == list(range(len(keys))) and sum(map(len, held)) == 16
+    assert max(np.diff(ends)) <= len(keys) / 4
+    assert peak < 100 * len(keys) + 100 * owners  # not one flag per key and owner
+
+
 def test_loser_tree_merges_any_runs():
     draw = random.Random(1)
     for count in range(9):
