@@ -1,10 +1,11 @@
-"""Intermediate tables: written once, and deleted only by the run that wrote them."""
+"""Intermediate tables, deleted only by the run that wrote them, and how much of a table one task reads."""
 
 import os
 
 import pytest
 
 from normfence.session import discard, materialize
+from normfence.sources.tables import read_table
 
 
 def test_only_own_tables_are_discarded(spark, scratch):
@@ -18,3 +19,14 @@ def test_only_own_tables_are_discarded(spark, scratch):
         with pytest.raises(KeyError):
             discard(table)
     assert given.count() == 3
+
+
+def test_large_tables_are_read_in_small_pieces(spark, scratch):
+    session = spark.newSession()
+    session.range(3).write.parquet(f"{scratch}/connections.parquet")
+    key = "spark.sql.files.maxPartitionBytes"
+    read_table(session, scratch, "connections")
+    assert session.conf.get(key) == "32m"
+    session.conf.set(key, "64m")
+    read_table(session, scratch, "connections")
+    assert session.conf.get(key) == "64m"
