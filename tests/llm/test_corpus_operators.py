@@ -11,6 +11,7 @@ from base64 import b32encode
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from normfence.llm import stages
 from normfence.llm.components import connected_components
 from normfence.llm.decontamination import contamination
 from normfence.llm.exact_copies import exact_copies
-from normfence.llm.language_model import CONTEXT, byte_grams, dealt, log_probabilities, make_level, score_texts
+from normfence.llm.language_model import CONTEXT, _blocks, byte_grams, dealt, log_probabilities, make_level, score_texts
 from normfence.llm.packing import pack_documents
 from normfence.llm.passages import compact_windows, repeated_passages, shared_parts
 from normfence.llm.personal_data import find_personal_data, pattern_spans, train_span_tagger
@@ -211,6 +212,14 @@ def test_language_model(docs):
         assert (10 ** log_probabilities(after, levels)).sum() == pytest.approx(1)
 
 
+def test_language_model_reads_one_block_of_texts_at_a_time(spark):
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20).alias("text"))
+    stored = _blocks(docs, F.lit(True), 1000)
+    files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in stored.inputFiles()]
+    groups = [m.row_group(k).num_rows for m in files for k in range(m.num_row_groups)]
+    assert groups == [1] * 4 and stored.agg(F.sum(F.size("texts"))).first()[0] == 40
+
+
 def test_language_model_spreads_a_frequent_ending_over_owners():
     owners = 1000
     keys = np.unique(byte_grams([f"{a}{b}{c}e {d}".encode() for a in "abcdefgh" for b in "abcdefgh" for c in "abcdefghijklmnop" for d in "abcdefgh"]))
