@@ -107,9 +107,14 @@ def select_baseline(connections: DataFrame, names: Sequence[str] = FEATURE_NAMES
 
 
 def preview(connections: DataFrame, n: int = 5, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
-    """The ``n`` current rows with the smallest ``conn_id``, valid or not."""
+    """The ``n`` current rows with the smallest ``conn_id``, valid or not.
+
+    The ids are chosen first, so only the rows of ``n`` connections are merged with their features.
+    """
+    first = connections.select(F.col("conn_id").alias("first_id")).distinct().orderBy("first_id").limit(n)
+    wanted = connections.join(F.broadcast(first), F.col("conn_id").eqNullSafe(F.col("first_id")), "left_semi")
     payload = {"features": pack(column_features(names)), "label": F.col("label")}
-    cur = current_connections(connections, payload)
+    cur = current_connections(wanted, payload)
     return cur.orderBy("conn_id").limit(n)
 
 

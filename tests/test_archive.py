@@ -241,3 +241,12 @@ def test_cluster_inspection_writes_centroids_and_report(spark, scratch):
     assert all(abs(r["value"]) < 1e-9 for r in centroids)
     report = spark.read.parquet(f"{scratch}/report").collect()
     assert [(r["line_no"], r["line"]) for r in report] == [(1, "0" + "normal.".rjust(18) + str(n).rjust(8))]
+
+
+def test_preview_merges_only_the_connections_it_shows(spark, monkeypatch):
+    rows = [(None, 0, 9.0, "normal."), *[(cid, minutes, float(minutes), None) for cid in range(50) for minutes in (1, 2, 2)]]
+    merged = []
+    monkeypatch.setattr(archive, "current_connections", lambda con, *args: merged.append(con.count()) or current_connections(con, *args))
+    shown = archive.preview(_conn(spark, rows), 3).collect()
+    assert [(r["conn_id"], r["features"][0], r["label"]) for r in shown] == [(None, 9.0, "normal."), (0, 2.0, None), (1, 2.0, None)]
+    assert merged == [7]
