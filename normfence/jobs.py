@@ -15,7 +15,7 @@ from normfence.layout import DEFAULT_RESTARTS, DEFAULT_TOP_N
 from normfence.operators.current import current_connections as merge_current
 from normfence.plans import archive, categories, context, distributions, evaluation, lines, observations, reach, registry, reviews
 from normfence.plans.model import load_model
-from normfence.session import materialize, run_folder
+from normfence.session import materialize, run_folder, tune_shuffles
 from normfence.sources.tables import layout_feature_names, read_table
 
 # The registry names of the models the standard reports score with.
@@ -27,6 +27,7 @@ SEGMENT_K = 4
 
 
 def _connections(spark: SparkSession, folder: str) -> DataFrame:
+    tune_shuffles(spark)
     return read_table(spark, folder, "connections")
 
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from normfence import jobs
 from normfence.session import discard, materialize
 from normfence.sources.tables import read_table
 
@@ -30,3 +31,14 @@ def test_large_tables_are_read_in_small_pieces(spark, scratch):
     session.conf.set(key, "64m")
     read_table(session, scratch, "connections")
     assert session.conf.get(key) == "64m"
+
+
+def test_archive_jobs_combine_shuffled_rows_into_small_tasks(spark, scratch):
+    session = spark.newSession()
+    session.range(3).write.parquet(f"{scratch}/connections.parquet")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    jobs._connections(session, scratch)
+    assert session.conf.get(key) == "16m"
+    session.conf.set(key, "128m")
+    jobs._connections(session, scratch)
+    assert session.conf.get(key) == "128m"
