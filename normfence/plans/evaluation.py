@@ -49,18 +49,23 @@ def compare_cluster_counts(
     zs = standardized_columns(names, stats.means, stats.stddevs)
     rows = materialize(current.select("normal", *[z.alias(n) for z, n in zip(zs, names)]), "standardized")
     baseline = rows.where("normal")
-    results, centroids = [], clustering.mean_centroid(baseline, names)
+    packed = clustering.pack_rows(baseline, names)
+    fits, centroids = {}, clustering.mean_centroid(baseline, names)
     for k in sorted(counts):
         starts = [centroids] if k == 1 else [
-            clustering.refine(baseline, names, centroids + centroids[:1] * (k - len(centroids))),
-            clustering.fit_centroids(baseline, names, k, restarts),
+            clustering.refine(packed, names, centroids + centroids[:1] * (k - len(centroids))),
+            clustering.fit_centroids(packed, names, k, restarts),
         ]
-        cost = lambda found: sum(c.cost for c in clustering.summarize(baseline, names, found))
+        cost = lambda found: sum(c.cost for c in clustering.summarize(packed, names, found))
         best, centroids = min((cost(found), found) for found in starts)
-        scores = materialize(clustering.nearest(rows, names, centroids, ["normal"]), "cluster-scores")
-        limit = threshold.nth_largest(scores.where("normal"), "score", top_n).threshold
-        flagged = scores.where(F.col("score") > F.lit(limit)).agg(F.count("*"), F.count_if(~F.col("normal"))).first()
-        results.append((k, [list(c) for c in centroids], best, limit, *flagged))
+        fits[f"score_{k}"] = k, centroids, best
+    options = {name: found for name, (_, found, _) in fits.items()}
+    scores = materialize(clustering.nearest_scores(rows, names, options, ["normal"]), "cluster-scores")
+    results = []
+    for name, (k, centroids, cost) in fits.items():
+        limit = threshold.nth_largest(scores.where("normal"), name, top_n).threshold
+        flagged = scores.where(F.col(name) > F.lit(limit)).agg(F.count("*"), F.count_if(~F.col("normal"))).first()
+        results.append((k, [list(c) for c in centroids], cost, limit, *flagged))
     return small_frame(connections.sparkSession, results, _FIT_COLUMNS)
 
 

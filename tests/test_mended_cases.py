@@ -54,3 +54,12 @@ def test_version_changes(spark):
         (3, 2, "m", 0, 0, 0, "a", None, None, 0.0),
         (3, 2, "m", 0, 0, 1, "b", None, None, 1.0),
     ]
+
+
+def test_more_starts_share_their_passes_over_the_rows(spark):
+    rows = spark.createDataFrame([(100.0 * (i % 4) + i % 3,) for i in range(240)], "z double")
+    jobs = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    before = jobs()
+    found = fit_centroids(rows, ["z"], k=4, restarts=16)
+    assert jobs() - before < 80
+    assert sorted(c[0] for c in found) == pytest.approx([1.0, 101.0, 201.0, 301.0])
