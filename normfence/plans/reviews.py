@@ -15,7 +15,7 @@ from normfence.operators.current import TIE, archive_tie, current_connections, p
 from normfence.operators.ordering import number_rows
 from normfence.plans.archive import is_normal, standardized_columns
 from normfence.plans.model import OutlierModel
-from normfence.session import materialize, small_frame
+from normfence.session import materialize, small_frame, small_splits
 
 _BACKTEST_COLUMNS = [
     ("week_start", "date"),
@@ -116,7 +116,8 @@ def valid_current(connections: DataFrame, names: Sequence[str], normal_label: st
     current = current_connections(connections, payload).where("values is not null")
     features = [F.get("values", F.lit(j)).alias(n) for j, n in enumerate(names)]
     normal = is_normal(F.col("label"), normal_label).alias("normal")
-    return materialize(current.select("conn_id", "label", normal, extra, *features), "valid-current")
+    with small_splits(connections.sparkSession):
+        return materialize(current.select("conn_id", "label", normal, extra, *features), "valid-current")
 
 
 def sensor_outliers(

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from normfence import jobs
-from normfence.session import discard, materialize
+from normfence.session import discard, materialize, small_splits
 from normfence.sources.tables import read_table
 
 
@@ -42,3 +42,16 @@ def test_archive_jobs_combine_shuffled_rows_into_small_tasks(spark, scratch):
     session.conf.set(key, "128m")
     jobs._connections(session, scratch)
     assert session.conf.get(key) == "128m"
+
+
+def test_picking_records_reads_smaller_pieces(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    try:
+        for set_to, inside in (("32m", "8m"), ("134217728b", "8m"), ("5m", "5m"), ("64m", "64m")):
+            spark.conf.set(name, set_to)
+            with small_splits(spark):
+                assert spark.conf.get(name) == inside
+            assert spark.conf.get(name) == set_to
+    finally:
+        spark.conf.set(name, before)
