@@ -13,7 +13,7 @@ from normfence.operators import profile, threshold
 from normfence.operators.current import current_connections
 from normfence.plans.archive import is_normal
 from normfence.plans.model import EmptyBaselineError, OutlierModel
-from normfence.session import materialize
+from normfence.session import materialize, small_splits
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _RARITIES = {name: f"{name.removesuffix('_type')}_rarity" for name in CATEGORICAL_NAMES}
@@ -62,14 +62,15 @@ def detect_with_categories(
         **{c: F.col(c) for c in CATEGORICAL_NAMES},
     }
     current = current_connections(connections, payload).where("values is not null")
-    rows = materialize(
-        current.select(
-            "conn_id", "label", is_normal(F.col("label"), normal_label).alias("normal"),
-            *[folded(F.col(c)).alias(c) for c in CATEGORICAL_NAMES],
-            *[F.get("values", F.lit(j)).alias(n) for j, n in enumerate(names)],
-        ),
-        "rows-with-categories",
-    )
+    with small_splits(spark):
+        rows = materialize(
+            current.select(
+                "conn_id", "label", is_normal(F.col("label"), normal_label).alias("normal"),
+                *[folded(F.col(c)).alias(c) for c in CATEGORICAL_NAMES],
+                *[F.get("values", F.lit(j)).alias(n) for j, n in enumerate(names)],
+            ),
+            "rows-with-categories",
+        )
     baseline = rows.where("normal")
     stats = profile.moments(baseline, [F.col(n) for n in names])
     if not stats.n_rows:
