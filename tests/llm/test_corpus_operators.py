@@ -22,8 +22,10 @@ from normfence.llm.decontamination import contamination
 from normfence.llm.exact_copies import exact_copies
 from normfence.llm.language_model import CONTEXT, _blocks, byte_grams, dealt, log_probabilities, make_level, score_texts
 from normfence.llm.packing import pack_documents
-from normfence.llm.passages import compact_windows, repeated_passages, shared_parts
+from normfence.llm.passages import compact_windows, repeated_passages, text_windows
 from normfence.llm.personal_data import find_personal_data, pattern_spans, train_span_tagger
+from normfence.llm.shingles import word_hashes
+from normfence.llm.similar_parts import shared_parts
 from normfence.llm.similar_texts import may_link, similar_texts, sketch
 from normfence.llm.stages import drop_near_copies
 from normfence.llm.toxicity import score_toxicity, train_tagger
@@ -273,6 +275,15 @@ def test_shared_parts_splits_at_gaps():
         assert len(found) == 2 and all(b - a >= 50 and d - c >= 50 for a, b, c, d, _ in found)
 
 
+def test_only_long_repetitions_of_a_word_bring_texts_together():
+    # Made-up texts with one word repeated on and on.
+    signatures = [
+        set(text_windows(word_hashes(f"{prose(60 + k, 60)} {'again ' * times} {prose(70 + k, 60)}".encode()), 46, 19)[0].tolist())
+        for k, times in enumerate((40, 40, 60, 60))
+    ]
+    assert not signatures[0] & signatures[1] and len(signatures[2] & signatures[3]) == 1
+
+
 def test_repeated_passages(docs):
     found = defaultdict(set)
     for r in repeated_passages(docs).collect():
