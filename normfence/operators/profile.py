rolling_backtest_job: judge up to eight weeks in the same passes

Symptom: Every week of the backtest read all stored current rows four times, so rows read and CPU time grew with the number of weeks.
Evidence: With 2.2 million connections and three weeks judged, the job read 32.9 million rows in 1895 CPU seconds a GB; the statistics, both threshold passes and the counts of each week were scans of their own.
Fix: One grouped pass takes the statistics of every week, and those of earlier weeks are combined into each training set. Up to eight models then score a row in one pass, and nth_largest takes several columns at once.
Effect: at 1 GB of input CPU 952 -> 853 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 2.75 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2807 -> 3050 s, shuffle 10.71 -> 10.71 GB, spill 0.00 -> 0.00 GB, read 40.25 -> 15.35 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 934 -> 834 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 2.75 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -10,10 +10,12 @@ many keys as there are features.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from normfence.functions.vectors import INF, is_finite
@@ -41,30 +43,43 @@ def deviation_of(x: Column) -> Column:
     return F.when(F.min(x) == F.max(x), F.lit(0.0)).otherwise(F.stddev_pop(x))
 
 
-def moments(df: DataFrame, xs: Sequence[Column], valid: Column | None = None) -> Moments:
+def moments(
+    df: DataFrame, xs: Sequence[Column], valid: Column | None = None, by: str | None = None
+) -> Moments | dict[Any, Moments]:
     """Row count, means and population deviations of the given features, in one pass.
 
     A feature that is constant gets a deviation of exactly 0, however its rows are
     spread over tasks.
     With ``valid``, the rows where it is false are counted as ``n_invalid``.
+    With ``by``, a column of few values, the result is a dict with the moments for each value.
     """
-    exprs = [F.count(F.lit(1)).alias("n")]
-    if valid is not None:
-        exprs.append(F.count_if(~valid).alias("bad"))
+    exprs = [F.count(F.lit(1)).alias("n"), (F.lit(0) if valid is None else F.count_if(~valid)).alias("bad")]
     exprs += [mean_of(x).alias(f"m{j}") for j, x in enumerate(xs)]
     exprs += [deviation_of(x).alias(f"s{j}") for j, x in enumerate(xs)]
-    row = df.agg(*exprs).first()
-    n = int(row["n"])
-    bad = int(row["bad"]) if valid is not None else 0
-    width = len(xs)
-    if n == 0:
-        return Moments(0, (), (), 0)
-    return Moments(
-        n,
-        tuple(float(row[f"m{j}"]) for j in range(width)),
-        tuple(float(row[f"s{j}"]) for j in range(width)),
-        bad,
-    )
+
+    def found(row: Row) -> Moments:
+        if not row["n"]:
+            return Moments(0, (), (), 0)
+        means, stddevs = (tuple(float(row[f"{kind}{j}"]) for j in range(len(xs))) for kind in "ms")
+        return Moments(int(row["n"]), means, stddevs, int(row["bad"]))
+
+    if by is None:
+        return found(df.agg(*exprs).first())
+    return {row[by]: found(row) for row in df.groupBy(by).agg(*exprs).collect()}
+
+
+def combined(a: Moments, b: Moments) -> Moments:
+    """The moments of the rows of ``a`` and ``b`` together. A feature that is constant over both keeps a deviation of 0."""
+    if not a.n_rows or not b.n_rows:
+        return a if a.n_rows else b
+    n = a.n_rows + b.n_rows
+    share = b.n_rows / n
+    means, stddevs = [], []
+    for mean_a, mean_b, s_a, s_b in zip(a.means, b.means, a.stddevs, b.stddevs):
+        gap = mean_b - mean_a
+        means.append(mean_a + gap * share)
+        stddevs.append(math.sqrt(s_a * s_a * (1 - share) + s_b * s_b * share + gap * gap * share * (1 - share)))
+    return Moments(n, tuple(means), tuple(stddevs), a.n_invalid + b.n_invalid)
 
 
 def unpivot(df: DataFrame, xs: Sequence[Column], names: Sequence[str]) -> DataFrame:

@@ -18,9 +18,10 @@ n - N + 1 from it; its rank error is far below 0.1% of the row count.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # KLL sketch size: normalized rank error well under 0.1% at 99% confidence.
@@ -85,13 +86,16 @@ def _values(scores: DataFrame, column: str) -> DataFrame:
     return scores.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
 
 
-def nth_largest(scores: DataFrame, column: str, top_n: int) -> RankResult:
+def nth_largest(scores: DataFrame, column: str | Sequence[str], top_n: int) -> RankResult | list[RankResult]:
     """Exact N-th largest value of ``column`` (repeats count separately).
 
     Nulls are ignored. With fewer than N values the smallest value is returned;
-    with none the threshold is None.
+    with none the threshold is None. For a few columns there is a list of results,
+    all found in the same passes over the rows.
     """
     _check_top_n(top_n)
+    if not isinstance(column, str):
+        return _nth_largest_of(scores, column, top_n)
     values = _values(scores, column)
     n_rows, lo, sketch = _summary(values)
     if n_rows == 0:
@@ -105,6 +109,31 @@ def nth_largest(scores: DataFrame, column: str, top_n: int) -> RankResult:
     return RankResult(n_rows, top_n, top[1])
 
 
+def _nth_largest_of(scores: DataFrame, columns: Sequence[str], top_n: int) -> list[RankResult]:
+    """The exact method for several columns, each with a bound of its own."""
+    wide = scores.select(*[F.col(c).alias(f"v{i}") for i, c in enumerate(columns)])
+    totals = [(F.count(v), F.min(v), F.kll_sketch_agg_double(v, SKETCH_K)) for v in wide.columns]
+    row = wide.agg(*[total.alias(f"{name}{i}") for i, found in enumerate(totals) for name, total in zip(("n", "lo", "sketch"), found)]).first()
+    results = [RankResult(row[f"n{i}"], top_n, row[f"lo{i}"]) for i in range(len(columns))]
+    bounds = {
+        i: _lower_bound(scores.sparkSession, r.n_rows, bytes(row[f"sketch{i}"]), top_n) for i, r in enumerate(results) if r.n_rows > top_n
+    }
+    if not bounds:
+        return results
+    expected = sum(top_n + math.ceil(results[i].n_rows * BOUND_MARGIN) + 1 for i in bounds)
+    cells = [F.struct(F.lit(i).alias("i"), F.when(F.col(f"v{i}") >= F.lit(bound), F.col(f"v{i}")).alias("v")) for i, bound in bounds.items()]
+    candidates = wide.select(F.inline(F.array(*cells))).where("v is not null").repartition(math.ceil(expected / CANDIDATES_PER_TASK))
+    place = F.row_number().over(Window.partitionBy("i").orderBy(F.desc("v")))
+    top = candidates.withColumn("place", place).where(F.col("place") <= top_n).groupBy("i").agg(F.count("*").alias("c"), F.min("v").alias("m"))
+    found = {r["i"]: (r["c"], r["m"]) for r in top.collect()}
+    for i in bounds:
+        count, least = found.get(i, (0, None))
+        if count < top_n:
+            least = _top_n_min(_values(wide, f"v{i}"), top_n)[1]
+        results[i] = RankResult(results[i].n_rows, top_n, least)
+    return results
+
+
 def _top_n_min(values: DataFrame, top_n: int) -> tuple[int, float | None]:
     row = values.orderBy(F.desc("v")).limit(top_n).agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("m")).first()
     return int(row["c"]), (None if row["m"] is None else float(row["m"]))

@@ -26,6 +26,8 @@ _BACKTEST_COLUMNS = [
     ("n_flagged", "bigint"),
     ("n_true", "bigint"),
 ]
+# Weeks whose models score the rows in the same passes. Each adds to the generated code and to what a task holds.
+_WEEKS_TOGETHER = 8
 
 
 def _prepared(connections: DataFrame, names: Sequence[str], *extra: str) -> DataFrame:
@@ -182,27 +184,38 @@ def rolling_backtest(
 ) -> DataFrame:
     """Per UTC week, detection by a model trained on all normal rows captured before that week.
 
-    Weeks start on Monday; one without earlier normal rows is left out. Every week's threshold needs
-    its own pass over the rows before it, so the cost grows with the number of weeks kept.
+    Weeks start on Monday; one without earlier normal rows is left out. The statistics of a week's training
+    rows are put together from those of single weeks, and a few weeks' models score the rows in the same
+    passes, so the rows are read three times for every ``_WEEKS_TOGETHER`` weeks.
     """
     day = F.floor(F.unix_seconds("captured_at") / 86400)
     monday = F.date_add(F.lit("1970-01-01").cast("date"), (day - F.pmod(day + 3, F.lit(7))).cast("int"))
     current = valid_current(connections, names, normal_label, "captured_at").withColumn("week", monday)
-    results = []
-    for week in sorted(r["week"] for r in current.select("week").distinct().collect()):
-        train = current.where(F.col("normal") & (F.col("week") < F.lit(week)))
-        stats = profile.moments(train, [F.col(n) for n in names])
-        if not stats.n_rows:
-            continue
+    counts = current.groupBy("week").agg(F.count("*").alias("n"), F.count_if(~F.col("normal")).alias("n_attack"))
+    sizes = {r["week"]: (r["n"], r["n_attack"]) for r in counts.collect()}
+    of_week = profile.moments(current.where("normal"), [F.col(n) for n in names], by="week")
+    before, fits = profile.Moments(0, (), ()), []
+    for week in sorted(sizes):
+        if before.n_rows:
+            fits.append((week, before))
+        if week in of_week:
+            before = profile.combined(before, of_week[week])
 
-        def scores(rows: DataFrame) -> DataFrame:
+    results = []
+    for start in range(0, len(fits), _WEEKS_TOGETHER):
+        some = fits[start : start + _WEEKS_TOGETHER]
+        columns = [f"score_{i}" for i in range(len(some))]
+        zcols = [f"_z{j}" for j in range(len(names))]
+        scored = current.select("week", "normal", *names)
+        for (_, stats), column in zip(some, columns):
             zs = standardized_columns(names, stats.means, stats.stddevs)
-            return with_nearest(rows.select("normal", *[z.alias(n) for z, n in zip(zs, names)]), names, [[0.0] * len(names)], ["normal"])
-
-        limit = threshold.nth_largest(scores(train), "score", top_n).threshold
-        flagged = F.col("score") > F.lit(limit)
-        counts = scores(current.where(F.col("week") == F.lit(week))).agg(
-            F.count("*"), F.count_if(~F.col("normal")), F.count_if(flagged), F.count_if(flagged & ~F.col("normal"))
-        )
-        results.append((week, stats.n_rows, limit, *counts.first()))
+            placed = scored.select("*", *[z.alias(c) for z, c in zip(zs, zcols)])
+            scored = with_nearest(placed, zcols, [[0.0] * len(names)], scored.columns, score=column).drop("cluster")
+
+        train = [F.when(F.col("normal") & (F.col("week") < F.lit(week)), F.col(c)).alias(c) for (week, _), c in zip(some, columns)]
+        limits = [found.threshold for found in threshold.nth_largest(scored.select(*train), columns, top_n)]
+        hits = [(F.col("week") == F.lit(week)) & (F.col(c) > F.lit(limit)) for (week, _), c, limit in zip(some, columns, limits)]
+        flags = scored.agg(*[F.count_if(hit & kind) for hit in hits for kind in (F.lit(True), ~F.col("normal"))]).first()
+        for i, ((week, stats), limit) in enumerate(zip(some, limits)):
+            results.append((week, stats.n_rows, limit, *sizes[week], flags[2 * i], flags[2 * i + 1]))
     return small_frame(connections.sparkSession, results, _BACKTEST_COLUMNS)

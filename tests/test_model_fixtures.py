@@ -158,6 +158,13 @@ def test_nth_largest_matches_brute_force(spark):
     assert [r.threshold for r in sweep] == [finite[0], finite[9], finite[99], finite[-1]]
 
 
+def test_nth_largest_of_several_columns_equals_each_alone(spark):
+    rows = [(float(i % 977), None if i % 3 else float(-i), 5.0, None) for i in range(5000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    for n in (1, 100, 1666, 1667, 4000):
+        assert nth_largest(df, df.columns, n) == [nth_largest(df, c, n) for c in df.columns]
+
+
 def test_approx_nth_largest_rank_bound(spark):
     import random
 

@@ -1,6 +1,8 @@
 """Reviews of models and flags: against reference SQL, and on small rows worked out by hand."""
 
 import datetime as dt
+import random
+import statistics
 
 import pytest
 from compare import assert_same
@@ -63,6 +65,42 @@ def test_a_week_is_judged_by_earlier_weeks_only(spark):
     assert found == [(dt.date(2026, 3, 9), 2, 1.0, 3, 2, 2, 1)]
 
 
+def _weekly_rows(n_weeks):
+    """Made-up traffic: every week some normal rows and an attack; the fourth week has attacks only."""
+    rows, drawn = [], random.Random(7)
+    for week in range(n_weeks):
+        at = MONDAY + dt.timedelta(days=7 * week, hours=5)
+        labels = ["smurf.", None] if week == 3 else ["normal."] * 5 + ["smurf."]
+        rows += [(10 * week + i, 1, at, drawn.uniform(0, 9), 1e6 + week, label) for i, label in enumerate(labels)]
+    return rows
+
+
+def test_every_week_equals_a_model_of_its_own(spark):
+    rows, expected = _weekly_rows(11), []
+    for week in range(1, 11):
+        start = MONDAY + dt.timedelta(days=7 * week)
+        train = [r[3:5] for r in rows if r[2] < start and r[5] == "normal."]
+        own = [r for r in rows if start <= r[2] < start + dt.timedelta(days=7)]
+        fits = [(statistics.fmean(x), statistics.pstdev(x) or 1.0) for x in zip(*train)]
+        score = lambda values: sum(((v - m) / s) ** 2 for v, (m, s) in zip(values, fits))
+        limit = sorted(map(score, train))[-3]
+        flagged = [r[5] for r in own if score(r[3:5]) > limit * (1 + 1e-9)]
+        attacks = lambda labels: sum(label != "normal." for label in labels)
+        expected.append((start.date(), len(train), pytest.approx(limit), len(own), attacks(r[5] for r in own), len(flagged), attacks(flagged)))
+    assert [tuple(r) for r in reviews.rolling_backtest(_connections(spark, rows), top_n=3).orderBy("week_start").collect()] == expected
+
+
+def test_more_weeks_take_no_more_passes(spark):
+    sc, jobs_run = spark.sparkContext, []
+    for n_weeks in (2, 8):
+        rows = _connections(spark, _weekly_rows(n_weeks))
+        sc.setJobGroup(f"backtest of {n_weeks} weeks", "")
+        reviews.rolling_backtest(rows)
+        jobs_run.append(len(sc.statusTracker().getJobIdsForGroup(f"backtest of {n_weeks} weeks")))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs_run[0] == jobs_run[1] > 0
+
+
 def test_no_rows(spark, scratch):
     empty = _connections(spark, [])
     assert reviews.sensor_outliers(empty, scratch).count() == 0
