@@ -70,13 +70,12 @@ def compare_cluster_counts(
 
 
 # ----- which version -----------------------------------------------------------
-def _scores_of_versions(connections: DataFrame, models: list[OutlierModel], names: Sequence[str], normal_label: str) -> DataFrame:
+def _scores_of_versions(current: DataFrame, models: list[OutlierModel], names: Sequence[str]) -> DataFrame:
     """One row per model version and distinct score of the valid current rows, with attacks and normal rows.
 
-    The current rows are picked and stored once, and every version reads that table. Floods of equal rows
-    share a score, so each task reduces them to a single row.
+    Every version reads the stored table of current rows. Floods of equal rows share a score, so each task
+    reduces them to a single row.
     """
-    current = valid_current(connections, names, normal_label, "ingested_at")
     xs = column_features(names)
     scores = [
         m.score_frame(current, xs, F.lit(True), ["normal"]).select(F.lit(m.model_id).alias("model_id"), "score", "normal") for m in models
@@ -88,6 +87,28 @@ def _scores_of_versions(connections: DataFrame, models: list[OutlierModel], name
     )
 
 
+def _curves(steps: DataFrame, current: DataFrame, models: DataFrame) -> DataFrame:
+    """``steps`` with the rates of flagging all rows that score at least ``score``.
+
+    Every version scores every current row, so the totals come from those, not from the far longer ``steps``.
+    """
+    running = running_values(
+        steps, ["model_id"], F.col("part"), [F.desc("score")], {"hits": ("sum", F.col("attacks")), "alarms": ("sum", F.col("normals"))}
+    )
+    rows = current.agg(F.count_if(~F.col("normal")).alias("attacks"), F.count_if("normal").alias("normals"))
+    totals = models.select("model_id").crossJoin(rows).groupBy("model_id").agg(
+        F.sum("attacks").alias("all_attacks"), F.sum("normals").alias("all_normals")
+    )
+    ratio = lambda part, whole: F.when(whole > 0, part / whole)
+    hits, alarms = F.col("hits"), F.col("alarms")
+    return running.join(F.broadcast(totals), "model_id").select(
+        "*",
+        ratio(alarms, F.col("all_normals")).alias("false_positive_rate"),
+        (hits / (hits + alarms)).alias("precision"),
+        ratio(hits, F.col("all_attacks")).alias("recall"),
+    )
+
+
 def compare_versions(
     connections: DataFrame,
     models: DataFrame,
@@ -107,23 +128,14 @@ def compare_versions(
     if not versions:
         empty = "roc_auc double, avg_precision double, best_f1 double, best_threshold double"
         return models.sparkSession.createDataFrame([], f"model_id long, model_name string, {empty}")
-    steps = place_rows(_scores_of_versions(connections, versions, names, normal_label), [F.col("model_id"), F.desc("score")], "part")
-    running = running_values(
-        steps, ["model_id"], F.col("part"), [F.desc("score")], {"hits": ("sum", F.col("attacks")), "alarms": ("sum", F.col("normals"))}
-    )
-    totals = steps.groupBy("model_id").agg(F.sum("attacks").alias("all_attacks"), F.sum("normals").alias("all_normals"))
-    ratio = lambda part, whole: F.when(whole > 0, part / whole)
-    hits, alarms = F.col("hits"), F.col("alarms")
-    curve = running.join(F.broadcast(totals), "model_id").select(
-        "*",
-        ratio(alarms, F.col("all_normals")).alias("false_positive_rate"),
-        (hits / (hits + alarms)).alias("precision"),
-        ratio(hits, F.col("all_attacks")).alias("recall"),
-    )
+    current = valid_current(connections, names, normal_label, "ingested_at")
+    steps = place_rows(_scores_of_versions(current, versions, names), [F.col("model_id"), F.desc("score")], "part")
+    curve = _curves(steps, current, usable)
     path = f"{out_folder}/curves"
     curve.write.parquet(path)
     curve = models.sparkSession.read.parquet(path)
 
+    hits, alarms = F.col("hits"), F.col("alarms")
     f1 = 2 * hits / (hits + alarms + F.col("all_attacks"))
     both = (F.max("all_attacks") > 0) & (F.max("all_normals") > 0)
     measured = lambda value: F.when(both, value)

@@ -54,6 +54,26 @@ def test_versions_equal_a_count_of_all_pairs(spark, scratch):
     assert curves.count() == 12 and curves.agg(F.max("recall"), F.max("false_positive_rate")).first() == (1.0, 1.0)
 
 
+def test_a_version_stored_twice_keeps_its_measures(spark, scratch):
+    rows = _connections(spark, [(i, 1, 0, 0.0, float(i % 5), "x" if i % 3 else "normal.", "a") for i in range(30)])
+    once = spark.createDataFrame([_model().registry_row()], REGISTRY_SCHEMA)
+    (expected,) = evaluation.compare_versions(rows, once, f"{scratch}/once").collect()
+    assert evaluation.compare_versions(rows, once.union(once), f"{scratch}/twice").collect() == [expected, expected]
+    assert spark.read.parquet(f"{scratch}/twice/curves").agg(F.max("recall"), F.max("false_positive_rate")).first() == (1.0, 1.0)
+
+
+def test_totals_do_not_read_the_steps_again(spark, scratch):
+    steps, current = f"{scratch}/steps", f"{scratch}/current"
+    spark.createDataFrame([(1, 2.0, 1, 0, 0), (1, 1.0, 1, 2, 0)], "model_id long, score double, attacks long, normals long, part int").write.parquet(steps)
+    spark.createDataFrame([(False,), (False,), (True,), (True,)], "normal boolean").write.parquet(current)
+    models = spark.createDataFrame([(1,)], "model_id long")
+    curves = evaluation._curves(spark.read.parquet(steps), spark.read.parquet(current), models)
+    found = curves.orderBy("score").select("score", "false_positive_rate", "precision", "recall").collect()
+    assert [tuple(r) for r in found] == [(1.0, 1.0, 0.5, 1.0), (2.0, 0.0, 1.0, 0.5)]
+    plan = curves._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Relation " in line and "attacks#" in line for line in plan) == 2
+
+
 def test_versions_without_attacks(spark, scratch):
     models = spark.createDataFrame([_model().registry_row()], REGISTRY_SCHEMA)
     (row,) = evaluation.compare_versions(_connections(spark, [(1, 1, 0, 0.0, 1.0, "normal.", "a")]), models, scratch).collect()
